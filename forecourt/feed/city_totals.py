@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from forecourt.feed.stock import CRAWL, Stock
 from forecourt.functions.listings import has_price, has_values, price_band
 from forecourt.functions.logic import any_of
+from forecourt.operators.skew import gather_groups
 from forecourt.operators.terms import TALLY_MEASURES, summarize_tallies, tally_listings
 from forecourt.plans.city_report import CITY_BAND, CITY_YEAR, INPUT_COLUMNS
 from forecourt.sources.batches import KeyedTable
 from forecourt.sources.folders import join_path
-from forecourt.sources.scratch import materialize
 
 
 def reportable(listings: DataFrame) -> DataFrame:
@@ -24,6 +24,11 @@ def band_rows(tallies: DataFrame) -> DataFrame:
     return bands.withColumn("top3_terms", F.array_join("top_terms", " ")).drop("top_terms")
 
 
+def _tally(weighted: DataFrame) -> DataFrame:
+    rows = reportable(weighted).select(*CITY_BAND, "daysonmarket", "description", "weight")
+    return tally_listings(gather_groups(rows, CITY_BAND), CITY_BAND, weight=F.col("weight"))
+
+
 class StoredCityReport:
     """Three tables, each derived from the one before: the stock, its tallies and the report.
 
@@ -63,12 +68,11 @@ class StoredCityReport:
 
     def _update_tallies(self, batch: str) -> None:
         if batch == CRAWL:
-            self.tallies.replace(tally_listings(reportable(self.stock.current()), CITY_BAND), batch)
+            self.tallies.replace(_tally(self.stock.current().withColumn("weight", F.lit(1))), batch)
             return
-        moved = reportable(self.stock.movements(batch))
-        difference = tally_listings(moved, CITY_BAND, weight=F.col("weight"))
+        difference = _tally(self.stock.movements(batch))
         self.tallies.accumulate(
-            materialize(difference.where(any_of(F.col(name) != 0 for name in TALLY_MEASURES))),
+            difference.where(any_of(F.col(name) != 0 for name in TALLY_MEASURES)),
             batch,
             merge=[F.sum(name).alias(name) for name in TALLY_MEASURES],
             delete_where=F.col("occurrences") == 0,

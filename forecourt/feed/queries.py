@@ -30,7 +30,7 @@ def merge_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_city_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the city report of the crawl, update it from the feed, and return it."""
     report = StoredCityReport(spark, scratch_folder(spark, "city-totals"))
-    report.load_crawl(read_table(spark, data_dir, "listings", spread=True))
+    report.load_crawl(read_table(spark, data_dir, "listings"))
     report.refresh(read_table(spark, data_dir, "listing_feed"))
     return report.read()
 

@@ -67,19 +67,13 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def split_amount(value: Column) -> tuple[Column, Column]:
-    """Split a double into whole units and the remainder, without losing a bit."""
-    whole = F.rint(value)
-    return whole, F.nanvl(value - whole, F.lit(0.0))
-
+    """Split a double into whole units and the remainder, to be summed apart.
 
-def stable_mean(value: Column) -> Column:
-    """Aggregate: a mean for results that get rounded, where the last bit decides a digit.
-
-    Whole units add up exactly in a double. Summing them apart from the remainders keeps the
-    order in which partitions are merged from moving a mean across a half cent.
+    Whole units add up exactly in a double. So the order in which partitions are merged cannot move
+    a mean across a half cent, and an amount that is added and later subtracted leaves no trace.
     """
-    whole, remainder = split_amount(value)
-    return F.try_divide(F.sum(whole) + F.sum(remainder), F.count(value))
+    whole = F.rint(value)
+    return whole, F.nanvl(value - whole, F.lit(0.0))
 
 
 def round_half_up(value: Column, digits: int) -> Column:

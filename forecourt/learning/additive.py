@@ -19,6 +19,9 @@ from forecourt.operators.joins import LookupTable
 
 _RIDGE = 1e-4
 
+# Enough for a few standardized features; more passes no longer change the ranking.
+_PASSES = 6
+
 
 def feature_array(features: Mapping[str, Column]) -> Column:
     """Two numbers per feature: its value or zero, and whether it is missing or not finite."""
@@ -72,7 +75,8 @@ def fit_classifier(
     """Fit the log odds of `label` being 1. An effect is one Newton step on its group's loss."""
     if rows.isEmpty():
         return AdditiveModel(0.0)
-    linear = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(_as_vectors(rows))
+    learner = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_PASSES)
+    linear = learner.fit(_as_vectors(rows))
     chance = probability(F.col("score"))
     step = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + shrinkage)
     start = AdditiveModel(linear.intercept, list(linear.coefficients))

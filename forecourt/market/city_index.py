@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.listings import has_values
 from forecourt.market.prices import comparable
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import LookupTable
 from forecourt.schema import COHORT
 from forecourt.sources.scratch import materialize, materialize_measured
 
@@ -29,7 +29,7 @@ MAX_STEPS = 1_000
 
 
 def city_price_index(
-    listings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8
+    listings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-7
 ) -> DataFrame:
     """Per city, its listings and `price_index`: 1.05 means 5% dearer than the average city.
 
@@ -41,82 +41,74 @@ def city_price_index(
         .groupBy(*COHORT, "city")
         .agg(F.count("*").alias("n"), F.avg(F.log("price")).alias("log_price"))
     )
-    effects = _solve(cells, _start(cells, penalty), penalty, tolerance)
+    effects = _solve(_CitySystem(cells, penalty), tolerance)
     return effects.select("city", "num_auto", F.exp("effect").alias("price_index"))
 
 
-def _with_cohort_mean(cells: DataFrame, value: str) -> DataFrame:
-    mean = F.sum(F.col("n") * F.col(value)) / F.sum("n")
-    cohorts = cells.groupBy(*COHORT).agg(F.sum("n").alias("cohort_n"), mean.alias("cohort_mean"))
-    return lookup(cells, cohorts, COHORT)
+def _cohort_mean(value: str) -> Column:
+    """Aggregate over cells: the mean of a value per listing."""
+    return (F.sum(F.col("n") * F.col(value)) / F.sum("n")).alias("cohort_mean")
 
 
-def _excess(value: str) -> Column:
-    """Aggregate: by how much a city's listings lie above their cohorts' means, in all."""
-    return F.sum(F.col("n") * (F.col(value) - F.col("cohort_mean")))
+class _CitySystem:
+    """The equations. `cities` holds their right side as `residual`, and the matrix's `diagonal`."""
 
-
-def _start(cells: DataFrame, penalty: float) -> DataFrame:
-    """The solver's state for zero effects, with the matrix's `diagonal` as a preconditioner."""
-    n = F.col("n")
-    return (
-        _with_cohort_mean(cells, "log_price")
-        .groupBy("city")
-        .agg(
+    def __init__(self, cells: DataFrame, penalty: float):
+        self.cells = cells
+        self.penalty = penalty
+        n = F.col("n")
+        cohorts = cells.groupBy(*COHORT).agg(F.sum(n).alias("cohort_n"), _cohort_mean("log_price"))
+        self.cohorts = LookupTable(cohorts, COHORT)
+        by_city = self.cohorts.join_to(cells).groupBy("city")
+        cities = by_city.agg(
             F.sum(n).alias("num_auto"),
             (F.sum(n * (1 - n / F.col("cohort_n"))) + penalty).alias("diagonal"),
-            _excess("log_price").alias("residual"),
+            F.sum(n * (F.col("log_price") - F.col("cohort_mean"))).alias("residual"),
         )
-        .withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
-    )
-
-
-def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    residual, diagonal = F.col("residual"), F.col("diagonal")
-    last_gain = step_size = None
+        self.cities = LookupTable(cities, ["city"])
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Add `image`: the matrix times the column `guess`."""
+        guesses = self.cities.hint_like(state.select("city", "guess"))
+        means = self.cells.join(guesses, "city").groupBy(*COHORT).agg(_cohort_mean("guess"))
+        by_city = self.cells.join(self.cohorts.hint_like(means), list(COHORT)).groupBy("city")
+        expected = by_city.agg(F.sum(F.col("n") * F.col("cohort_mean")).alias("expected"))
+        image = (F.col("num_auto") + self.penalty) * F.col("guess") - F.col("expected")
+        joined = expected.join(self.cities.hint_like(state), "city")
+        return joined.withColumn("image", image).drop("expected")
+
+
+def _solve(system: _CitySystem, tolerance: float) -> DataFrame:
+    residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
+    zeros = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
+    state = system.cities.table.withColumns(zeros)
+    last_gain = step_size = float("inf")
     for step in range(MAX_STEPS):
         state, sums = materialize_measured(
-            state,
-            largest=F.max(F.abs(residual)),
-            shift=F.sum(residual / diagonal) / F.sum(1 / diagonal),
+            system.with_image(state.withColumn("guess", residual / F.col("diagonal"))),
+            spread=F.max(residual) - F.min(residual),
+            offset=F.avg(guess),
+            gain=F.covar_pop(guess, residual),
+            curvature=F.covar_pop(guess, image),
         )
-        # The matrix is diagonally dominant by `penalty`, so this bounds the error of every effect.
-        error = (sums["largest"] or 0.0) / penalty
+        # The matrix is diagonally dominant by the penalty, so this bounds every effect's error.
+        error = (sums["spread"] or 0.0) / system.penalty
         log.info("city effects after %d steps: error at most %.1e", step, error)
         if error <= tolerance:
             return state
 
-        # The effects add up to zero. Keeping each guess so removes the slowest part of the search.
-        guessed = state.withColumn("guess", (residual - sums["shift"]) / diagonal)
-        state, sums = materialize_measured(
-            _with_image(cells, guessed, penalty),
-            gain=F.sum(F.col("guess") * residual),
-            curvature=F.sum(F.col("guess") * F.col("image")),
-        )
-        gain, curvature = sums["gain"], sums["curvature"]
-        momentum = gain / last_gain if step else 0.0
-        step_size = gain / (curvature - momentum * gain / step_size if step else curvature)
-        last_gain = gain
-        state = _advance(state, momentum, step_size)
+        # The effects add up to zero. Centering each guess removes the slowest part of the search.
+        gain, offset = sums["gain"], sums["offset"]
+        momentum, last_gain = gain / last_gain, gain
+        step_size = gain / (sums["curvature"] - momentum * gain / step_size)
+        direction = guess - offset + momentum * F.col("direction")
+        direction_image = image - system.penalty * offset + momentum * F.col("direction_image")
+        state = state.withColumns(
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "effect": F.col("effect") + step_size * direction,
+                "residual": residual - step_size * direction_image,
+            }
+        ).drop("image")
     raise RuntimeError(f"the city effects did not settle within {MAX_STEPS} steps")
-
-
-def _with_image(cells: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Add `image`: the matrix times the column `guess`."""
-    spread = _with_cohort_mean(lookup(cells, state.select("city", "guess"), ["city"]), "guess")
-    excess = spread.groupBy("city").agg(_excess("guess").alias("excess"))
-    image = F.col("excess") + penalty * F.col("guess")
-    return state.join(excess, "city").withColumn("image", image).drop("excess")
-
-
-def _advance(state: DataFrame, momentum: float, step_size: float) -> DataFrame:
-    direction = F.col("guess") + momentum * F.col("direction")
-    direction_image = F.col("image") + momentum * F.col("direction_image")
-    return state.withColumns(
-        {
-            "direction": direction,
-            "direction_image": direction_image,
-            "effect": F.col("effect") + step_size * direction,
-            "residual": F.col("residual") - step_size * direction_image,
-        }
-    ).drop("guess", "image")

@@ -90,10 +90,16 @@ def model_band_report(listings: DataFrame) -> DataFrame:
     """Both reports in one: prices, days, years and top words per normalized model and band."""
     keys = ["make", "model", "band"]
     rows = with_normalized_names(listings.where(has_price())).withColumn("band", price_band())
-    summary = rows.groupBy(*keys).agg(
-        F.count("*").alias("num_auto"),
-        F.avg("price").alias("avg_price"),
-        F.avg("daysonmarket").alias("avg_days"),
+    years = rows.groupBy(*keys, "year").agg(
+        F.count("*").alias("rows"),
+        F.sum("price").alias("price_sum"),
+        F.sum(F.col("daysonmarket").cast("double")).alias("days_sum"),
+        F.count("daysonmarket").alias("days_count"),
+    )
+    summary = years.groupBy(*keys).agg(
+        F.sum("rows").alias("num_auto"),
+        (F.sum("price_sum") / F.sum("rows")).alias("avg_price"),
+        F.try_divide(F.sum("days_sum"), F.sum("days_count")).alias("avg_days"),
         join_sorted(F.collect_set("year"), "|").alias("years"),
     )
     report = attach_top_terms(summary, rows, keys, "left")

@@ -8,7 +8,7 @@ from forecourt.sources.tables import read_table
 
 def model_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices, years, days on market and top words per make, model and band."""
-    return prices.model_band_report(read_table(spark, data_dir, "listings", spread=True))
+    return prices.model_band_report(read_table(spark, data_dir, "listings"))
 
 
 def model_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from forecourt.functions.listings import BANDS
 
 
-def pivot_bands(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def pivot_bands(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], totals: Sequence[str] = ()
+) -> DataFrame:
     """Turn one row per keys and `band` into one per keys, with columns `<measure>_<band>`.
 
-    The bands follow each other from low to high. An absent band has nulls.
+    The bands follow each other from low to high, and an absent band has nulls. The columns named
+    in `totals` are summed over all of a group's rows instead.
     """
-    wide = rows.groupBy(*keys).pivot("band", list(BANDS)).agg(*map(F.first, measures))
-    return wide.toDF(*keys, *(f"{measure}_{band}" for band in BANDS for measure in measures))
+    cells = (
+        F.expr(f"max(IF(band = '{band}', {measure}, NULL)) AS {measure}_{band}")
+        for band in BANDS
+        for measure in measures
+    )
+    return rows.groupBy(*keys).agg(*cells, *(F.sum(name).alias(name) for name in totals))
 
 
-def fill_missing_bands(wide: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+def fill_missing_bands(wide: DataFrame, defaults: Mapping[str, float | str]) -> DataFrame:
     """Replace the nulls that `pivot_bands` leaves by a default for each measure."""
-    return wide.withColumns(
-        {
-            f"{measure}_{band}": F.coalesce(f"{measure}_{band}", F.lit(default))
-            for measure, default in defaults.items()
-            for band in BANDS
-        }
+    return wide.fillna(
+        {f"{measure}_{band}": value for measure, value in defaults.items() for band in BANDS}
     )

@@ -37,9 +37,13 @@ def typed(
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns leniently: `2019.0` is a year, `NaN` a price, and other text is null."""
-    words = numbers.NAN_OR_INFINITY
+    given = dict(rows.dtypes)
     return rows.withColumns(
-        {name: typed(rows, name, dtype, words=words) for name, dtype in types.items()}
+        {
+            name: typed(rows, name, dtype, words=numbers.NAN_OR_INFINITY)
+            for name, dtype in types.items()
+            if given[name] != dtype
+        }
     )
 
 

@@ -41,6 +41,10 @@ class LookupTable:
         self.table, measures = materialize_measured(table, size=F.sum(_row_bytes(table)))
         self.fits_in_memory = (measures["size"] or 0) <= MAX_BROADCAST_BYTES
 
+    def hint_like(self, other: DataFrame) -> DataFrame:
+        """Choose the join for a table of about this one's size, without measuring that too."""
+        return F.broadcast(other) if self.fits_in_memory else other.hint("merge")
+
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` with the table: inner, left, left_semi or left_anti. Null matches null.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import numbers, text
 from forecourt.functions.listings import price_band
-from forecourt.operators import bands, casts, filters, lines, scaling, terms
+from forecourt.operators import bands, casts, filters, lines, scaling, skew, terms
 from forecourt.plans import cleaning
 from forecourt.plans.city_report import CITY_BAND, CITY_YEAR
 from forecourt.plans.model_report import model_stats
@@ -103,8 +103,7 @@ def group_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price per make and model."""
-    models = drop_nulls(spark, data_dir).groupBy(*MODEL)
-    return models.agg(numbers.stable_mean(F.col("price")).alias("avg_price"))
+    return drop_nulls(spark, data_dir).groupBy(*MODEL).agg(F.avg("price").alias("avg_price"))
 
 
 def group_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,17 +143,19 @@ def explode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences per band of the words with at least two characters."""
-    return terms.term_frequencies(terms.filter_terms(explode_terms(spark, data_dir), 2), ["band"])
+    frequencies = terms.term_frequencies(_banded(spark, data_dir, spread=True), ["band"])
+    return terms.filter_terms(frequencies, min_length=2)
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of each word per city, year and band."""
-    return terms.term_frequencies(explode_terms(spark, data_dir), CITY_BAND)
+    texts = _banded(spark, data_dir).select(*CITY_BAND, "description")
+    return terms.term_frequencies(skew.gather_groups(texts, CITY_BAND), CITY_BAND)
 
 
 def rank_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words of each band, numbered by falling frequency."""
-    frequencies = terms.term_frequencies(explode_terms(spark, data_dir), ["band"])
+    frequencies = terms.term_frequencies(_banded(spark, data_dir, spread=True), ["band"])
     return terms.rank_terms(materialize(frequencies), ["band"])
 
 
@@ -169,8 +170,8 @@ def collect_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_top_terms(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    counts = _banded(spark, data_dir).groupBy(*CITY_BAND).count()
-    return terms.attach_top_terms(counts, _banded(spark, data_dir, spread=True), CITY_BAND, how)
+    listings = _banded(spark, data_dir)
+    return terms.attach_top_terms(listings.groupBy(*CITY_BAND).count(), listings, CITY_BAND, how)
 
 
 def attach_terms_left(spark: SparkSession, data_dir: str) -> DataFrame:

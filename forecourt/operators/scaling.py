@@ -1,6 +1,7 @@
 """Larger and smaller versions of a table, for tests of scale."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,10 @@ class Subsets:
 
     def __init__(self, rows: DataFrame):
         self._numbered = stage(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
-        partition = F.shiftright(_ROW_ID, _ROW_BITS)
-        self._partition_sizes = sorted(self._numbered.groupBy(partition).count().collect())
+
+    @cached_property
+    def _partition_sizes(self) -> list[tuple[int, int]]:
+        return sorted(self._numbered.groupBy(F.shiftright(_ROW_ID, _ROW_BITS)).count().collect())
 
     def take(self, n: int | None = None) -> DataFrame:
         """Any `n` rows, or all rows if there are fewer or `n` is None."""

@@ -1,26 +1,70 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and splitting them.
 
+Sizes are estimated from a sample of key hashes. They only choose the way that rows take through a
+job; no result depends on them.
+"""
+
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
-SAMPLED_ROWS_PER_HOT_KEY = 100
+SAMPLE_FRACTION = 0.01
+
+# A key is hot if it alone would fill a quarter of a task, unless it is small in absolute terms.
+PIECES_PER_TASK = 4
+MIN_HOT_ROWS = 20_000
+
+
+class KeySizes(NamedTuple):
+    """How many `tasks` a table deserves, and into how many `pieces` each hot key hash is cut."""
+
+    tasks: int
+    pieces: dict[int, int]
 
-# A key outside the largest thousand holds under a thousandth of the rows, which a shuffle absorbs.
-MAX_HOT_KEYS = 1_000
+
+def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Sample the keys of `rows`. At most `PIECES_PER_TASK` keys per task can be hot."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
+    sizes = sample.rollup("hash").agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
+    large = sizes.where(F.col("size") > MIN_HOT_ROWS).orderBy(F.desc("size"))
+    largest = dict(large.take(PIECES_PER_TASK * most_tasks + 1))
+    total = largest.pop(None, 0)
+
+    waves = max(1, math.ceil(total / (cores * PIECES_PER_TASK * MIN_HOT_ROWS)))
+    tasks = min(most_tasks, waves * cores)
+    piece_rows = max(MIN_HOT_ROWS, total / (PIECES_PER_TASK * tasks))
+    pieces = {key: math.ceil(size / piece_rows) for key, size in largest.items()}
+    return KeySizes(tasks, {key: count for key, count in pieces.items() if count > 1})
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the keys with about `HOT_KEY_ROWS` rows or more, if any.
+    """A condition that is true for the hot keys of `rows`, or None if there are none."""
+    hashes = list(estimate_key_sizes(rows, keys).pieces)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
+def gather_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each group into one task, and those of a hot group into several.
 
-    The sizes are estimated from a sample of key hashes. They only choose the way that rows take
-    through a job; no result depends on them.
+    A later aggregation by these keys then combines nearly all its rows before its own shuffle.
+    Without hot groups, Spark sees that it needs no such shuffle at all.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    tasks, pieces = estimate_key_sizes(rows, keys)
+    if not pieces:
+        return rows.repartition(tasks, *keys)
+    hot = pa.table({"_hash": list(pieces), "_pieces": list(pieces.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
     key_hash = F.xxhash64(*keys)
-    sizes = rows.select(key_hash.alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    hot = sizes.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    hashes = [row["hash"] for row in hot.take(MAX_HOT_KEYS)]
-    return key_hash.isin(hashes) if hashes else None
+    task = (F.pmod(key_hash, F.lit(tasks)) + F.coalesce(salt, F.lit(0))) % tasks
+    salted = rows.join(hot, key_hash == F.col("_hash"), "left")
+    return salted.repartitionById(tasks, task.cast("int")).select(*rows.columns)

@@ -1,7 +1,12 @@
 """Counting words per group.
 
-Counts are rows of (group, term), never a map per group. Tasks count their own rows before the
-shuffle, the shuffle spreads a large group over its terms, and everything can spill.
+Counts are rows of (group, term), never a map per group, so they can spill and a large group is
+spread over its terms. Two things keep the counting cheap:
+
+- Texts are first cut at plain spaces, which every word rule treats as a boundary. The rule itself,
+  a costly regular expression, then runs once per distinct piece instead of on all the text.
+- With thousands of groups, a task that reads a file sees each (group, term) only once or twice, and
+  its counts are larger than its text. Such callers gather the groups first, with `gather_groups`.
 """
 
 from collections.abc import Sequence
@@ -13,9 +18,10 @@ from forecourt.functions.text import Tokenizer, null_to_empty, words
 from forecourt.operators.filters import compute_once
 from forecourt.operators.ordered import walk_groups
 from forecourt.operators.ranking import collect_ranked, top_per_group
+from forecourt.operators.skew import gather_groups
 
-# No word is empty, so in a tally the empty term can stand for the listing itself.
-LISTING_TERM = ""
+# No word holds a space, so in a tally this term can stand for the listing itself.
+LISTING_TERM = " "
 TALLY_MEASURES = ("occurrences", "days_sum", "days_count")
 
 
@@ -29,15 +35,26 @@ def filter_terms(terms: DataFrame, min_length: int) -> DataFrame:
     return terms.where(F.length("term") >= min_length)
 
 
-def term_frequencies(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `occurrences` of each term in each group."""
-    return terms.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
+def piece_frequencies(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the `occurrences` of each `piece` between the spaces of its descriptions."""
+    pieces = listings.select(*keys, F.explode(F.split("description", " ")).alias("piece"))
+    return pieces.groupBy(*keys, "piece").agg(F.count("*").alias("occurrences"))
+
+
+def term_frequencies(
+    listings: DataFrame, keys: Sequence[str], tokenizer: Tokenizer = words
+) -> DataFrame:
+    """Per group, the `occurrences` of each `term` in its descriptions."""
+    pieces = piece_frequencies(listings, keys)
+    terms = explode_terms(pieces, [*keys, "occurrences"], tokenizer(F.col("piece")))
+    return terms.groupBy(*keys, "term").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def term_usage(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and word of the descriptions, its `occurrences` and the `num_rows` that hold it."""
+    gathered = gather_groups(listings.select(*keys, "description"), keys)
     # In a sorted array a word's first occurrence is the one that differs from its predecessor.
-    rows = compute_once(listings, {"_words": F.sort_array(words(F.col("description")))})
+    rows = compute_once(gathered, {"_words": F.sort_array(words(F.col("description")))})
     terms = rows.select(*keys, "_words", F.posexplode("_words").alias("_index", "term"))
     is_repeat = F.col("term").eqNullSafe(F.get("_words", F.col("_index") - 1))
     return terms.groupBy(*keys, "term").agg(
@@ -70,8 +87,8 @@ def attach_top_terms(
 
     A left join keeps groups without words and an inner join drops them. Null keys never match.
     """
-    terms = explode_terms(listings, keys, words(F.col("description")))
-    return summary.join(top_term_lists(term_frequencies(terms, keys), keys, k), list(keys), how)
+    frequencies = term_frequencies(gather_groups(listings.select(*keys, "description"), keys), keys)
+    return summary.join(top_term_lists(frequencies, keys, k), list(keys), how)
 
 
 def tally_listings(
@@ -80,20 +97,33 @@ def tally_listings(
     tokenizer: Tokenizer = words,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Count listings, their days on market and their words in a single pass over `listings`.
+    """Count listings, their days on market and their words in one go.
 
     The result has a row per group and term, and under `LISTING_TERM` one for the listings
     themselves. Tallies add up, and a `weight` of -1 takes a listing back.
     """
-    tokens = F.array_append(tokenizer(null_to_empty(F.col("description"))), LISTING_TERM)
     weighted = listings.withColumn("_weight", F.lit(1) if weight is None else weight)
-    terms = explode_terms(weighted, [*keys, "daysonmarket", "_weight"], tokens)
-    has_days = (F.col("term") == LISTING_TERM) & F.col("daysonmarket").isNotNull()
-    days = F.col("daysonmarket").cast("double") * F.col("_weight")
+    description = null_to_empty(F.col("description"))
+    if listings.isStreaming:
+        # A stream cannot chain two aggregations, so it goes to words directly.
+        return _tally(weighted, keys, tokenizer(description))
+
+    pieces = _tally(weighted, keys, F.split(description, " "))
+    piece = F.col("term")
+    tokens = F.when(piece == LISTING_TERM, F.array(piece)).otherwise(tokenizer(piece))
+    terms = explode_terms(pieces, [*keys, *TALLY_MEASURES], tokens)
+    return terms.groupBy(*keys, "term").agg(*(F.sum(name).alias(name) for name in TALLY_MEASURES))
+
+
+def _tally(weighted: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame:
+    carried = [*keys, "daysonmarket", "_weight"]
+    terms = explode_terms(weighted, carried, F.array_append(tokens, LISTING_TERM))
+    weight, days = F.col("_weight"), F.col("daysonmarket").cast("double")
+    has_days = (F.col("term") == LISTING_TERM) & days.isNotNull()
     return terms.groupBy(*keys, "term").agg(
-        F.sum("_weight").alias("occurrences"),
-        F.sum(F.when(has_days, days).otherwise(0.0)).alias("days_sum"),
-        F.sum(F.when(has_days, F.col("_weight")).otherwise(0)).alias("days_count"),
+        F.sum(weight).alias("occurrences"),
+        F.sum(F.when(has_days, days * weight).otherwise(0.0)).alias("days_sum"),
+        F.sum(F.when(has_days, weight).otherwise(0)).alias("days_count"),
     )
 
 

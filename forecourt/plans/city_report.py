@@ -1,7 +1,7 @@
 """The city report: per city and model year, each price band's listings, days and top words.
 
-Like the model report it has four conventions, which are presets of one plan. The plan reads its
-input once and has no join: listings and words are counted in the same aggregation.
+Like the model report it has four conventions, which are presets of one plan. The plan needs no
+join, because listings and words are counted in the same aggregation.
 """
 
 from collections.abc import Callable
@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import numbers, text
-from forecourt.functions.listings import BAND_LIMITS, price_band
+from forecourt.functions.listings import BAND_LIMITS, BANDS, price_band
 from forecourt.functions.logic import all_of
 from forecourt.operators.bands import fill_missing_bands, pivot_bands
 from forecourt.operators.casts import nullable_text, typed
+from forecourt.operators.skew import gather_groups
 from forecourt.operators.terms import summarize_tallies, tally_listings
-from forecourt.plans.report_run import ReportRun, choose_preset, settle_groups
+from forecourt.plans.report_run import ROW_COUNTS, ReportRun, choose_preset, settle_groups
 from forecourt.sources.files import write_csv, write_report
 
 INPUT_COLUMNS = ("city", "daysonmarket", "description", "price", "year")
@@ -137,47 +138,55 @@ PRESETS = {
 def city_band_report(listings: DataFrame, preset: str | CityPreset = "sql") -> DataFrame:
     """The city report of a raw or typed listing table, with three columns for each band."""
     preset = choose_preset(PRESETS, preset)
-    fields = preset.read(listings)
-    return _lay_out(_summarize_bands(listings.where(fields.accepted), fields, preset), preset)
+    return _finish(_aggregate(listings, preset), preset)
 
 
 def run_city_report(
     listings: DataFrame, output: str, preset: str | CityPreset = "sql"
 ) -> ReportRun:
-    """Write the city report in the preset's file format, and count the rows, in one scan."""
+    """Write the city report in the preset's file format, and count the rows along the way."""
     preset = choose_preset(PRESETS, preset)
-    bands = _summarize_bands(listings, preset.read(listings), preset)
-    valid, counts = settle_groups(bands, "num_auto", F.col("band").isNotNull())
-    report = _lay_out(valid, preset)
+    groups, counts = settle_groups(_aggregate(listings, preset))
+    report = _finish(groups, preset)
     preset.write(report, output)
     return ReportRun(report, counts)
 
 
-def _summarize_bands(listings: DataFrame, fields: CityFields, preset: CityPreset) -> DataFrame:
+def _summarize_bands(listings: DataFrame, preset: CityPreset) -> DataFrame:
     """One row per city, year and band. Rows that are not accepted are counted in a null band."""
+    fields = preset.read(listings)
     rows = listings.select(
-        fields.city.alias("city"),
-        fields.year.alias("year"),
-        F.when(fields.accepted, price_band(fields.price, preset.band_limits)).alias("band"),
-        fields.days.alias("daysonmarket"),
-        F.when(fields.accepted, fields.description).alias("description"),
-    )
-    tallies = tally_listings(rows, CITY_BAND, preset.tokenizer)
+        fields.city,
+        fields.year,
+        F.when(fields.accepted, price_band(fields.price, preset.band_limits)),
+        fields.days,
+        F.when(fields.accepted, fields.description),
+    ).toDF(*CITY_BAND, "daysonmarket", "description")
+    tallies = tally_listings(gather_groups(rows, CITY_YEAR), CITY_BAND, preset.tokenizer)
     return summarize_tallies(tallies, CITY_BAND, preset.top_words)
 
 
-def _lay_out(bands: DataFrame, preset: CityPreset) -> DataFrame:
+def _aggregate(listings: DataFrame, preset: CityPreset) -> DataFrame:
+    band, size, days = F.col("band"), F.col("num_auto"), F.col("avg_days")
     has_words = F.size("top_terms") > 0
     words = F.array_join("top_terms", preset.word_separator)
-    if preset.without_words == "drop":
-        bands = bands.where(has_words)
-    elif preset.without_words == "null":
-        words = F.when(has_words, words)
-    days = preset.round_days(F.col("avg_days")) if preset.round_days else F.col("avg_days")
-
-    names = preset.measure_columns
-    measures = bands.select(*CITY_BAND, "num_auto", days, words).toDF(*CITY_BAND, *names)
-    report = pivot_bands(measures, CITY_YEAR, names)
+    cells = _summarize_bands(listings, preset).select(
+        *CITY_YEAR,
+        F.when(has_words, band) if preset.without_words == "drop" else band,
+        size,
+        preset.round_days(days) if preset.round_days else days,
+        F.when(has_words, words) if preset.without_words == "null" else words,
+        size,
+        F.when(band.isNotNull(), size),
+    )
+    named = cells.toDF(*CITY_BAND, *preset.measure_columns, *ROW_COUNTS)
+    return pivot_bands(named, CITY_YEAR, preset.measure_columns, totals=ROW_COUNTS)
+
+
+def _finish(groups: DataFrame, preset: CityPreset) -> DataFrame:
+    count_column = preset.measure_columns[0]
+    report = groups.drop(*ROW_COUNTS).dropna("all", subset=[f"{count_column}_{b}" for b in BANDS])
     if preset.zero_absent_bands:
-        report = fill_missing_bands(report, dict(zip(names, (0, 0.0, ""), strict=True)))
+        zeros = dict(zip(preset.measure_columns, (0, 0.0, ""), strict=True))
+        report = fill_missing_bands(report, zeros)
     return report

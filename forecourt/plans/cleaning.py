@@ -1,11 +1,15 @@
 """Cleaning: keep the listings that name a vehicle and have a real price and engine."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import all_of, holds
 from forecourt.functions.numbers import NAN_OR_INFINITY
-from forecourt.operators.casts import cast_columns, nullable_text, typed
+from forecourt.operators.casts import nullable_text, typed
+from forecourt.operators.filters import compute_once
+from forecourt.schema import MODEL
 
 CLEAN_TYPES = {
     "price": "float",
@@ -15,15 +19,17 @@ CLEAN_TYPES = {
 }
 
 
-def cleaning_rules(listings: DataFrame) -> dict[str, Column]:
-    """What a clean row satisfies, each condition under the name of the fault that it finds."""
-    make, model = nullable_text(listings, "make_name"), nullable_text(listings, "model_name")
-    value = {
+def _clean_values(listings: DataFrame) -> dict[str, Column]:
+    return {
         name: typed(listings, name, dtype, words=NAN_OR_INFINITY)
         for name, dtype in CLEAN_TYPES.items()
     }
+
+
+def _rules(listings: DataFrame, value: Mapping[str, Column]) -> dict[str, Column]:
+    """What a clean row satisfies, each condition under the name of the fault that it finds."""
     return {
-        "missing_name": make.isNotNull() & model.isNotNull(),
+        "missing_name": all_of(nullable_text(listings, name).isNotNull() for name in MODEL),
         "bad_year": value["year"].isNotNull(),
         "bad_price": value["price"] > 0,
         "bad_horsepower": value["horsepower"] > 0,
@@ -33,7 +39,7 @@ def cleaning_rules(listings: DataFrame) -> dict[str, Column]:
 
 def is_clean(listings: DataFrame) -> Column:
     """Whether a row passes all cleaning rules. NaN and infinity count as above zero."""
-    return all_of(cleaning_rules(listings).values())
+    return all_of(_rules(listings, _clean_values(listings)).values())
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
@@ -42,12 +48,13 @@ def clean_listings(listings: DataFrame) -> DataFrame:
     Price, horsepower and displacement become 32-bit floats and the year an integer. All other
     columns pass through, and so do repeated rows.
     """
-    return cast_columns(listings.where(is_clean(listings)), CLEAN_TYPES)
+    rules = _rules(listings, {name: F.col(name) for name in CLEAN_TYPES})
+    return compute_once(listings, _clean_values(listings)).where(all_of(rules.values()))
 
 
 def cleaning_audit(listings: DataFrame) -> DataFrame:
     """Per make, the rows that cleaning keeps and discards. A row counts under each of its faults."""
-    rules = cleaning_rules(listings)
+    rules = _rules(listings, _clean_values(listings))
     verdicts = listings.select(
         nullable_text(listings, "make_name").alias("make_name"),
         *(holds(rule).alias(fault) for fault, rule in rules.items()),

@@ -4,13 +4,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from forecourt.operators.casts import cast_columns
 from forecourt.operators.filters import reconcile_total
 from forecourt.plans import model_report
 from forecourt.plans.city_report import run_city_report
 from forecourt.plans.ladder import FULL, LADDER, write_ladder
 from forecourt.plans.report_run import ReportRun
+from forecourt.schema import LISTING_TYPES
 from forecourt.session import run_together
-from forecourt.sources.files import scan_listings
+from forecourt.sources.files import scan_raw_listings
 from forecourt.sources.folders import join_path
 
 DEFAULT_DATASET = "cars_full_x5"
@@ -40,7 +42,8 @@ def run_all_jobs(listings: DataFrame, output: str, dataset: str = DEFAULT_DATASE
     spark = listings.sparkSession
     write_ladder(listings, output, {name: LADDER[name] for name in (FULL, dataset)})
 
-    written = scan_listings(spark, join_path(output, dataset))
+    numbers = {name: LISTING_TYPES[name] for name in ("price", "year", "daysonmarket")}
+    written = cast_columns(scan_raw_listings(spark, join_path(output, dataset)), numbers)
     models, cities, valid_rows = run_together(
         spark,
         lambda: model_report.run_model_report(written, join_path(output, MODEL_REPORT)),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import numbers, text
 from forecourt.functions.logic import all_of, holds
 from forecourt.operators.casts import nullable_text, typed
-from forecourt.plans.report_run import ReportRun, choose_preset, settle_groups
+from forecourt.plans.report_run import ROW_COUNTS, ReportRun, choose_preset, settle_groups
 from forecourt.schema import MODEL
 from forecourt.sources.files import write_csv, write_lines
 
@@ -121,7 +121,7 @@ def model_stats(listings: DataFrame, preset: str | ModelPreset = "sql") -> DataF
     """The model report of a raw or typed listing table, ordered by its key."""
     preset = choose_preset(PRESETS, preset)
     fields = preset.read(listings)
-    return _aggregate(listings.where(fields.accepted), fields, preset).drop("accepted")
+    return _finish(_aggregate(listings.where(fields.accepted), fields, preset))
 
 
 def run_model_report(
@@ -129,9 +129,8 @@ def run_model_report(
 ) -> ReportRun:
     """Write the model report in the preset's file format, and count the rows, in one scan."""
     preset = choose_preset(PRESETS, preset)
-    groups = _aggregate(listings, preset.read(listings), preset)
-    valid, counts = settle_groups(groups, preset.count_column, F.col("accepted"))
-    report = valid.drop("accepted")
+    groups, counts = settle_groups(_aggregate(listings, preset.read(listings), preset))
+    report = _finish(groups)
 
     written = Observation()
     preset.write(report.observe(written, F.sum(preset.count_column).alias("total")), output)
@@ -140,22 +139,36 @@ def run_model_report(
 
 
 def _aggregate(listings: DataFrame, fields: ModelFields, preset: ModelPreset) -> DataFrame:
-    names = [fields.make, fields.model]
-    keys = names if len(preset.key_columns) == len(names) else [text.model_label(*names)]
-    rows = listings.select(
-        holds(fields.accepted).alias("accepted"),
-        *(key.alias(name) for key, name in zip(keys, preset.key_columns, strict=True)),
-        fields.price.alias("price"),
-        fields.year.alias("year"),
-    )
-    mean = numbers.stable_mean(F.col("price").cast("double"))
-    groups = rows.groupBy("accepted", *preset.key_columns).agg(
-        F.count("*").alias(preset.count_column),
+    """Add listings up by model year first: collecting years from them directly would sort them."""
+    keys, names = preset.key_columns, [fields.make, fields.model]
+    values = names if len(keys) == len(names) else [text.model_label(*names)]
+    rows = listings.select(*values, holds(fields.accepted), fields.year, fields.price)
+    rows = rows.toDF(*keys, "accepted", "year", "price")
+    whole, remainder = numbers.split_amount(F.col("price").cast("double"))
+    years = rows.groupBy(*keys, "accepted", "year").agg(
+        F.count("*").alias("rows"),
+        F.count("price").alias("prices"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        mean.alias("avg_price"),
+        F.sum(whole).alias("whole"),
+        F.sum(remainder).alias("remainder"),
+    )
+
+    size = F.sum("rows")
+    mean = F.try_divide(F.sum("whole") + F.sum("remainder"), F.sum("prices"))
+    # Ranges of keys serve both this grouping and the order of the report.
+    models = years.repartitionByRange(*keys).groupBy(*keys, "accepted")
+    models = models.agg(
+        size.alias(preset.count_column),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        (preset.round_mean(mean) if preset.round_mean else mean).alias("avg_price"),
         text.join_sorted(F.collect_set("year"), preset.year_separator).alias(preset.years_column),
+        size.alias("input_rows"),
+        F.when(F.col("accepted"), size).alias("valid_rows"),
     )
-    if preset.round_mean:
-        groups = groups.withColumn("avg_price", preset.round_mean(F.col("avg_price")))
-    return groups.orderBy(*preset.key_columns)
+    return models.drop("accepted").sortWithinPartitions(*keys)
+
+
+def _finish(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col("valid_rows") > 0).drop(*ROW_COUNTS)

@@ -62,13 +62,12 @@ def model_stats_mr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_band_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default city report of the typed listings, also written as CSV."""
-    return _written_city_report(read_table(spark, data_dir, "listings", spread=True), "sql")
+    return _written_city_report(read_table(spark, data_dir, "listings"), "sql")
 
 
 def city_band_report_hive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city report of the raw export, with ASCII words of two or more characters."""
-    raw = read_table(spark, data_dir, "raw_listings", spread=True)
-    return city_report.city_band_report(raw, "hive")
+    return city_report.city_band_report(read_table(spark, data_dir, "raw_listings"), "hive")
 
 
 def city_band_report_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.sources.scratch import materialize_measured
@@ -14,6 +14,9 @@ log = logging.getLogger(__name__)
 
 Preset = TypeVar("Preset")
 
+# Columns that a report's groups carry until it is finished.
+ROW_COUNTS = ("input_rows", "valid_rows")
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -45,20 +48,18 @@ def choose_preset(presets: Mapping[str, Preset], preset: str | Preset) -> Preset
     return presets[preset]
 
 
-def settle_groups(groups: DataFrame, size: str, is_valid: Column) -> tuple[DataFrame, RowCounts]:
-    """Store an aggregate in which discarded rows form groups too, and keep the valid groups.
+def settle_groups(groups: DataFrame) -> tuple[DataFrame, RowCounts]:
+    """Store an aggregate in which discarded rows form groups too, and add up its `ROW_COUNTS`.
 
-    Counting this way takes no second scan. Unlike an accumulator before the shuffle, it also
+    Counting this way takes no scan of its own. Unlike an accumulator before a shuffle, it also
     stays exact when tasks are run again after an executor is lost.
     """
-    stored, sums = materialize_measured(
-        groups, input_rows=F.sum(size), valid_rows=F.sum(F.when(is_valid, F.col(size)))
-    )
-    counts = RowCounts(sums["input_rows"] or 0, sums["valid_rows"] or 0)
+    stored, sums = materialize_measured(groups, **{name: F.sum(name) for name in ROW_COUNTS})
+    counts = RowCounts(*(sums[name] or 0 for name in ROW_COUNTS))
     log.info(
         "%d input rows: %d valid, %d discarded",
         counts.input_rows,
         counts.valid_rows,
         counts.discarded_rows,
     )
-    return stored.where(is_valid), counts
+    return stored, counts

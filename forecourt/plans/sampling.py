@@ -21,8 +21,7 @@ def stratified_subset(listings: DataFrame, one_in: int = 10, seed: int = 0) -> D
     does not depend on row order, partitioning or retried tasks. The lottery runs on fingerprints;
     the wide rows are only read again to pick the winners, which gain `band` and `stratum_rows`.
     """
-    content = F.to_json(F.struct(*listings.columns))
-    rows = listings.withColumns({"_content": F.unhex(F.sha2(content, 256)), "band": price_band()})
+    rows = listings.withColumns({"_content": _fingerprint(listings), "band": price_band()})
     copies = materialize(rows.groupBy(*STRATUM, "_content").agg(F.count("*").alias("copies")))
     tickets = expand_copies(copies, "copies", "copy").select(
         *STRATUM, "_content", F.xxhash64("_content", "copy", F.lit(seed)).alias("ticket")
@@ -40,5 +39,11 @@ def stratified_subset(listings: DataFrame, one_in: int = 10, seed: int = 0) -> D
     return expand_copies(materialize(drawn), "_draws", "_draw").drop("_content", "_draws", "_draw")
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """128 bits of a row's content. The hash skips nulls, so it is told where they stand."""
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def _ticket_range(ticket: Column) -> Column:
-    return F.shiftright(ticket, 48)
+    return F.shiftright(ticket, 52)

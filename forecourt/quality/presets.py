@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.listings import price_band
 from forecourt.functions.logic import holds
-from forecourt.operators.terms import explode_terms, term_frequencies, top_term_lists
+from forecourt.operators.terms import explode_terms, piece_frequencies, top_term_lists
 from forecourt.plans import city_report, model_report
 from forecourt.sources.scratch import materialize
 
@@ -46,11 +46,13 @@ def compare_tokenizers(listings: DataFrame, k: int = 10) -> DataFrame:
     """Per preset of the city report and band: its words, distinct words and `k` top words."""
     keys = ["preset", "band"]
     cuts = (
-        F.struct(F.lit(name).alias("preset"), preset.tokenizer(F.col("description")).alias("words"))
+        F.struct(F.lit(name).alias("preset"), preset.tokenizer(F.col("piece")).alias("words"))
         for name, preset in city_report.PRESETS.items()
     )
-    rows = listings.select(price_band().alias("band"), F.inline(F.array(*cuts)))
-    frequencies = materialize(term_frequencies(explode_terms(rows, keys, F.col("words")), keys))
+    pieces = piece_frequencies(listings.withColumn("band", price_band()), ["band"])
+    rows = pieces.select("band", "occurrences", F.inline(F.array(*cuts)))
+    terms = explode_terms(rows, [*keys, "occurrences"], F.col("words")).groupBy(*keys, "term")
+    frequencies = materialize(terms.agg(F.sum("occurrences").alias("occurrences")))
     totals = frequencies.groupBy(*keys).agg(
         F.sum("occurrences").alias("occurrences"), F.count("*").alias("distinct_terms")
     )

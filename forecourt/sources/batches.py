@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import LookupTable, join_null_safe, lookup
 from forecourt.operators.ranking import first_per_group
 from forecourt.sources.folders import finished_subfolders, join_path
 
@@ -102,8 +102,9 @@ class KeyedTable:
         if batch in self.batches:
             return
         if self.batches:
-            stored = self.rows_for(totals)
-            totals = stored.unionByName(totals).groupBy(*self.keys).agg(*merge)
+            news = LookupTable(totals, self.keys)
+            stored = news.join_to(self.read(), "left_semi")
+            totals = stored.unionByName(news.table).groupBy(*self.keys).agg(*merge)
         self.upsert(totals, batch, delete_where)
 
     def rows_for(
@@ -127,9 +128,10 @@ class KeyedTable:
         snapshot, *changes = (self._log.read(entry) for entry in _since_snapshot(entries))
         if not changes:
             return snapshot.drop(_DELETED)
-        latest = self._latest(changes)
-        untouched = lookup(snapshot, latest.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(_DELETED))).drop(_DELETED)
+        # Both sides are plain files, so Spark knows their sizes and can split a skewed join.
+        changed = reduce(DataFrame.unionByName, changes).select(*self.keys)
+        untouched = join_null_safe(snapshot, changed, self.keys, "left_anti")
+        return untouched.unionByName(self._latest(changes).where(~F.col(_DELETED))).drop(_DELETED)
 
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("listings", "raw_listings", "listing_lines", "listing_files", "listing_feed")
+from tests.builders import TABLES
 
 
 def run_sql(sql, data_dir):

@@ -8,6 +8,7 @@ from forecourt.functions.text import word_pairs, words
 from forecourt.operators.filters import compute_once
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_per_group
+from forecourt.operators.skew import gather_groups
 from forecourt.operators.terms import explode_terms, term_usage, top_terms
 from forecourt.plans.city_report import CITY_BAND, CITY_YEAR
 from forecourt.sources.scratch import materialize
@@ -68,7 +69,8 @@ def distinctive_band_terms(
 def make_top_phrases(listings: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most frequent two-word phrases of each make and band."""
     keys = ["make_name", "band"]
-    rows = compute_once(_banded(listings, "make_name"), {"words": words(F.col("description"))})
+    texts = gather_groups(_banded(listings, "make_name").select(*keys, "description"), keys)
+    rows = compute_once(texts, {"words": words(F.col("description"))})
     counts = (
         rows.select(*keys, F.inline(word_pairs(F.col("words"))))
         .groupBy(*keys, F.concat_ws(" ", "first", "second").alias("phrase"))

@@ -6,35 +6,31 @@ from forecourt.descriptions import keywords, vocabulary
 from forecourt.sources.tables import read_table
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listings", spread=True)
-
-
 def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked vocabulary of all descriptions."""
-    return vocabulary.description_vocabulary(_listings(spark, data_dir))
+    return vocabulary.description_vocabulary(read_table(spark, data_dir, "listings"))
 
 
 def term_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, whether its listings ask more or stay longer than others."""
-    return vocabulary.term_price_profile(_listings(spark, data_dir))
+    return vocabulary.term_price_profile(read_table(spark, data_dir, "listings", spread=True))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's frequent words, estimated with sketches."""
-    return vocabulary.approx_frequent_terms(_listings(spark, data_dir))
+    return vocabulary.approx_frequent_terms(read_table(spark, data_dir, "listings", spread=True))
 
 
 def city_top_terms_without_common(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three words per city, year and band once filler words are removed."""
-    return keywords.city_top_terms_without_common(_listings(spark, data_dir))
+    return keywords.city_top_terms_without_common(read_table(spark, data_dir, "listings"))
 
 
 def distinctive_band_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that set each band apart from the market."""
-    return keywords.distinctive_band_terms(_listings(spark, data_dir))
+    return keywords.distinctive_band_terms(read_table(spark, data_dir, "listings", spread=True))
 
 
 def make_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used two-word phrases per make and band."""
-    return keywords.make_top_phrases(_listings(spark, data_dir))
+    return keywords.make_top_phrases(read_table(spark, data_dir, "listings"))

@@ -1,16 +1,15 @@
 """Equipment options: how common they are, what they add to a price, and which come together."""
 
-import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import join_sorted, quoted_items
+from forecourt.functions.text import quoted_items
 from forecourt.market.prices import comparable, with_market_price
 from forecourt.operators.filters import compute_once
-from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize_counted
+from forecourt.operators.joins import LookupTable, lookup
+from forecourt.sources.scratch import materialize_measured
 
 
 def option_price_premium(listings: DataFrame) -> DataFrame:
@@ -33,16 +32,37 @@ def option_price_premium(listings: DataFrame) -> DataFrame:
 
 
 def frequent_option_sets(listings: DataFrame, one_in: int = 20) -> DataFrame:
-    """Every set of options, of any size, that at least one in `one_in` equipped listings has."""
-    options = compute_once(listings, {"items": quoted_items(F.col("major_options"))})
-    baskets, equipped = materialize_counted(options.select("items").where(F.size("items") > 0))
-
-    # FP-growth takes a share and rounds it up to a count. Half a row less keeps that exact.
-    min_support = (math.ceil(equipped / one_in) - 0.5) / equipped if equipped else 1.0
-    frequent = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
-    return frequent.select(
-        join_sorted(F.col("items"), "|").alias("option_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("num_rows"),
-        F.try_divide("freq", F.lit(equipped)).alias("support"),
+    """Every set of options, of any size, that at least one in `one_in` equipped listings has.
+
+    Listings with the same options become one weighted basket. Sets then grow by one option per
+    pass, in sorted order and only from sets that were frequent. Baskets stay where they are, and
+    only the counts of sets are shuffled, so no task gathers the listings of a popular option.
+    """
+    written = listings.groupBy("major_options").agg(F.count("*").alias("num_rows"))
+    parsed = compute_once(written, {"options": F.sort_array(quoted_items(F.col("major_options")))})
+    num_rows = F.sum("num_rows").alias("num_rows")
+    equipped = parsed.where(F.size("options") > 0).groupBy("options").agg(num_rows)
+    baskets, totals = materialize_measured(equipped, listings=F.sum("num_rows"))
+    total = F.lit(totals["listings"]).cast("bigint")
+
+    held = baskets.withColumns({"chosen": F.array().cast("array<string>"), "last": F.lit(0)})
+    levels = []
+    while not levels or not levels[-1].is_empty:
+        grown = _add_one_option(held)
+        counts = grown.groupBy("chosen").agg(num_rows)
+        levels.append(LookupTable(counts.where(F.col("num_rows") * one_in >= total), ["chosen"]))
+        held = levels[-1].join_to(grown, "left_semi")
+
+    return reduce(DataFrame.unionByName, (level.table for level in levels)).select(
+        F.array_join("chosen", "|").alias("option_set"),
+        F.size("chosen").alias("set_size"),
+        "num_rows",
+        (F.col("num_rows") / total).alias("support"),
     )
+
+
+def _add_one_option(held: DataFrame) -> DataFrame:
+    """Extend each `chosen` set by every option of its basket after position `last`."""
+    size, last = F.size("options"), F.col("last")
+    extended = held.where(last < size).withColumn("last", F.explode(F.sequence(last + 1, size)))
+    return extended.withColumn("chosen", F.array_append("chosen", F.element_at("options", last)))

@@ -10,7 +10,7 @@ from forecourt.functions.logic import all_of
 from forecourt.operators.skew import hot_key_filter
 from forecourt.sources.scratch import materialize_measured
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
@@ -39,7 +39,8 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table, measures = materialize_measured(table, size=F.sum(_row_bytes(table)))
-        self.fits_in_memory = (measures["size"] or 0) <= MAX_BROADCAST_BYTES
+        self.is_empty = measures["size"] is None
+        self.fits_in_memory = self.is_empty or measures["size"] <= MAX_BROADCAST_BYTES
 
     def hint_like(self, other: DataFrame) -> DataFrame:
         """Choose the join for a table of about this one's size, without measuring that too."""
@@ -58,9 +59,9 @@ class LookupTable:
         if self.fits_in_memory:
             return join(rows, F.broadcast(self.table))
         # Hot keys are told by their hashes, which agree only between equal types.
-        table = self.table.withColumns(
-            {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
-        )
+        retyped = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys}
+        unharmed = all_of(F.col(key).eqNullSafe(value) for key, value in retyped.items())
+        table = self.table.where(unharmed).withColumns(retyped)
         is_hot = None if rows.isStreaming else hot_key_filter(rows, self.keys)
         if is_hot is None:
             return join(rows, table.hint("merge"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_null_safe
-from forecourt.operators.skew import hot_key_filter
+from forecourt.operators.skew import estimate_key_sizes
 from forecourt.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -49,10 +49,13 @@ def walk_groups(
             | {name: F.sum(name).over(summed) for name in running}
         )
 
-    if keys and hot_key_filter(rows, keys) is None:
+    slices, hot_keys = estimate_key_sizes(rows, keys or order)
+    if keys and not hot_keys:
         return walk(inputs, keys, order, own=True)
 
-    sliced = _cut_into_slices(inputs, [*keys, *order])
+    # The limits of the ranges are sampled, so the slices are stored before they are read twice.
+    ranged = inputs.repartitionByRange(slices, *keys, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     piece = [*keys, _SLICE]
 
     def place_if_set(name: str) -> Column:
@@ -69,9 +72,8 @@ def walk_groups(
     carried = walk(split_groups, keys, [_SLICE], own=False).select(
         *piece, F.struct(*previous, *following, *running).alias("_carried")
     )
-    joined = join_null_safe(
-        walk(sliced, piece, order, own=True), F.broadcast(carried), piece, "left"
-    )
+    walked = walk(sliced.repartitionById(slices, _SLICE), piece, order, own=True)
+    joined = join_null_safe(walked, F.broadcast(carried), piece, "left")
     carry = F.col("_carried")
     return joined.withColumns(
         {name: F.coalesce(name, carry[name]) for name in (*previous, *following)}
@@ -84,10 +86,3 @@ def _rows_before(
 ) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-
-
-def _cut_into_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Number ranges of equal size. Their limits are sampled, so the result must be stored."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(slices, *by)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))

@@ -62,7 +62,7 @@ def neighbours_within(
             {f"cube_{axis}": F.floor(F.col(f"near_{axis}") * 2**depth) for axis in _AXES}
         )
         crowded = LookupTable(_crowded_cubes(targets, cube_key, measures), cube_key)
-        if depth == _MAX_DEPTH or crowded.table.isEmpty():
+        if depth == _MAX_DEPTH or crowded.is_empty:
             found.append(compare_each(probes, targets))
             break
         sparse = (crowded.join_to(side, "left_anti") for side in (probes, targets))

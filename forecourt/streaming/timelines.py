@@ -2,7 +2,7 @@
 
 A late event may belong anywhere in a listing's past, so the past must be kept. Held as state, a
 busy listing's history would be one ever-growing value in one task. It is kept as a narrow table
-instead, and each batch works out the results of the listings that it touches again.
+instead, and each batch revises the results that its events add or come next to.
 """
 
 from abc import abstractmethod
@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.events import EVENT_ORDER, is_addition, is_offer, is_removal
-from forecourt.functions.dates import hours_between
+from forecourt.functions.dates import MICROS_PER_HOUR, hours_between
 from forecourt.functions.logic import holds
 from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import walk_groups
 from forecourt.sources.batches import BatchLog
 from forecourt.sources.folders import join_path
+from forecourt.sources.scratch import materialize
 from forecourt.streaming.jobs import UpdatingJob
 
 
 class TimelineJob(UpdatingJob):
-    """A job that sees the whole timeline of each listing for which something new has come."""
+    """A job that sees the timeline of each listing for which something has come."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -29,15 +30,21 @@ class TimelineJob(UpdatingJob):
 
     @abstractmethod
     def revise(self, timelines: DataFrame, batch: str) -> None:
-        """Update the table from all events so far of the touched listings, each event once."""
+        """Update the table from the touched listings' events, each once and with `is_new`."""
+
+    def relevant(self, past: DataFrame, rows: DataFrame) -> DataFrame:
+        """The part of the `past` that can matter for a batch of `rows`: by default all of it."""
+        return past
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self._history.append(rows, batch)
-        timelines = self._history.read()
-        if len(self._history.batches) > 1:
-            touched = rows.select("listing_id").distinct()
-            timelines = lookup(timelines, touched, ["listing_id"], "left_semi")
-        self.revise(timelines.distinct(), batch)
+        events = rows.withColumn("is_new", F.lit(True))
+        if earlier := self._history.batches[:-1]:
+            past = self.relevant(self._history.read(*earlier), rows)
+            past = lookup(past, rows.select("listing_id").distinct(), ["listing_id"], "left_semi")
+            events = past.withColumn("is_new", F.lit(False)).unionByName(events)
+        timelines = events.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        self.revise(materialize(timelines), batch)
 
 
 class PriceDrops(TimelineJob):
@@ -49,12 +56,15 @@ class PriceDrops(TimelineJob):
         return source.where(is_offer()).select("event_id", "listing_id", "event_time", "price")
 
     def revise(self, timelines: DataFrame, batch: str) -> None:
-        price = F.col("price")
-        steps = walk_groups(
-            timelines, ["listing_id"], EVENT_ORDER, previous={"previous_price": price}
+        offer = F.struct("price", "is_new")
+        steps = walk_groups(timelines, ["listing_id"], EVENT_ORDER, previous={"before": offer})
+        affected = (
+            steps.where(F.col("is_new") | F.col("before.is_new"))
+            .withColumn("previous_price", F.col("before.price"))
+            .drop("is_new", "before")
         )
-        is_drop = holds(20 * price <= 19 * F.col("previous_price"))
-        self.table.upsert(steps, batch, delete_where=~is_drop)
+        is_drop = holds(20 * F.col("price") <= 19 * F.col("previous_price"))
+        self.table.upsert(affected, batch, delete_where=~is_drop)
 
 
 class TimeToRemoval(TimelineJob):
@@ -62,7 +72,7 @@ class TimeToRemoval(TimelineJob):
 
     keys = ("add_event_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, within_hours: float = 720):
+    def __init__(self, spark: SparkSession, folder: str, within_hours: int = 720):
         super().__init__(spark, folder)
         self.within_hours = within_hours
 
@@ -71,21 +81,28 @@ class TimeToRemoval(TimelineJob):
             "event_id", "listing_id", "event_time", is_removal().alias("removes")
         )
 
+    def relevant(self, past: DataFrame, rows: DataFrame) -> DataFrame:
+        """Nothing long before the batch's earliest event can match, so those files are skipped."""
+        start = F.min(F.unix_micros("event_time")) - self.within_hours * MICROS_PER_HOUR
+        limit = F.lit(rows.agg(start).first()[0]).cast("bigint")
+        return past.where(F.col("event_time") >= F.timestamp_micros(limit))
+
     def revise(self, timelines: DataFrame, batch: str) -> None:
         # Of two events at one moment the removal sorts last, so that it matches the addition.
         matched = walk_groups(
             timelines,
             ["listing_id"],
             ["event_time", "removes", "event_id"],
-            following={"next_removal": F.when(F.col("removes"), F.col("event_time"))},
+            following={"removal": F.when(F.col("removes"), F.struct("event_time", "is_new"))},
         )
-        hours = hours_between(F.col("event_time"), F.col("next_removal"))
+        hours = hours_between(F.col("event_time"), F.col("removal.event_time"))
         in_time = hours <= self.within_hours
-        additions = matched.where(~F.col("removes")).select(
+        affected = matched.where(~F.col("removes") & (F.col("is_new") | F.col("removal.is_new")))
+        additions = affected.select(
             F.col("event_id").alias("add_event_id"),
             "listing_id",
             F.col("event_time").alias("added_at"),
-            F.when(in_time, F.col("next_removal")).alias("removed_at"),
+            F.when(in_time, F.col("removal.event_time")).alias("removed_at"),
             F.when(in_time, hours).alias("hours_listed"),
         )
         self.table.upsert(additions, batch)

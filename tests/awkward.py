@@ -34,8 +34,8 @@ _VALUES = {
             " ",
             "!!! ...",
             '18" rims, back\\slash and a\nline break',
-            "CAFÉ café m² ½ snake_case",
-            "tab\tno\xa0break thin\x0bvertical",
+            "CAFÉ cafe\u0301 m² ½ snake_case",
+            "tab\tno\xa0break\u2009thin\x0bvertical",
             "车况 良好 🚗 𝒜uto ｚｏｏｍ",
         ],
     ),

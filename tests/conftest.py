@@ -5,6 +5,8 @@ import pytest
 
 from forecourt.operators import components, joins, proximity, scaling, skew
 from forecourt.session import build_session
+from tests import awkward
+from tests.builders import TABLES, deliver
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,14 @@ def any_size(request):
     """Run a test once with the normal size limits and once as if its tables were huge."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """A data folder with the awkward tables, each in two files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table in TABLES:
+        rows = getattr(awkward, table)()
+        deliver(folder, table, rows[::2])
+        deliver(folder, table, rows[1::2])
+    return str(folder)

@@ -4,7 +4,6 @@ import pytest
 
 from forecourt.expected import expected_sql
 from forecourt.registry import all_queries
-from tests import awkward
 from tests.builders import TABLES, deliver
 from tests.comparison import assert_matches_sql
 
@@ -53,16 +52,6 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    for table in TABLES:
-        rows = getattr(awkward, table)()
-        deliver(folder, table, rows[::2])
-        deliver(folder, table, rows[1::2])
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_known_query, help="see the command `list`")
     query.add_argument("data_dir", help="a folder with listings.parquet and the other tables")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    query.add_argument("--folder", help="where a job keeps its files and its state between runs")
     return parser
 
 
@@ -80,6 +82,8 @@ def _known_query(name: str) -> str:
 def _read(
     spark: SparkSession, args: argparse.Namespace, columns: Sequence[str] = LISTING_COLUMNS
 ) -> DataFrame:
+    if args.input.rstrip("/") == args.output.rstrip("/"):
+        raise SystemExit("the output would replace the input")
     if args.format == "table":
         return catalog.scan_table(spark, args.input)
     if args.format == "parquet":
@@ -122,7 +126,12 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[args.name](build_session(), args.data_dir)
+    query = all_queries()[args.name]
+    if args.folder:
+        if "folder" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} keeps no files, so it takes no --folder")
+        query = partial(query, folder=args.folder)
+    result = query(build_session(), args.data_dir)
     if args.output:
         write_table(result, args.output)
     else:

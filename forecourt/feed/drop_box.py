@@ -1,5 +1,7 @@
 """Loading dropped-off CSV files over many runs, so that no content is loaded twice."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +77,9 @@ class FileLoader:
 def parse_files(files: DataFrame) -> DataFrame:
     """The records after the header of each file, read by the file's own `escape_char`."""
 
-    def in_dialect(parse, text: str) -> Column:
-        backslashed = F.col("escape_char") == BACKSLASH
-        return F.when(backslashed, parse(F.col(text), BACKSLASH)).otherwise(parse(F.col(text), QUOTE))
+    def in_dialect(parse: Callable[[Column, str], Column], column: str) -> Column:
+        text, backslashed = F.col(column), F.col("escape_char") == BACKSLASH
+        return F.when(backslashed, parse(text, BACKSLASH)).otherwise(parse(text, QUOTE))
 
     numbered = F.posexplode(in_dialect(split_records, "content")).alias("record_no", "record")
     records = files.select("file_id", "escape_char", numbered).where(F.col("record_no") > 0)

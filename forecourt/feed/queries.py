@@ -1,4 +1,7 @@
-"""The feed jobs, run on the tables of a data folder. Each keeps its state in a new folder."""
+"""The feed jobs, run on the tables of a data folder.
+
+A job goes on from its state in `folder`, or else starts afresh in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,41 +14,48 @@ from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import read_table, write_table
 
 
-def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_listings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the crawl, merge the feed into it, and return the current stock."""
-    stock = Stock(spark, scratch_folder(spark, "stock"))
+    folder = folder or scratch_folder(spark, "stock")
+    stock = Stock(spark, folder)
     stock.load_crawl(read_table(spark, data_dir, "listings"))
     stock.merge(read_table(spark, data_dir, "listing_feed"))
     return stock.current()
 
 
-def merge_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_model_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the crawl and each month of new listings into stored totals; return their report."""
-    totals = ModelTotals(spark, scratch_folder(spark, "model-totals"))
+    folder = folder or scratch_folder(spark, "model-totals")
+    totals = ModelTotals(spark, folder)
     totals.add(read_table(spark, data_dir, "listings"), CRAWL)
     totals.add_feed(read_table(spark, data_dir, "listing_feed"))
     return totals.report()
 
 
-def refresh_city_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_city_band_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the city report of the crawl, update it from the feed, and return it."""
-    report = StoredCityReport(spark, scratch_folder(spark, "city-totals"))
+    folder = folder or scratch_folder(spark, "city-totals")
+    report = StoredCityReport(spark, folder)
     report.load_crawl(read_table(spark, data_dir, "listings"))
     report.refresh(read_table(spark, data_dir, "listing_feed"))
     return report.read()
 
 
-def load_new_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_new_files_once(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the dropped-off files, each content once, and return the ledger."""
-    loader = FileLoader(spark, scratch_folder(spark, "drop-box"))
+    folder = folder or scratch_folder(spark, "drop-box")
+    loader = FileLoader(spark, folder)
     loader.load(read_table(spark, data_dir, "listing_files"))
     return loader.ledger()
 
 
-def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write and return the periods in which each listing kept its price."""
+    folder = folder or scratch_folder(spark, "price-history")
     periods = history.price_history(read_table(spark, data_dir, "listing_feed"))
-    return write_table(periods, scratch_folder(spark, "price-history"))
+    return write_table(periods, folder)
 
 
 def daily_stock_by_band(spark: SparkSession, data_dir: str) -> DataFrame:

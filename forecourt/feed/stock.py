@@ -23,7 +23,7 @@ class Stock:
         self.table = KeyedTable(spark, path, ["listing_id"])
 
     def load_crawl(self, listings: DataFrame) -> None:
-        """Start the table with all rows of a crawl. A table that has been started stays as it is."""
+        """Start the table with all rows of a crawl, unless it has been started already."""
         rows = listings.select(
             *self.columns,
             F.lit(None).cast("timestamp").alias("event_time"),

@@ -41,7 +41,7 @@ def split_by_date(listings: DataFrame, cutoff: datetime.date) -> tuple[DataFrame
 
 
 def area_under_roc(rows: DataFrame, outcome: str, score: str) -> float | None:
-    """The exact share of (true, false) pairs in which the true row scores higher; ties count half."""
+    """The share of (true, false) pairs in which the true row scores higher; ties count half."""
     levels = rows.groupBy(score).agg(
         F.count_if(outcome).cast("double").alias("true"),
         F.count_if(~F.col(outcome)).cast("double").alias("false"),

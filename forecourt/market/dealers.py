@@ -26,7 +26,8 @@ def dealer_scorecard(listings: DataFrame) -> DataFrame:
             F.avg(F.col("has_accidents").cast("int")).alias("accident_share"),
         )
     )
-    spellings = comparable(listings).where(has_values("sp_name")).groupBy("sp_id", "sp_name").count()
+    named = comparable(listings).where(has_values("sp_name"))
+    spellings = named.groupBy("sp_id", "sp_name").count()
     names = first_per_group(spellings, ["sp_id"], [F.desc("count"), "sp_name"])
     return scores.join(names, "sp_id", "left").select("sp_id", "sp_name", *scores.columns[1:])
 

@@ -13,7 +13,7 @@ from forecourt.sources.scratch import materialize_measured
 
 
 def option_price_premium(listings: DataFrame) -> DataFrame:
-    """Per body type and option, the share of listings with it and their price against the market."""
+    """Per body type and option, its share of listings and their price against the market."""
     options = F.explode(quoted_items(F.col("major_options"))).alias("option_name")
     equipped = (
         with_market_price(listings)
@@ -42,7 +42,9 @@ def frequent_option_sets(listings: DataFrame, one_in: int = 20) -> DataFrame:
     parsed = compute_once(written, {"options": F.sort_array(quoted_items(F.col("major_options")))})
     num_rows = F.sum("num_rows").alias("num_rows")
     equipped = parsed.where(F.size("options") > 0).groupBy("options").agg(num_rows)
-    baskets, totals = materialize_measured(equipped, listings=F.sum("num_rows"))
+    # Baskets are small, but each holds many sets, so all cores get some.
+    dealt = equipped.repartition(listings.sparkSession.sparkContext.defaultParallelism)
+    baskets, totals = materialize_measured(dealt, listings=F.sum("num_rows"))
     total = F.lit(totals["listings"]).cast("bigint")
 
     held = baskets.withColumns({"chosen": F.array().cast("array<string>"), "last": F.lit(0)})

@@ -73,7 +73,7 @@ def option_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_option_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of options that at least 5% of equipped listings have."""
-    return equipment.frequent_option_sets(read_table(spark, data_dir, "listings", spread=True))
+    return equipment.frequent_option_sets(read_table(spark, data_dir, "listings"))
 
 
 def dealer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

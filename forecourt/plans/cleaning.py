@@ -53,7 +53,7 @@ def clean_listings(listings: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(listings: DataFrame) -> DataFrame:
-    """Per make, the rows that cleaning keeps and discards. A row counts under each of its faults."""
+    """Per make, the rows that cleaning keeps and discards. A row counts under each fault."""
     rules = _rules(listings, _clean_values(listings))
     verdicts = listings.select(
         nullable_text(listings, "make_name").alias("make_name"),

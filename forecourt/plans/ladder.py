@@ -1,14 +1,15 @@
 """The scale ladder: the cleaned listings at eight sizes, as inputs for runs that test scale."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import empty_to_null
 from forecourt.operators.scaling import Subsets, replicate
-from forecourt.plans import model_report
+from forecourt.plans import city_report, model_report
 from forecourt.plans.cleaning import clean_listings
 from forecourt.session import run_together
 from forecourt.sources.files import scan_raw_listings, write_csv
@@ -63,13 +64,21 @@ def model_stats_across_ladder(listings: DataFrame) -> DataFrame:
     Only the counts may differ between the datasets, which makes this a check of a scale run.
     """
     clean = clean_listings(listings).select(*model_report.INPUT_COLUMNS)
-    clean = materialize(clean.withColumn("price", F.col("price").cast("double")))
-    reports = {
-        name: model_report.model_stats(replicate(clean, size.copies))
-        for name, size in LADDER.items()
-        if size.rows is None
-    }
-    return _stack(reports)
+    widened = clean.withColumn("price", F.col("price").cast("double"))
+    return _across_multiples(widened, model_report.model_stats)
+
+
+def city_band_report_across_ladder(listings: DataFrame) -> DataFrame:
+    """The same check for the city report: its means and top words must not change with size."""
+    clean = clean_listings(listings).select(*city_report.INPUT_COLUMNS)
+    as_in_files = clean.withColumn("city", empty_to_null(F.col("city")))
+    return _across_multiples(as_in_files, city_report.city_band_report)
+
+
+def _across_multiples(clean: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    stored = materialize(clean)
+    multiples = {name: size.copies for name, size in LADDER.items() if size.rows is None}
+    return _stack({name: report(replicate(stored, copies)) for name, copies in multiples.items()})
 
 
 def _stack(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -37,8 +37,7 @@ def publish_listing_tables(listings: DataFrame, folder: str) -> None:
 def published_summary(spark: SparkSession) -> DataFrame:
     """Rows, listings and cities per published table and model year, as read by table name."""
     tables = (
-        scan_table(spark, name).select(F.lit(name).alias("table_name"), "year", "listing_id", "city")
-        for name in PUBLISHED_TABLES
+        scan_table(spark, name).withColumn("table_name", F.lit(name)) for name in PUBLISHED_TABLES
     )
     return (
         reduce(DataFrame.unionByName, tables)

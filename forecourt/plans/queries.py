@@ -1,4 +1,7 @@
-"""The main jobs, run on the tables of a data folder. Their files go to the shared folder."""
+"""The main jobs, run on the tables of a data folder.
+
+A job that writes files replaces those in `folder`, or else uses a new place in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +23,13 @@ def _records(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> Da
     return listing_records(read_table(spark, data_dir, "listing_lines", spread=True), *columns)
 
 
-def _written_model_report(listings: DataFrame, preset: str) -> DataFrame:
-    output = scratch_folder(listings.sparkSession, "model-report")
+def _written_model_report(listings: DataFrame, preset: str, folder: str | None) -> DataFrame:
+    output = folder or scratch_folder(listings.sparkSession, "model-report")
     return model_report.run_model_report(listings, output, preset).report
 
 
-def _written_city_report(listings: DataFrame, preset: str) -> DataFrame:
-    output = scratch_folder(listings.sparkSession, "city-report")
+def _written_city_report(listings: DataFrame, preset: str, folder: str | None) -> DataFrame:
+    output = folder or scratch_folder(listings.sparkSession, "city-report")
     return city_report.run_city_report(listings, output, preset).report
 
 
@@ -40,9 +43,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(read_table(spark, data_dir, "raw_listings"))
 
 
-def model_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_stats_sql(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The default model report of the typed listings, also written as CSV."""
-    return _written_model_report(read_table(spark, data_dir, "listings"), "sql")
+    return _written_model_report(read_table(spark, data_dir, "listings"), "sql", folder)
 
 
 def model_stats_hive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +53,23 @@ def model_stats_hive(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_report.model_stats(read_table(spark, data_dir, "raw_listings"), "hive")
 
 
-def model_stats_core(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_stats_core(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The model report of CSV lines, with strict numbers; also written as comma-separated lines."""
-    return _written_model_report(_records(spark, data_dir, model_report.INPUT_COLUMNS), "core")
+    records = _records(spark, data_dir, model_report.INPUT_COLUMNS)
+    return _written_model_report(records, "core", folder)
 
 
-def model_stats_mr(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_stats_mr(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The model report of CSV lines, with merged spellings; also written as tab-separated lines."""
-    return _written_model_report(_records(spark, data_dir, model_report.INPUT_COLUMNS), "mr")
+    records = _records(spark, data_dir, model_report.INPUT_COLUMNS)
+    return _written_model_report(records, "mr", folder)
 
 
-def city_band_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_band_report_sql(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The default city report of the typed listings, also written as CSV."""
-    return _written_city_report(read_table(spark, data_dir, "listings"), "sql")
+    return _written_city_report(read_table(spark, data_dir, "listings"), "sql", folder)
 
 
 def city_band_report_hive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,20 +77,24 @@ def city_band_report_hive(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_report.city_band_report(read_table(spark, data_dir, "raw_listings"), "hive")
 
 
-def city_band_report_core(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_band_report_core(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The city report of CSV lines without wordless bands; also written under one header."""
-    return _written_city_report(_records(spark, data_dir, city_report.INPUT_COLUMNS), "core")
+    records = _records(spark, data_dir, city_report.INPUT_COLUMNS)
+    return _written_city_report(records, "core", folder)
 
 
-def city_band_report_mr(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_band_report_mr(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sorted, zero-filled city report of CSV lines; also written under one header."""
-    report = _written_city_report(_records(spark, data_dir, city_report.INPUT_COLUMNS), "mr")
+    records = _records(spark, data_dir, city_report.INPUT_COLUMNS)
+    report = _written_city_report(records, "mr", folder)
     return report.orderBy(*city_report.CITY_YEAR)
 
 
-def build_scale_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_scale_ladder(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the cleaned export at eight sizes, and count the records of each."""
-    folder = scratch_folder(spark, "ladder")
+    folder = folder or scratch_folder(spark, "ladder")
     ladder.write_ladder(read_table(spark, data_dir, "raw_listings", spread=True), folder)
     return ladder.ladder_row_counts(spark, folder)
 
@@ -93,16 +104,25 @@ def model_stats_across_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return ladder.model_stats_across_ladder(read_table(spark, data_dir, "raw_listings"))
 
 
-def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_band_report_across_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city report of one, two, three and five copies of the cleaned export."""
+    return ladder.city_band_report_across_ladder(read_table(spark, data_dir, "raw_listings"))
+
+
+def run_all_jobs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Go from the raw export to both written reports, and return the city report."""
+    folder = folder or scratch_folder(spark, "full-run")
     raw = read_table(spark, data_dir, "raw_listings", spread=True)
-    return full_run.run_all_jobs(raw, scratch_folder(spark, "full-run")).cities.report
+    return full_run.run_all_jobs(raw, folder).cities.report
 
 
-def publish_listing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_listing_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Publish the clean listings and their five-fold copy, and summarize both tables."""
+    folder = folder or scratch_folder(spark, "tables")
     listings = read_table(spark, data_dir, "listings", spread=True)
-    publishing.publish_listing_tables(listings, scratch_folder(spark, "tables"))
+    publishing.publish_listing_tables(listings, folder)
     return publishing.published_summary(spark)
 
 
@@ -111,8 +131,9 @@ def band_shares_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.band_shares(read_table(spark, data_dir, "listings"))
 
 
-def stratified_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_subset(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Draw and store a tenth of each make and band, and list the drawn rows."""
-    drawn = sampling.stratified_subset(read_table(spark, data_dir, "listings", spread=True))
-    write_table(drawn.drop("band", "stratum_rows"), scratch_folder(spark, "sample"))
+    folder = folder or scratch_folder(spark, "sample")
+    drawn = sampling.stratified_subset(read_table(spark, data_dir, "listings"))
+    write_table(drawn.drop("band", "stratum_rows"), folder)
     return drawn.select("listing_id", "make_name", "city", "price", "band", "stratum_rows")

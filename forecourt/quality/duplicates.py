@@ -18,7 +18,8 @@ def repeated_listings(listings: DataFrame) -> DataFrame:
     sizes = listings.groupBy("listing_id").agg(F.count("*").alias("num_rows"))
     versions = lookup(listings, sizes.where(F.col("num_rows") > 1), ["listing_id"]).distinct()
     names_if_differing = ", ".join(
-        f"IF(min(`{name}`) <> max(`{name}`) OR count(`{name}`) NOT IN (0, count(*)), '{name}', NULL)"
+        f"CASE WHEN min(`{name}`) <> max(`{name}`) OR count(`{name}`) NOT IN (0, count(*))"
+        f" THEN '{name}' END"
         for name in listings.columns
     )
     return versions.groupBy("listing_id", "num_rows").agg(

@@ -1,6 +1,8 @@
 """Setting the four conventions of the reports against each other, on the same input."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.listings import price_band
@@ -12,29 +14,42 @@ from forecourt.sources.scratch import materialize
 
 def reconcile_model_presets(listings: DataFrame) -> DataFrame:
     """Per preset of the model report: its groups, and the rows that it counts and discards."""
-    readings = []
-    for name, preset in model_report.PRESETS.items():
-        fields = preset.read(listings)
-        readings.append(
-            F.struct(
-                F.lit(name).alias("preset"),
-                holds(fields.accepted).alias("accepted"),
-                fields.make.alias("make"),
-                fields.model.alias("model"),
-            )
+    fields = {name: preset.read(listings) for name, preset in model_report.PRESETS.items()}
+    readings = {name: (read.accepted, read.make, read.model) for name, read in fields.items()}
+    return _reconcile(listings, readings, "model_groups")
+
+
+def reconcile_city_presets(listings: DataFrame) -> DataFrame:
+    """Per preset of the city report: the cities and years, and the rows, that it accepts."""
+    fields = {name: preset.read(listings) for name, preset in city_report.PRESETS.items()}
+    readings = {name: (read.accepted, read.city, read.year) for name, read in fields.items()}
+    return _reconcile(listings, readings, "city_years")
+
+
+def _reconcile(
+    listings: DataFrame, readings: Mapping[str, Sequence[Column]], groups_column: str
+) -> DataFrame:
+    """Count for all presets in one scan. A reading is whether a row is accepted, then its keys."""
+    variants = (
+        F.struct(
+            F.lit(name).alias("preset"),
+            holds(accepted).alias("accepted"),
+            *(key.cast("string").alias(f"key_{n}") for n, key in enumerate(keys)),
         )
-    rows = listings.select(F.inline(F.array(*readings)))
+        for name, (accepted, *keys) in readings.items()
+    )
+    rows = listings.select(F.inline(F.array(*variants)))
     groups = rows.groupBy(*rows.columns).count()
 
     # One global aggregate, so that every preset has its row even when the input is empty.
     totals = []
-    for name in model_report.PRESETS:
+    for name in readings:
         counted = (F.col("preset") == name) & F.col("accepted")
         discarded = (F.col("preset") == name) & ~F.col("accepted")
         totals.append(
             F.struct(
                 F.lit(name).alias("preset"),
-                F.count_if(counted).alias("model_groups"),
+                F.count_if(counted).alias(groups_column),
                 F.sum(F.when(counted, F.col("count"))).alias("total_vehicles"),
                 F.sum(F.when(discarded, F.col("count"))).alias("discarded_rows"),
             )

@@ -85,6 +85,5 @@ def _cells(table: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
 def _for_every_column(table: DataFrame, measures: DataFrame) -> DataFrame:
     """Name the columns in `measures`, and add those for which there was nothing to measure."""
     names = F.posexplode(F.lit(table.columns)).alias("column_no", "column_name")
-    return table.sparkSession.range(1, numPartitions=1).select(names).join(
-        measures, "column_no", "left"
-    )
+    columns = table.sparkSession.range(1, numPartitions=1).select(names)
+    return columns.join(measures, "column_no", "left")

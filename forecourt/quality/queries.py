@@ -7,10 +7,13 @@ from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import read_table
 
 
-def load_lines_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lines_with_quarantine(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load the good CSV lines, quarantine the bad ones, and give every line's status."""
+    folder = folder or scratch_folder(spark, "loaded-lines")
     given = read_table(spark, data_dir, "listing_lines", spread=True)
-    return lines.load_lines_with_quarantine(given, scratch_folder(spark, "loaded-lines"))
+    return lines.load_lines_with_quarantine(given, folder)
 
 
 def line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,11 @@ def reconcile_model_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     return presets.reconcile_model_presets(read_table(spark, data_dir, "raw_listings"))
 
 
+def reconcile_city_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and groups that the four city report presets accept from the raw export."""
+    return presets.reconcile_city_presets(read_table(spark, data_dir, "raw_listings"))
+
+
 def compare_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts and top words per band under the four word rules."""
     return presets.compare_tokenizers(read_table(spark, data_dir, "listings", spread=True))
@@ -43,10 +51,13 @@ def repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.repeated_listings(read_table(spark, data_dir, "listings"))
 
 
-def latest_listing_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_listing_per_vehicle(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the latest listing of each vehicle, and list what was chosen."""
+    folder = folder or scratch_folder(spark, "latest")
     listings = read_table(spark, data_dir, "listings")
-    return duplicates.latest_listing_per_vehicle(listings, scratch_folder(spark, "latest"))
+    return duplicates.latest_listing_per_vehicle(listings, folder)
 
 
 def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from forecourt.functions.listings import has_values
 from forecourt.functions.numbers import is_finite_positive
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.quantiles import lower_medians
-from forecourt.schema import COHORT, MODEL
+from forecourt.schema import MODEL
 
 _DIGITS = r"[0-9]++(?:,[0-9]++)*+"
 _AMOUNT = rf"{_DIGITS}(?:\.{_DIGITS})?"
@@ -17,6 +17,7 @@ _LENGTHS = ("back_legroom", "front_legroom", "height", "length", "wheelbase", "w
 
 # The engine values that cleaning insists on, each with the column that tells where it came from.
 _ENGINE_SPECS = {"horsepower": "horsepower_source", "engine_displacement": "displacement_source"}
+_ALL_YEARS = "all"
 
 
 def _number(column: str, pattern: str, group: int = 1) -> Column:
@@ -53,34 +54,38 @@ def fill_engine_specs(listings: DataFrame) -> DataFrame:
     The usual value is the lower median of the same model and year, or else of the same model. Two
     new columns give each value's source: `own`, `model_year`, `model` or `none`.
     """
-    usual = LookupTable(_usual_specs(listings), COHORT)
-    of_year = usual.join_to(listings, "left").withColumnRenamed("usual", "_of_year")
-    any_year = of_year.withColumns({"_year": F.col("year"), "year": F.lit(None).cast("int")})
-    rows = usual.join_to(any_year, "left").withColumn("year", F.col("_year"))
+    usual = LookupTable(_usual_specs(listings), [*MODEL, "_years"])
+    rows = listings
+    for source, years in {"model_year": _own_year(), "model": F.lit(_ALL_YEARS)}.items():
+        joined = usual.join_to(rows.withColumn("_years", years), "left")
+        rows = joined.withColumnRenamed("usual", f"_{source}")
 
     filled = {}
-    for spec, source in _ENGINE_SPECS.items():
+    for spec, source_column in _ENGINE_SPECS.items():
         candidates = {
             "own": F.when(is_finite_positive(F.col(spec)), F.col(spec)),
-            "model_year": F.when(F.col("year").isNotNull(), F.col("_of_year")[spec]),
-            "model": F.col("usual")[spec],
+            "model_year": F.col("_model_year")[spec],
+            "model": F.col("_model")[spec],
         }
-        sources = (F.when(value.isNotNull(), name) for name, value in candidates.items())
+        sources = (F.when(value.isNotNull(), source) for source, value in candidates.items())
         filled[spec] = F.coalesce(*candidates.values())
-        filled[source] = F.coalesce(*sources, F.lit("none"))
-    return rows.withColumns(filled).drop("_of_year", "_year", "usual")
+        filled[source_column] = F.coalesce(*sources, F.lit("none"))
+    return rows.withColumns(filled).drop("_years", "_model_year", "_model")
+
+
+def _own_year() -> Column:
+    return F.col("year").cast("string")
 
 
 def _usual_specs(listings: DataFrame) -> DataFrame:
-    """The struct `usual` of medians per model and year. A null year stands for all years."""
-    year = F.col("year")
-    years = F.when(year.isNull(), F.array(year)).otherwise(F.array(year, F.lit(None)))
+    """The struct `usual` of medians per model and `_years`: one model year, or all of them."""
+    keys = [*MODEL, "_years"]
     values = (
-        listings.where(has_values(*MODEL))
-        .unpivot(list(COHORT), list(_ENGINE_SPECS), "spec", "value")
+        listings.withColumn("_years", F.explode(F.array(_own_year(), F.lit(_ALL_YEARS))))
+        .where(has_values(*keys))
+        .unpivot(keys, list(_ENGINE_SPECS), "spec", "value")
         .where(is_finite_positive(F.col("value")))
-        .withColumn("year", F.explode(years))
     )
-    medians = lower_medians(values, [*COHORT, "spec"], "value", "median")
+    medians = lower_medians(values, [*keys, "spec"], "value", "median")
     by_spec = (F.max(F.when(F.col("spec") == s, F.col("median"))).alias(s) for s in _ENGINE_SPECS)
-    return medians.groupBy(*COHORT).agg(F.struct(*by_spec).alias("usual"))
+    return medians.groupBy(*keys).agg(F.struct(*by_spec).alias("usual"))

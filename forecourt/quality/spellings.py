@@ -70,7 +70,9 @@ def _single_slips(models: DataFrame) -> DataFrame:
     gapped = gapped.withColumn("model", F.overlay("model", F.lit(""), gap, F.lit(1)))
     remainder = ["make", "digits", "model"]
 
-    shared = gapped.groupBy(*remainder, gap).agg(F.min("id").alias("other"), F.count("*").alias("n"))
-    replaced = gapped.join(shared.where(F.col("n") > 1), [*remainder, "gap"])
+    alike = gapped.groupBy(*remainder, gap).agg(
+        F.min("id").alias("other"), F.count("*").alias("names")
+    )
+    replaced = lookup(gapped, alike.where(F.col("names") > 1), [*remainder, "gap"])
     deleted = gapped.join(names.withColumnRenamed("id", "other"), remainder)
     return replaced.select("id", "other").union(deleted.select("id", "other"))

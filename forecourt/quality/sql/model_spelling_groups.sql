@@ -18,7 +18,8 @@ WITH RECURSIVE models AS (
 ), reach(make, model, member) AS (
     SELECT make, model, model FROM models
     UNION
-    SELECT r.make, r.model, l.other FROM reach r JOIN links l ON l.make = r.make AND l.one = r.member
+    SELECT r.make, r.model, l.other
+    FROM reach r JOIN links l ON l.make = r.make AND l.one = r.member
 )
 SELECT m.make, m.model, m.num_rows,
     first(g.model ORDER BY g.num_rows DESC, g.model) AS group_model,

@@ -1,7 +1,7 @@
 WITH plain AS (
     SELECT listing_id, listed_date,
         regexp_replace(regexp_replace(
-            COLUMNS('^(.*legroom|height|length|wheelbase|width|fuel_tank_volume|maximum_seating|power|torque)$'),
+            COLUMNS('^(.*legroom|height|length|wheelbase|width|.*volume|.*seating|power|torque)$'),
             '(\d),(\d)', '\1\2', 'g'), '(\d),(\d)', '\1\2', 'g')
     FROM listings
 )

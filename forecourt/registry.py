@@ -23,7 +23,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query by name. Each takes a session and a data folder, and returns a DataFrame."""
+    """Every query by name. Each takes a session and a data folder, and returns a DataFrame.
+
+    Those that write files or keep state also take the `folder` for them.
+    """
     modules = (import_module(f"forecourt.{package}.queries") for package in PACKAGES)
     return {
         name: member

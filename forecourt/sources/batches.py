@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import LookupTable, join_null_safe, lookup
 from forecourt.operators.ranking import first_per_group
-from forecourt.sources.folders import finished_subfolders, join_path
+from forecourt.sources.folders import finished_subfolders, join_path, replacing_writer
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _DELETED = "_deleted"
@@ -42,8 +42,8 @@ class BatchLog:
         if batch in self._folders:
             return
         folder = f"{len(self._folders):010d}-{batch}"
-        writer = rows.write.mode("overwrite").option(_MARK_FINISHED, "true")
-        writer.parquet(join_path(self.path, folder))
+        path = join_path(self.path, folder)
+        replacing_writer(rows, path).option(_MARK_FINISHED, "true").parquet(path)
         self._folders[batch] = folder
         self._schema = rows.schema
 

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.folders import replacing_writer
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
@@ -17,7 +19,7 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def publish_table(rows: DataFrame, name: str, path: str) -> None:
     """Store `rows` at `path` and register them as `name`, in place of any table of that name."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    replacing_writer(rows, path).saveAsTable(name, format="parquet", mode="overwrite", path=path)
 
 
 def query_views(spark: SparkSession, sql: str, /, **inputs: DataFrame) -> DataFrame:

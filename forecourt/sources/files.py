@@ -13,6 +13,7 @@ from forecourt.functions.records import QUOTE
 from forecourt.functions.text import null_to_empty
 from forecourt.operators.casts import cast_columns
 from forecourt.schema import LISTING_TYPES, RAW_LISTING_DDL
+from forecourt.sources.folders import replacing_writer
 
 # A file with line breaks inside fields is read by one task, so written files are kept task-sized.
 RECORDS_PER_FILE = 250_000
@@ -45,8 +46,16 @@ def scan_listings(
 
 def scan_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """Read the matching files of a folder or glob as rows of `file_name` and `line`."""
-    lines = spark.read.text(path, pathGlobFilter=pattern)
-    return lines.select("_metadata.file_name", F.col("value").alias("line"))
+    return _named_lines(spark.read.text(path, pathGlobFilter=pattern))
+
+
+def stream_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Like `scan_lines`, as a stream that picks up files as they arrive."""
+    return _named_lines(spark.readStream.text(path, pathGlobFilter=pattern))
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def _csv_options(escape: str = QUOTE, trim: bool = False) -> dict[str, str]:
@@ -63,14 +72,14 @@ def write_csv(rows: DataFrame, path: str, *, escape: str = QUOTE, trim: bool = F
 
     Padding around text survives unless `trim` is set.
     """
-    writer = rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_csv_options(escape, trim))
-    writer.csv(path, mode="overwrite", header=True)
+    writer = replacing_writer(rows, path).option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.options(**_csv_options(escape, trim)).csv(path, header=True)
 
 
 def write_lines(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write unquoted lines without a header in place of earlier output. Nulls are empty fields."""
     fields = (null_to_empty(F.col(name).cast("string")) for name in rows.columns)
-    rows.select(F.concat_ws(separator, *fields)).write.mode("overwrite").text(path)
+    replacing_writer(rows.select(F.concat_ws(separator, *fields)), path).text(path)
 
 
 def write_report(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
@@ -84,4 +93,4 @@ def write_report(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
         F.lit(0).alias("_section"), F.lit(",".join(rows.columns)).alias("_line")
     )
     lines = body.unionByName(header, allowMissingColumns=True).orderBy("_section", *order_by)
-    lines.select("_line").write.mode("overwrite").text(path)
+    replacing_writer(lines.select("_line"), path).text(path)

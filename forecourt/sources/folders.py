@@ -1,6 +1,9 @@
 """Looking at folders through Hadoop's file system layer, so that any URI that Spark reads works."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What a finished or interrupted write leaves in its folder.
+_SPARK_FILES = "{part-*,_*,.*.crc}"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -24,3 +27,17 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     file_system, markers = _open(spark, join_path(folder, "*", "_SUCCESS"))
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at `path`, but refuses to replace anything else.
+
+    Spark's overwrite mode would empty whatever folder a mistyped path happens to name.
+    """
+    file_system, location = _open(rows.sparkSession, path)
+    if not file_system.exists(location):
+        return rows.write
+    _, written_by_spark = _open(rows.sparkSession, join_path(path, _SPARK_FILES))
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(written_by_spark)):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    return rows.write.mode("overwrite")

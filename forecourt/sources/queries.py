@@ -23,24 +23,24 @@ FEED_COVERAGE_SQL = """
 """
 
 
-def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the raw export as headered CSV parts, and read all 66 columns back."""
-    folder = scratch_folder(spark, "export")
+    folder = folder or scratch_folder(spark, "export")
     files.write_csv(read_table(spark, data_dir, "raw_listings", spread=True), folder)
     return files.scan_raw_listings(spark, folder)
 
 
-def write_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each model's count and years as unquoted tab-separated lines, and read them back."""
-    folder = scratch_folder(spark, "model-lines")
+    folder = folder or scratch_folder(spark, "model-lines")
     report = model_stats(read_table(spark, data_dir, "listings"))
     files.write_lines(report.select(*MODEL, "count", "years_list"), folder, "\t")
     return files.scan_lines(spark, folder, "*.txt").select("line")
 
 
-def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the listings per city and year under a single header, and read the lines back."""
-    folder = scratch_folder(spark, "city-counts")
+    folder = folder or scratch_folder(spark, "city-counts")
     counts = read_table(spark, data_dir, "listings").groupBy("city", "year").count()
     files.write_report(counts, folder, order_by=["city", "year"])
     return files.scan_lines(spark, folder, "*.txt").select("line")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.folders import join_path, size_on_disk
+from forecourt.sources.folders import join_path, replacing_writer, size_on_disk
 
 # The compressed input that is worth a task of its own, and the most that Spark gives to one.
 MIN_TASK_BYTES = 128 << 10
@@ -38,10 +38,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = 4 * spark.sparkContext.defaultParallelism * MAX_TASK_BYTES
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = join_path(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet in place of earlier output, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

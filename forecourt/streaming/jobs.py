@@ -63,7 +63,7 @@ class StreamJob(ABC):
         """What has been stored so far."""
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It looks for input `every` so often, or else ends when it has caught up."""
+        """Start the job. It looks for input `every` so often, or ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.sink(self.transform(source)).trigger(**trigger)
         with _default_settings(self.spark, _STATE_SETTINGS):

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run from the start until it has caught up with a data folder's table."""
+"""The streaming jobs, each run until it has caught up with a table of a data folder.
+
+A job resumes from its state in `folder`, or else starts afresh in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,9 +10,12 @@ from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import listings, reports, timelines
 
 
-def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_listings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Clean CSV lines as they arrive, and list the main fields of the stored records."""
-    job = listings.CleanListings(spark, scratch_folder(spark, "clean-listings"))
+    folder = folder or scratch_folder(spark, "clean-listings")
+    job = listings.CleanListings(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_lines")).select(
         "line_id",
         "city",
@@ -22,50 +28,68 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The running model report over newly added listings."""
-    job = reports.RunningModelStats(spark, scratch_folder(spark, "running-models"))
+    folder = folder or scratch_folder(spark, "running-models")
+    job = reports.RunningModelStats(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_city_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_band_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The running city report over newly added listings."""
-    job = reports.RunningCityReport(spark, scratch_folder(spark, "running-cities"))
+    folder = folder or scratch_folder(spark, "running-cities")
+    job = reports.RunningCityReport(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Events per day and type, with those more than two days late set aside."""
-    job = reports.DailyActivity(spark, scratch_folder(spark, "daily-activity"))
+    folder = folder or scratch_folder(spark, "daily-activity")
+    job = reports.DailyActivity(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_weekly_make_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_make_prices(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each make's asking prices in a seven-day window that moves on daily."""
-    job = reports.WeeklyMakePrices(spark, scratch_folder(spark, "weekly-prices"))
+    folder = folder or scratch_folder(spark, "weekly-prices")
+    job = reports.WeeklyMakePrices(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_listings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The latest state of each listing in the feed."""
-    job = listings.CurrentListings(spark, scratch_folder(spark, "current-listings"))
+    folder = folder or scratch_folder(spark, "current-listings")
+    job = listings.CurrentListings(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_drops(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each time that a listing's price fell by 5% or more."""
-    job = timelines.PriceDrops(spark, scratch_folder(spark, "price-drops"))
+    folder = folder or scratch_folder(spark, "price-drops")
+    job = timelines.PriceDrops(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_deal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deal_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The offers at least 20% below the crawl's usual price for their model and year."""
+    folder = folder or scratch_folder(spark, "deal-alerts")
     crawl = read_table(spark, data_dir, "listings")
-    job = listings.DealAlerts(spark, scratch_folder(spark, "deal-alerts"), crawl)
+    job = listings.DealAlerts(spark, folder, crawl)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))
 
 
-def stream_time_to_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_to_removal(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each added listing with its removal within 30 days."""
-    job = timelines.TimeToRemoval(spark, scratch_folder(spark, "time-to-removal"))
+    folder = folder or scratch_folder(spark, "time-to-removal")
+    job = timelines.TimeToRemoval(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "listing_feed"))

@@ -57,7 +57,7 @@ _VALUES = {
 }
 
 _RAW_VALUES = {
-    "price": ["", "call", "18,495", "$9", "12abc", "1.8495E+04", ".5", " 7000 ", "12d", "nan", "+5"],
+    "price": ["", "call", "18,495", "$9", "12abc", "1.8E+04", ".5", " 7000 ", "12d", "nan", "+5"],
     "year": ["", "2019.0", "2019.7", "n/a", " 2020 ", "+2018", "2.02e3"],
     "horsepower": ["", "180 hp", "Infinity", "1e-60", "inf"],
     "daysonmarket": ["", "12.0", "new", " 3"],
@@ -110,9 +110,8 @@ def raw_listings():
     rng = random.Random(2)
     rows = []
     for typed in listings(200)[:-1]:
-        row = {k: {"nan": "NaN", "inf": "Infinity"}.get(v, v) for k, v in raw_listing(**typed).items()}
         odd = {name: rng.choice(texts) for name, texts in _RAW_VALUES.items() if rng.random() < 0.2}
-        rows.append(row | odd)
+        rows.append(raw_listing(**typed) | odd)
     return [*rows, {}]
 
 
@@ -153,7 +152,7 @@ def listing_feed(count=300):
     events = [
         event(
             event_id=n,
-            listing_id=1 if n % 3 == 0 else rng.choice([rng.randrange(30), 900 + rng.randrange(20)]),
+            listing_id=1 if n % 3 == 0 else rng.choice([*range(30), *range(900, 920)]),
             event_type=rng.choice(["add", "add", "change", "change", "remove"]),
             hour=rng.choice([0, 24, 720, 744, 1000, rng.randrange(1000), rng.uniform(0, 1000)]),
             delay=rng.choice([0, 0, 5, 48, 48.001, 300]),

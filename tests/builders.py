@@ -69,7 +69,13 @@ def listing(**values):
 
 def raw_listing(**values):
     """A listing as an export holds it: all text."""
-    return {name: None if value is None else str(value) for name, value in listing(**values).items()}
+    return {name: _as_text(value) for name, value in listing(**values).items()}
+
+
+def _as_text(value):
+    if isinstance(value, float):
+        return {"nan": "NaN", "inf": "Infinity"}.get(str(value), str(value))
+    return None if value is None else str(value)
 
 
 def csv_line(**values):

@@ -25,7 +25,7 @@ def wide_listings(spark):
     word = F.concat(F.lit("w"), F.floor(F.exp(F.rand(1) * 8)))
     return spark.range(150_000, numPartitions=6).select(
         F.lpad(F.col("id") % 120_000, 17, "0").alias("vin"),
-        F.when(F.col("id") % 3 == 0, "Hot").otherwise((F.col("id") % 50).cast("string")).alias("city"),
+        F.expr("IF(id % 3 = 0, 'Hot', string(id % 50))").alias("city"),
         F.lit("Arden").alias("make_name"),
         (2018 + F.col("id") % 2).cast("int").alias("year"),
         F.exp(8 + F.rand(2) * 4).alias("price"),

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its independent statement in SQL."""
 
+from inspect import signature
+
 import pytest
 
 from forecourt.expected import expected_sql
@@ -33,6 +35,7 @@ SIZE_DEPENDENT = [
     "dealer_scorecard",
     "description_vocabulary",
     "fill_engine_specs",
+    "frequent_option_sets",
     "key_spelling_variants",
     "load_new_files_once",
     "market_areas",
@@ -76,6 +79,12 @@ def test_plan_for_huge_tables_gives_the_same_result(spark, awkward_dir, as_if_hu
     assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", [n for n in SQL if "folder" in signature(QUERIES[n]).parameters])
+def test_a_second_run_in_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path, name):
+    QUERIES[name](spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(QUERIES[name](spark, awkward_dir, str(tmp_path)), SQL[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_open_query_returns_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

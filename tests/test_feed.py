@@ -1,4 +1,4 @@
-"""Incremental jobs reach the result of a single run, however the input is cut or the job stopped."""
+"""Incremental jobs reach the result of a single run, however they are fed or stopped."""
 
 import pytest
 

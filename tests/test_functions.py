@@ -34,7 +34,8 @@ def random_texts(alphabet, count=2000, longest=14):
 
 def test_only_decimal_text_is_a_number(evaluate):
     cases = {"18495": 18495, " 1.8495E+04 ": 18495, ".5": 0.5, "-5.": -5, "+0": 0}
-    cases |= dict.fromkeys(["", " ", "18,495", "$5", "12d", "0x1p3", "inf", "NaN", "5\n", "1e", "."])
+    others = ["", " ", "18,495", "$5", "12d", "0x1p3", "inf", "NaN", "5\n", "1e", "."]
+    cases |= dict.fromkeys(others)
     assert evaluate(numbers.parse_number, cases) == list(cases.values())
 
 
@@ -60,7 +61,8 @@ def test_half_even_rounding_equals_pythons(evaluate, digits):
 
 
 def test_half_up_rounding_goes_by_printed_digits(evaluate):
-    assert evaluate(lambda v: numbers.round_half_up(v, 2), [2.675, 1.005, None]) == [2.68, 1.01, None]
+    rounded = evaluate(lambda value: numbers.round_half_up(value, 2), [2.675, 1.005, None])
+    assert rounded == [2.68, 1.01, None]
 
 
 def test_band_limits_belong_to_the_middle_band(evaluate):
@@ -78,12 +80,12 @@ PYTHON_RULES = {
 
 @pytest.mark.parametrize("tokenizer", PYTHON_RULES, ids=lambda rule: rule.__name__)
 def test_word_rules_equal_their_python_forms(evaluate, tokenizer):
-    texts = random_texts("aB7_ -'\t\n\xa0 éÉ́²½Я车🚗İ")
+    texts = random_texts("aB7_ -'\t\n\xa0\u2009éÉ\u0301²½Я车🚗İ")
     assert evaluate(tokenizer, texts) == [PYTHON_RULES[tokenizer](value) for value in texts]
 
 
 def test_names_lose_all_outer_white_space(evaluate):
-    names = ["\t ar den\xa0", "émeu \n", "straße", " ", None]
+    names = ["\t ar den\xa0", "émeu\u2009\n", "straße", " ", None]
     assert evaluate(text.normalize_name, names) == ["AR DEN", "ÉMEU", "STRASSE", "", None]
 
 
@@ -118,7 +120,8 @@ def test_written_files_parse_back_exactly(evaluate, escape, line_end):
 
     def written(rows):
         content = io.StringIO()
-        csv.writer(content, quoting=csv.QUOTE_ALL, lineterminator=line_end, **dialect).writerows(rows)
+        writer = csv.writer(content, quoting=csv.QUOTE_ALL, lineterminator=line_end, **dialect)
+        writer.writerows(rows)
         return content.getvalue()
 
     def parse(content):
@@ -129,8 +132,9 @@ def test_written_files_parse_back_exactly(evaluate, escape, line_end):
 
 
 def test_only_real_iso_dates_parse(evaluate):
-    texts = ["2024-02-29", "2023-02-29", "2023-9-1", "09/12/2023", "2023-09-01 ", "0000-01-01", None]
-    assert evaluate(dates.parse_iso_date, texts) == [datetime.date(2024, 2, 29), *[None] * 6]
+    others = ["2023-02-29", "2023-9-1", "09/12/2023", "2023-09-01 ", "0000-01-01", None]
+    parsed = evaluate(dates.parse_iso_date, ["2024-02-29", *others])
+    assert parsed == [datetime.date(2024, 2, 29), *[None] * len(others)]
 
 
 def test_days_change_at_utc_midnight(evaluate):

@@ -63,7 +63,9 @@ def test_the_band_model_halves_the_mistakes_of_the_most_frequent_band(sample_lis
 def test_predictions_do_not_see_the_prices_they_predict(sample_listings, job, column):
     price = F.col("price") * F.when(F.col("listed_date") >= str(DEFAULT_CUTOFF), 3).otherwise(1)
     changed = sample_listings.withColumns({"price": price, "savings_amount": F.lit(1.0)})
-    before, after = (job(rows).rows.select("listing_id", column) for rows in (sample_listings, changed))
+    before, after = (
+        job(rows).rows.select("listing_id", column) for rows in (sample_listings, changed)
+    )
     assert_same_rows(before, after, tolerance=1e-6)
 
 
@@ -96,7 +98,8 @@ def test_slow_sellers_score_above_the_others(sample_listings):
 
 
 def test_a_slow_score_does_not_see_its_own_listing(sample_listings):
-    own = F.col("listing_id") == sample_listings.where("daysonmarket BETWEEN 0 AND 60").first().listing_id
+    quick = sample_listings.where("daysonmarket BETWEEN 0 AND 60").first()
+    own = F.col("listing_id") == quick.listing_id
     days = F.when(own, 999).otherwise(F.col("daysonmarket"))
     before, after = (
         predict_slow_sellers(rows).rows.where(own).select("slow_score")

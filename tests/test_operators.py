@@ -52,8 +52,10 @@ def test_walking_groups_equals_a_loop(spark, any_size, keys):
 
 def test_quantiles_equal_numpys(spark):
     rng = random.Random(2)
-    values = [rng.choice([100.0, 1e-9, rng.uniform(99, 101), rng.uniform(1, 1e6)]) for _ in range(600)]
-    rows = [*zip(skewed_keys(600), values, strict=True), ("single", 5.0)]
+    rows = [
+        (key, rng.choice([100.0, 1e-9, rng.uniform(99, 101), rng.uniform(1, 1e6)]))
+        for key in [*skewed_keys(600), "single"]
+    ]
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
@@ -62,7 +64,7 @@ def test_quantiles_equal_numpys(spark):
     fractions = {"lowest": 0.0, "quarter": 0.25, "half": 0.5, "highest": 1.0}
     assert_same_rows(
         quantiles(table, ["key"], "value", fractions),
-        [(k, len(v), *np.quantile(v, list(fractions.values())).tolist()) for k, v in groups.items()],
+        [(k, len(v), *np.quantile(v, [*fractions.values()]).tolist()) for k, v in groups.items()],
     )
     assert_same_rows(
         lower_medians(table, ["key"], "value", "median"),
@@ -141,7 +143,7 @@ def test_neighbours_equal_all_pairs_at_the_pole_and_the_date_line(spark, any_siz
     rng = random.Random(4)
     places = [(rng.uniform(39, 41), rng.uniform(-1, 1)) for _ in range(250)]
     places += [(rng.uniform(89.3, 90), rng.uniform(-180, 180)) for _ in range(60)]
-    places += [(rng.uniform(0, 0.5), rng.choice([-1, 1]) * rng.uniform(179.6, 180)) for _ in range(60)]
+    places += [(rng.uniform(0, 0.5), side * rng.uniform(179.6, 180)) for side in [-1, 1] * 30]
     places += [(90.0, float(longitude)) for longitude in range(0, 180, 20)]
 
     counts = neighbours(spark, places).groupBy("latitude", "longitude").agg(F.sum("near_n"))

@@ -27,7 +27,7 @@ def operators(plan):
 
 
 def columns_read(plan):
-    return {name for schema in re.findall("ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    return set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
 
 
 def test_cleaning_does_not_shuffle(spark, sample_dir, plan_of):
@@ -35,7 +35,7 @@ def test_cleaning_does_not_shuffle(spark, sample_dir, plan_of):
     assert "Exchange" not in operators(plan)
 
 
-def test_the_model_report_reads_four_columns_and_combines_before_shuffling(sample_listings, plan_of):
+def test_the_model_report_reads_four_columns_and_combines_early(sample_listings, plan_of):
     plan = plan_of(model_stats(sample_listings))
     steps = operators(plan)
     assert columns_read(plan) == set(model_report.INPUT_COLUMNS)
@@ -58,7 +58,8 @@ def test_a_hot_city_is_cut_to_its_top_words_before_it_meets(sample_listings, pla
 
 
 def test_a_hot_vehicle_is_cut_to_one_row_before_the_shuffle(sample_listings, plan_of):
-    assert "WindowGroupLimit Exchange" in " ".join(operators(plan_of(latest_listings(sample_listings))))
+    latest = latest_listings(sample_listings)
+    assert "WindowGroupLimit Exchange" in " ".join(operators(plan_of(latest)))
 
 
 def test_lines_are_split_once(spark, sample_dir, plan_of):

@@ -14,7 +14,7 @@ from tests.builders import HEADER, csv_line, frame, listing, written_lines
 from tests.comparison import assert_same_rows
 
 # Made-up descriptions with everything that can break a CSV file.
-HARD_TEXTS = ['18" rims, nice', "a\nb", "a\r\nb", "a\rb", "end\\", '\\"', " padded\t", '"', "#1 车 🚗"]
+HARD_TEXTS = ['18", nice', "a\nb", "a\r\nb", "a\rb", "end\\", '\\"', " padded\t", '"', "#1 车 🚗"]
 
 
 @pytest.mark.parametrize("escape", ['"', "\\"])
@@ -33,6 +33,14 @@ def test_csv_parts_have_headers_and_replace_earlier_ones(spark, tmp_path):
     assert written_lines(tmp_path) == ["id", "0", "id", "1"]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_only_an_earlier_result_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        files.write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_can_be_trimmed_on_writing(spark, tmp_path):
     files.write_csv(spark.sql("SELECT ' padded ' AS name"), str(tmp_path), trim=True)
     assert written_lines(tmp_path) == ["name", "padded"]
@@ -136,7 +144,7 @@ def test_a_failed_write_leaves_the_old_table_whole(spark, tmp_path):
 
     reopened().replace(pairs(spark, ("a", 1), ("a", 1), ("b", 1)), "start")
     changes = pairs(spark, ("a", 2), ("c", 2))
-    failing = changes.withColumn("value", F.when(F.col("key") == "a", 2).otherwise(F.raise_error("x")))
+    failing = changes.withColumn("value", F.expr("IF(key = 'a', value, raise_error('stop'))"))
     with pytest.raises(SparkRuntimeException):
         reopened().upsert(failing, "next")
     assert_same_rows(reopened().read(), [("a", 1), ("a", 1), ("b", 1)])

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt.expected import expected_sql
 from forecourt.schema import LISTING_COLUMNS
+from forecourt.sources.files import stream_lines
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming import listings, reports, timelines
 from tests import awkward
-from tests.builders import deliver, event
+from tests.builders import HEADER, csv_line, deliver, event
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.stops import stop_at_write
 
@@ -67,6 +68,16 @@ def test_cleaned_lines_are_appended_once(feed, tmp_path, awkward_dir):
     assert set(LISTING_COLUMNS) < set(result.columns)
 
 
+def test_csv_files_are_cleaned_as_they_arrive(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).write_text(f"{HEADER}\n{csv_line()}\n{csv_line(price='call')}\n")
+        job = listings.CleanListings(spark, str(tmp_path / "job"))
+        result = job.catch_up(stream_lines(spark, str(inbox)))
+    assert_same_rows(result.select("file_name", "price"), [("a.csv", 15000.0), ("b.csv", 15000.0)])
+
+
 def test_alerts_are_appended_once(spark, feed, tmp_path, awkward_dir):
     job_type = partial(listings.DealAlerts, listings=read_table(spark, awkward_dir, "listings"))
     events = awkward.listing_feed()

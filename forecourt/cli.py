@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.records import BACKSLASH, QUOTE
@@ -23,7 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except (AnalysisException, FileExistsError, full_run.ReconciliationError) as error:
+        raise SystemExit(f"forecourt: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

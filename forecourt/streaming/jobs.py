@@ -66,7 +66,7 @@ class StreamJob(ABC):
         """Start the job. It looks for input `every` so often, or ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.sink(self.transform(source)).trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _default_settings(self.spark, _state_settings(self.spark)):
             return writer.option("checkpointLocation", join_path(self.folder, "progress")).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -109,6 +109,14 @@ class UpdatingJob(StreamJob):
         self.store(materialize(rows), f"batch-{batch_id}")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every batch commits a store per partition, so one machine gets fewer than the usual 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_SETTINGS
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open, for as long as a query takes to start."""

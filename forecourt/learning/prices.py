@@ -13,13 +13,15 @@ from forecourt.functions.numbers import clamp
 from forecourt.functions.text import normalize_name, null_to_empty, words
 from forecourt.learning.additive import feature_array, fit_regression
 from forecourt.learning.evaluation import DEFAULT_CUTOFF, Predictions, reported, split_by_date
-from forecourt.sources.scratch import materialize_measured
+from forecourt.sources.scratch import materialize, materialize_measured
 
 _HISTORY_FLAGS = ("is_new", "is_cpo", "has_accidents", "frame_damaged", "salvage", "fleet")
 
 # From coarse to fine, so that a rare model starts from the level of its make.
 _PRICE_GROUPINGS = (("make",), ("make", "model", "body_type"), ("trimid",), ("city", "sp_id"))
 
+# Training takes no price at more than twenty times, or less than a twentieth of, the median.
+_LOG_PRICE_SPREAD = math.log(20)
 _PRICE_RANGE = (1.0, 1e9)
 
 
@@ -38,7 +40,8 @@ def _vehicle_features(today: datetime.date) -> dict[str, Column]:
 def predict_price(listings: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> Predictions:
     """Learn log prices from the listings before `cutoff`, and estimate those of the others.
 
-    The metrics set the mean absolute log error against that of always guessing the median.
+    Copies of a row are learned from once. The metrics set the mean absolute log error against that
+    of always guessing the median.
     """
 
     def described(rows: DataFrame) -> DataFrame:
@@ -56,14 +59,16 @@ def predict_price(listings: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -
         )
 
     older, newest = map(described, split_by_date(listings, cutoff))
-    training, known = materialize_measured(older, median=F.percentile_approx("label", 0.5))
+    median = older.agg(F.percentile_approx("label", 0.5)).first()[0] or 0.0
+    label = clamp(F.col("label"), median - _LOG_PRICE_SPREAD, median + _LOG_PRICE_SPREAD)
+    training = materialize(older.withColumn("label", label).distinct())
     model = fit_regression(training, _PRICE_GROUPINGS, shrinkage=3, largest_error=0.5)
 
     estimate = clamp(F.col("score"), *map(math.log, _PRICE_RANGE))
     predictions, metrics = materialize_measured(
         model.score(newest).select("listing_id", "price", F.exp(estimate).alias("predicted_price")),
         log_error=F.avg(F.abs(F.log("predicted_price") - F.log("price"))),
-        baseline_log_error=F.avg(F.abs(F.lit(known["median"]) - F.log("price"))),
+        baseline_log_error=F.avg(F.abs(median - F.log("price"))),
     )
     return reported("price model", predictions, metrics)
 
@@ -73,26 +78,27 @@ def predict_band_from_words(
 ) -> Predictions:
     """Learn bands from the descriptions before `cutoff`, and name the band of the other listings.
 
-    The model is naive Bayes on hashed words. It has a fixed size whatever the vocabulary, and
-    neither training nor scoring shuffles any text. The metrics set its accuracy against that of
-    always guessing the most frequent band.
+    The model is naive Bayes on hashed words, so it has a fixed size whatever the vocabulary. It
+    learns from each text once per band, or a much-copied text would drown out the others. The
+    metrics set its accuracy against that of always guessing the most frequent band.
     """
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True)
 
     def described(rows: DataFrame) -> DataFrame:
         tokens = words(null_to_empty(F.col("description")))
-        return hasher.transform(rows.withColumns({"band": price_band(), "words": tokens}))
+        return hasher.transform(rows.withColumn("words", tokens))
 
-    training, newest = map(described, split_by_date(listings, cutoff))
+    training, newest = split_by_date(listings.withColumn("band", price_band()), cutoff)
     sizes = training.agg(*(F.count_if(F.col("band") == band).alias(band) for band in BANDS)).first()
     seen = [band for band in BANDS if sizes[band]]
     most_frequent = max(BANDS, key=lambda band: sizes[band])
 
     if len(seen) > 1:
         label = F.array_position(F.lit(seen), F.col("band")) - 1
-        model = NaiveBayes(smoothing=0.05).fit(training.withColumn("label", label))
+        texts = training.select(label.alias("label"), "description").distinct()
+        model = NaiveBayes(smoothing=0.05).fit(described(texts))
         predicted = F.get(F.lit(seen), F.col("prediction").cast("int"))
-        newest = model.transform(newest)
+        newest = model.transform(described(newest))
     else:
         predicted = F.lit(most_frequent)
 

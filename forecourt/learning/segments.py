@@ -40,7 +40,7 @@ def vehicle_segments(listings: DataFrame, k: int = 8, seed: int = 0) -> DataFram
     )
     points = rows.withColumn("point", F.array(*standardized))
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.02).fit(vectors)
     centers = _fill_empty_segments(points, [c.tolist() for c in fitted.clusterCenters()], k)
     return points.withColumn("segment", _nearest(centers)["segment"]).drop("point")
 

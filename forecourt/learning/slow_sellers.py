@@ -22,13 +22,15 @@ def predict_slow_sellers(listings: DataFrame, days: int = 60, folds: int = 3) ->
     """Each listing's chance of being on the market for more than `days`.
 
     Listings are dealt into folds by their id, and each fold is scored by a model of the others, so
-    no score has seen any row of its own listing. The metric is the area under the ROC curve.
+    no score has seen any row of its own listing. Copies of a row are learned from once. The metric
+    is the area under the ROC curve.
     """
     rows = materialize(_described(listings.where(F.col("daysonmarket") >= 0), days, folds))
+    training = materialize(rows.distinct())
 
     def score(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        model = fit_classifier(rows.where(~held_out), _GROUPINGS, shrinkage=4)
+        model = fit_classifier(training.where(~held_out), _GROUPINGS, shrinkage=4)
         return model.score(rows.where(held_out)).select(
             "listing_id",
             (F.col("label") == 1).alias("is_slow"),

@@ -10,7 +10,7 @@ from forecourt.functions.numbers import split_amount
 from forecourt.market.prices import comparable
 from forecourt.operators.components import with_components
 from forecourt.operators.joins import lookup
-from forecourt.operators.proximity import neighbours_within
+from forecourt.operators.proximity import neighbours_within, tight_cell
 from forecourt.schema import COHORT
 from forecourt.sources.scratch import materialize
 
@@ -79,10 +79,12 @@ def market_areas(listings: DataFrame, radius_km: float = 25) -> DataFrame:
         .agg(F.sum("count").alias("num_rows"), F.min(F.struct(-F.col("count"), *PLACE)).alias("at"))
         .select("zip", "num_rows", "at.latitude", "at.longitude")
     )
-    places = materialize(zips.groupBy(*PLACE).agg(F.min("zip").alias("first_zip")))
-    same_place = lookup(zips, places, PLACE).select("zip", "first_zip")
-    near = neighbours_within(places, [], radius_km, {"first_zip": F.min})
-    links = same_place.union(near.select("first_zip", "near_first_zip"))
+    # The codes of a tight cell are all linked, so the lowest speaks for them and links stay few.
+    cells = zips.withColumn("cell", tight_cell(radius_km))
+    led = lookup(cells, cells.groupBy("cell").agg(F.min("zip").alias("leader")), ["cell"])
+    places = materialize(led.select(*PLACE, "leader").distinct())
+    near = neighbours_within(places, [], radius_km, {"leader": F.min})
+    links = led.select("zip", "leader").union(near.select("leader", "near_leader"))
 
     grouped = with_components(zips.drop(*PLACE), "zip", links)
     areas = grouped.groupBy("component").agg(

@@ -6,6 +6,8 @@ logarithmic (Bögeholz, Brand and Todor, "In-database connected component analys
 is an aggregation and two lookups, and none of them minds a node with very many links.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,20 +57,17 @@ def _label(links: DataFrame, step: int) -> DataFrame:
 def _label_small_graph(links: DataFrame) -> DataFrame:
     # Nested, so that it travels with the job and executors need not have this package.
     def label(batches):
-        import numpy as np
-        import pandas as pd
-
-        frames = list(batches)
-        if not frames:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
-        graph = pd.concat(frames)
-        codes, names = pd.factorize(pd.concat([graph["a"], graph["b"]]))
-        a, b = np.split(codes, 2)
-        root = np.arange(len(names))
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
+        nodes = ends.dictionary_encode()
+        a, b = np.split(nodes.indices.to_numpy(), 2)
+        root = np.arange(len(nodes.dictionary))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": names, "component": names[root]})
+        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
 
-    return links.coalesce(1).mapInPandas(label, links.toDF("node", "component").schema)
+    return links.coalesce(1).mapInArrow(label, links.toDF("node", "component").schema)

@@ -65,6 +65,9 @@ def neighbours_within(
         if depth == _MAX_DEPTH or crowded.is_empty:
             found.append(compare_each(probes, targets))
             break
+        if depth == 0:
+            # Few bytes, but from here on many comparisons for each of them.
+            probes = probes.repartition(places.sparkSession.sparkContext.defaultParallelism)
         sparse = (crowded.join_to(side, "left_anti") for side in (probes, targets))
         found.append(compare_each(*sparse))
 
@@ -79,6 +82,12 @@ def neighbours_within(
     return reduce(DataFrame.unionByName, (part.select(*result_columns) for part in found))
 
 
+def tight_cell(radius_km: float) -> Column:
+    """A key that only places within the radius of each other can share."""
+    side = math.sqrt(_SQUARED_RADIUS / len(_AXES))
+    return F.array(*(F.floor(value / side) for value in _coordinates(radius_km).values()))
+
+
 def _coordinates(radius_km: float) -> dict[str, Column]:
     if not 0 < radius_km <= math.pi * EARTH_RADIUS_KM:
         raise ValueError(f"a radius of {radius_km} km does not fit on the globe")

@@ -1,6 +1,6 @@
 """Spellings of makes and models that mean the same vehicle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.components import with_components
@@ -62,17 +62,19 @@ def _single_slips(models: DataFrame) -> DataFrame:
     remainder and position differ by one replacement, and each is linked to just one of them. A
     name that equals a remainder is one deletion away.
     """
-    names = models.where(F.length("model") >= MIN_NAME_LENGTH).select(
-        "id", "make", "model", F.regexp_replace("model", "[^0-9]+", "").alias("digits")
-    )
+
+    def filed_under(remainder: Column) -> Column:
+        """A digest, so that a long name does not shuffle a copy of itself per character."""
+        digits = F.regexp_replace("model", "[^0-9]+", "")
+        return F.unhex(F.sha2(F.to_json(F.array("make", digits, remainder)), 256)).alias("key")
+
+    names = models.where(F.length("model") >= MIN_NAME_LENGTH)
     gap = F.col("gap")
     gapped = names.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("model"))))
-    gapped = gapped.withColumn("model", F.overlay("model", F.lit(""), gap, F.lit(1)))
-    remainder = ["make", "digits", "model"]
+    gapped = gapped.select("id", gap, filed_under(F.overlay("model", F.lit(""), gap, F.lit(1))))
 
-    alike = gapped.groupBy(*remainder, gap).agg(
-        F.min("id").alias("other"), F.count("*").alias("names")
-    )
-    replaced = lookup(gapped, alike.where(F.col("names") > 1), [*remainder, "gap"])
-    deleted = gapped.join(names.withColumnRenamed("id", "other"), remainder)
+    alike = gapped.groupBy("key", gap).agg(F.min("id").alias("other"), F.count("*").alias("names"))
+    replaced = lookup(gapped, alike.where(F.col("names") > 1), ["key", "gap"])
+    whole = names.select(F.col("id").alias("other"), filed_under(F.col("model")))
+    deleted = gapped.join(whole, "key")
     return replaced.select("id", "other").union(deleted.select("id", "other"))

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,8 +34,6 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
     # Nested, so that it travels with the job and executors need not have this package.
     def thin_out(batches):
-        import numpy as np
-
         for batch in batches:
             _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
             yield batch.take(firsts)

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -56,6 +56,14 @@ def test_the_band_model_halves_the_mistakes_of_the_most_frequent_band(sample_lis
     assert predictions.metrics["accuracy"] == pytest.approx(accuracy)
 
 
+def test_a_much_copied_absurd_listing_does_not_spoil_the_models(spark, sample_listings):
+    absurd = listing(listed_date=OLD, price=1e15, description="frugal basic cloth seats")
+    listings = sample_listings.unionByName(frame(spark, "listings", [absurd] * 3000))
+    prices, bands = predict_price(listings).metrics, predict_band_from_words(listings).metrics
+    assert prices["log_error"] < 0.2
+    assert bands["accuracy"] > 0.7
+
+
 @pytest.mark.parametrize(
     ("job", "column"),
     [(predict_price, "predicted_price"), (predict_band_from_words, "predicted_band")],

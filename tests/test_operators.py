@@ -128,6 +128,12 @@ def test_components_follow_long_chains_and_large_stars(spark, any_size):
     assert sorted(members.values(), key=min) == expected
 
 
+def test_components_tell_texts_apart_beyond_a_zero_byte(spark):
+    links = spark.createDataFrame([("a", "b"), ("a\0", "c")], "id string, other string")
+    labelled = with_components(links.select("id"), "id", links)
+    assert labelled.select("component").distinct().count() == 2
+
+
 def distance_km(a, b):
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
     east = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2

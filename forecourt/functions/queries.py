@@ -11,8 +11,13 @@ from forecourt.sources.tables import read_table
 
 
 def _per_listing(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:
+    rows = read_table(spark, data_dir, "listings")
+    return rows.withColumns(values).select("listing_id", *values)
+
+
+def _per_description(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:
     rows = read_table(spark, data_dir, "listings", spread=True)
-    return rows.select("listing_id", *(value.alias(name) for name, value in values.items()))
+    return rows.withColumns(values).select("listing_id", *values)
 
 
 def _spaced(tokenizer: text.Tokenizer) -> Column:
@@ -38,12 +43,12 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description in lower case."""
-    return _per_listing(spark, data_dir, description=F.lower("description"))
+    return _per_description(spark, data_dir, description=F.lower("description"))
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description without punctuation, by the ASCII rule and by the Unicode rule."""
-    return _per_listing(
+    return _per_description(
         spark,
         data_dir,
         ascii_text=text.strip_punctuation(F.col("description"), unicode=False),
@@ -53,7 +58,7 @@ def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's words when punctuation is deleted and white space separates them."""
-    return _per_listing(
+    return _per_description(
         spark,
         data_dir,
         ascii_terms=_spaced(text.glued_ascii_words),
@@ -63,12 +68,12 @@ def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_nonword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's words when all but ASCII word characters separates them."""
-    return _per_listing(spark, data_dir, terms=_spaced(partial(text.ascii_words, min_length=1)))
+    return _per_description(spark, data_dir, terms=_spaced(partial(text.ascii_words, min_length=1)))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's runs of Unicode word characters."""
-    return _per_listing(spark, data_dir, terms=_spaced(text.words))
+    return _per_description(spark, data_dir, terms=_spaced(text.words))
 
 
 def sort_values(spark: SparkSession, data_dir: str) -> DataFrame:

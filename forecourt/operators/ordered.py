@@ -49,6 +49,7 @@ def walk_groups(
             | {name: F.sum(name).over(summed) for name in running}
         )
 
+    # A table without keys is always sliced, and is sampled only to choose the number of slices.
     slices, hot_keys = estimate_key_sizes(rows, keys or order)
     if keys and not hot_keys:
         return walk(inputs, keys, order, own=True)

@@ -42,11 +42,11 @@ LADDER = {
 def write_ladder(listings: DataFrame, folder: str, sizes: Mapping[str, Size] = LADDER) -> None:
     """Clean `listings` once, and write each size as a CSV folder in place of an earlier one."""
     clean = Subsets(clean_listings(listings))
-
-    def write(name: str, size: Size) -> None:
-        write_csv(replicate(clean.take(size.rows), size.copies), join_path(folder, name))
-
-    run_together(listings.sparkSession, *(partial(write, *entry) for entry in sizes.items()))
+    writes = [
+        partial(write_csv, replicate(clean.take(size.rows), size.copies), join_path(folder, name))
+        for name, size in sizes.items()
+    ]
+    run_together(listings.sparkSession, *writes)
 
 
 def ladder_row_counts(spark: SparkSession, folder: str, names: Iterable[str] = LADDER) -> DataFrame:

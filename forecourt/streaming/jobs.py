@@ -5,6 +5,7 @@ and a watermark would drop such events or count them twice. State is kept in Roc
 where it can outgrow an executor's memory.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings when it starts, so jobs on several threads take turns.
+_STARTING = threading.Lock()
+
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Let each `event_id` of a stream through once. The state holds nothing but the ids.
@@ -65,7 +69,7 @@ class StreamJob(ABC):
         """Start the job. It looks for input `every` so often, or ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.sink(self.transform(source)).trigger(**trigger)
-        with _default_settings(self.spark, _state_settings(self.spark)):
+        with _STARTING, _default_settings(self.spark, _state_settings(self.spark)):
             return writer.option("checkpointLocation", join_path(self.folder, "progress")).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:

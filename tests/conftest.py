@@ -8,6 +8,20 @@ from forecourt.session import build_session
 from tests import awkward
 from tests.builders import TABLES, deliver
 
+# The tests run thousands of tiny jobs, so compiling and bookkeeping cost more than the data does.
+QUICK_ON_TINY_DATA = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +30,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(home / "checkpoints"),
+            **QUICK_ON_TINY_DATA,
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

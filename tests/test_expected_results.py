@@ -1,5 +1,7 @@
 """Every query with an exact result, against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from inspect import signature
 
 import pytest
@@ -63,26 +65,65 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Run a check for all selected names of a test at once, and give each case its own outcome.
+
+    A query on tiny tables mostly waits for planning, so one at a time would leave the cores idle.
+    """
+
+    def outcome(check, name):
+        if request.function not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(5) as pool:
+                outcomes[request.function] = {each: pool.submit(check, each) for each in names}
+        outcomes[request.function][name].result()
+
+    return outcome
+
+
+def matches_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
 def test_every_exact_query_has_sql():
     assert set(QUERIES) - WITHOUT_SQL == set(SQL)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_on_the_sample(spark, sample_dir, side_by_side, name):
+    side_by_side(partial(matches_sql, spark, sample_dir), name)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_rows(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(matches_sql, spark, awkward_dir), name)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    side_by_side(partial(matches_sql, spark, empty_dir), name)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_huge_tables_gives_the_same_result(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_with_the_plan_for_huge_tables(spark, awkward_dir, as_if_huge, side_by_side, name):
+    side_by_side(partial(matches_sql, spark, awkward_dir), name)
 
 
 @pytest.mark.parametrize("name", [n for n in SQL if "folder" in signature(QUERIES[n]).parameters])
-def test_a_second_run_in_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path, name):
-    QUERIES[name](spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(QUERIES[name](spark, awkward_dir, str(tmp_path)), SQL[name], awkward_dir)
+def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, side_by_side, name):
+    def check(each):
+        run = partial(QUERIES[each], spark, awkward_dir, folder=str(tmp_path / each))
+        run()
+        assert_matches_sql(run(), SQL[each], awkward_dir)
+
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

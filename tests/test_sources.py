@@ -2,6 +2,7 @@
 
 import csv
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -100,16 +101,27 @@ def test_statements_build_on_each_other(spark):
         catalog.query_views(spark, " ; -- nothing")
 
 
-def test_scratch_lies_in_the_configured_folder(spark):
-    configured = spark.conf.get(scratch.CHECKPOINT_SETTING)
-    assert scratch.scratch_folder(spark, "test").startswith(configured)
-    assert all(configured in path for path in scratch.stage(spark.range(3)).inputFiles())
+def session_on_a_cluster(**settings):
+    context = SimpleNamespace(
+        master="yarn", applicationId="app", getCheckpointDir=lambda: None, setCheckpointDir=Mock()
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_scratch_lies_in_the_configured_folder():
+    session = session_on_a_cluster(**{scratch.CHECKPOINT_SETTING: "hdfs://cluster/shared"})
+    assert scratch.scratch_folder(session, "test").startswith("hdfs://cluster/shared/")
+    session.sparkContext.setCheckpointDir.assert_called_with("hdfs://cluster/shared")
 
 
 def test_a_cluster_gets_no_local_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session_on_a_cluster())
+
+
+def test_staged_rows_lie_in_the_shared_folder(spark):
+    folder = scratch.shared_folder(spark).removeprefix("file:").lstrip("/")
+    assert all(folder in path for path in scratch.stage(spark.range(3)).inputFiles())
 
 
 def pairs(spark, *rows):

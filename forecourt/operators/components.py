@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import LookupTable, lookup
-from forecourt.sources.scratch import materialize_counted
+from forecourt.sources.scratch import materialize_counted, stage
 
 # A graph that is counted to have no more links than this is not worth another distributed step.
 MAX_LINKS_PER_TASK = 200_000
@@ -32,7 +32,7 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 def _label(links: DataFrame, step: int) -> DataFrame:
     """The `component` of each `node` that has a link to another."""
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links, size = materialize_counted(links.where("a <> b").select(*ends).distinct())
+    links, size = materialize_counted(links.where("a <> b").select(*ends).distinct(), stage)
     if size <= MAX_LINKS_PER_TASK:
         return _label_small_graph(links)
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from forecourt.sources.folders import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -37,22 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and evaluate aggregates over all rows in the same pass."""
-    observation = Observation()
-    named = (value.alias(name) for name, value in aggregates.items())
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows in the same pass."""
-    stored, measures = materialize_measured(rows, rows_written=F.count("*"))
-    return stored, measures["rows_written"]
-
-
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for wide rows of which later steps read only a part."""
+    """Like `materialize`, but as Parquet. That takes longer to set up, and pays in two cases.
+
+    Later steps can read just a part of wide rows. And the planner learns the true size, whereas a
+    checkpoint inherits an estimate, which a loop of self-joins inflates until planning stalls.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, store: Store = materialize, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Store `rows`, and evaluate aggregates over all of them in the same pass."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    return store(rows.observe(observation, *named)), observation.get
+
+
+def materialize_counted(rows: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
+    """Store `rows`, and count them in the same pass."""
+    stored, measures = materialize_measured(rows, store, rows_written=F.count("*"))
+    return stored, measures["rows_written"]

@@ -109,13 +109,23 @@ def test_city_indexes_equal_the_dense_solution(spark, request, folder):
     assert_same_rows(city_price_index(given), exact_city_indexes(given), tolerance=1e-7)
 
 
-def test_city_indexes_settle_when_cities_share_few_models(spark, any_size):
+def chain_of_cities(spark, length):
+    """Cities that each share a model with the next one only, which makes the solver slow."""
     rng = random.Random(0)
     rows = [
         listing(city=f"City {city}", model_name=f"Model {model}", price=rng.uniform(1, 2) * 2**city)
-        for city in range(6)
+        for city in range(length)
         for model in (city, city + 1)
         for _ in range(rng.randint(1, 300))
     ]
-    given = frame(spark, "listings", [*rows, listing(city="Apart")])
+    return frame(spark, "listings", [*rows, listing(city="Apart")])
+
+
+def test_city_indexes_settle_when_cities_share_few_models(spark):
+    given = chain_of_cities(spark, 12)
+    assert_same_rows(city_price_index(given), exact_city_indexes(given), tolerance=1e-7)
+
+
+def test_city_indexes_need_no_broadcast(spark, as_if_huge):
+    given = chain_of_cities(spark, 6)
     assert_same_rows(city_price_index(given), exact_city_indexes(given), tolerance=1e-7)

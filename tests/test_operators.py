@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -128,6 +129,13 @@ def test_components_follow_long_chains_and_large_stars(spark, any_size):
     assert sorted(members.values(), key=min) == expected
 
 
+def test_contraction_does_not_inflate_size_estimates(spark, as_if_huge, capsys):
+    chain = spark.range(29).selectExpr("id", "id + 1")
+    with_components(spark.range(30), "id", chain).explain("cost")
+    exponents = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)
+    assert all(int(exponent) < 30 for exponent in exponents)
+
+
 def test_components_tell_texts_apart_beyond_a_zero_byte(spark):
     links = spark.createDataFrame([("a", "b"), ("a\0", "c")], "id string, other string")
     labelled = with_components(links.select("id"), "id", links)

@@ -16,6 +16,7 @@ from forecourt.registry import all_queries
 from forecourt.schema import LISTING_COLUMNS
 from forecourt.session import build_session
 from forecourt.sources import catalog, files
+from forecourt.sources.scratch import stage
 from forecourt.sources.tables import write_table
 
 
@@ -119,6 +120,8 @@ def _model_report(args: argparse.Namespace) -> None:
 def _city_report(args: argparse.Namespace) -> None:
     """Write listings, days on market and top words per city, year and price band."""
     listings = _read(build_session(), args, city_report.INPUT_COLUMNS)
+    if args.format in ("csv", "lines"):
+        listings = stage(listings.select(*city_report.INPUT_COLUMNS))
     city_report.run_city_report(listings, args.output, args.preset)
 
 

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import clamp, is_finite
+from forecourt.functions.numbers import clamp
 from forecourt.operators.joins import LookupTable
 
 _RIDGE = 1e-4
@@ -24,14 +24,10 @@ _PASSES = 6
 
 
 def feature_array(features: Mapping[str, Column]) -> Column:
-    """Two numbers per feature: its value or zero, and whether it is missing or not finite."""
-    known = F.array(*(value.cast("double") for value in features.values()))
-    return F.flatten(
-        F.transform(
-            known,
-            lambda x: F.when(is_finite(x), F.array(x, F.lit(0.0))).otherwise(F.lit([0.0, 1.0])),
-        )
-    )
+    """Two numbers for each finite or null feature: its value or zero, and whether it is null."""
+    values = [value.cast("double") for value in features.values()]
+    known = (F.coalesce(value, F.lit(0.0)) for value in values)
+    return F.array(*known, *(value.isNull().cast("double") for value in values))
 
 
 def probability(score: Column) -> Column:

@@ -66,7 +66,7 @@ def _fill_empty_segments(points: DataFrame, centers: list[Center], k: int) -> li
         centers = sorted(centers)
         placed = points.select("point", _nearest(centers).alias("nearest"))
         worst = F.max(F.struct("nearest.distance", "point")).alias("worst")
-        segments = placed.groupBy("nearest.segment").agg(worst).collect()
+        segments = placed.groupBy("nearest.segment").agg(worst).take(k)
         centers = sorted(centers[row["segment"]] for row in segments)
         distance, point = max(row["worst"] for row in segments)
         if len(centers) == k or distance == 0:

@@ -13,9 +13,10 @@ from forecourt.sources.scratch import materialize, materialize_counted
 
 _SCHEMA = "city string, band string, topic int, top_terms string, num_auto bigint, weight double"
 
-# Online LDA learns from a fresh part of the listings in each step; together they make two passes.
+# Online LDA learns from a fresh part of the listings in each step. The parts add up to one pass,
+# or to more where a part would otherwise be too small to learn from.
 _STEPS = 20
-_SHARE_PER_STEP = 0.1
+_MIN_ROWS_PER_STEP = 1_000
 
 
 def description_topics(
@@ -38,9 +39,9 @@ def description_topics(
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     topical = texts.where(F.exists("words", lambda word: word.isin(vocabulary)))
     documents = materialize(counter.transform(topical).drop("words"))
-    model = LDA(
-        k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0
-    ).fit(documents)
+    share = min(1.0, max(1 / _STEPS, _MIN_ROWS_PER_STEP / count))
+    learner = LDA(k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=share, learningOffset=1.0)
+    model = learner.fit(documents)
 
     labels = {
         row["topic"]: " ".join(vocabulary[index] for index in row["termIndices"])

@@ -53,6 +53,7 @@ class Subsets:
 
     @cached_property
     def _partition_sizes(self) -> list[tuple[int, int]]:
+        """Two numbers per partition, which is all that is collected."""
         return sorted(self._numbered.groupBy(F.shiftright(_ROW_ID, _ROW_BITS)).count().collect())
 
     def take(self, n: int | None = None) -> DataFrame:

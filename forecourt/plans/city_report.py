@@ -1,7 +1,8 @@
 """The city report: per city and model year, each price band's listings, days and top words.
 
 Like the model report it has four conventions, which are presets of one plan. The plan needs no
-join, because listings and words are counted in the same aggregation.
+join, because listings and words are counted in the same aggregation. It first reads the cities
+and years to find hot ones, so input that is costly to parse, such as CSV, is best staged before.
 """
 
 from collections.abc import Callable

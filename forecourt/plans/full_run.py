@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from forecourt.operators.casts import cast_columns
 from forecourt.operators.filters import reconcile_total
-from forecourt.plans import model_report
-from forecourt.plans.city_report import run_city_report
+from forecourt.plans import city_report, model_report
 from forecourt.plans.ladder import FULL, LADDER, write_ladder
 from forecourt.plans.report_run import ReportRun
 from forecourt.schema import LISTING_TYPES
 from forecourt.session import run_together
 from forecourt.sources.files import scan_raw_listings
 from forecourt.sources.folders import join_path
+from forecourt.sources.scratch import stage
 
 DEFAULT_DATASET = "cars_full_x5"
 MODEL_REPORT = "model_report"
@@ -42,12 +42,14 @@ def run_all_jobs(listings: DataFrame, output: str, dataset: str = DEFAULT_DATASE
     spark = listings.sparkSession
     write_ladder(listings, output, {name: LADDER[name] for name in (FULL, dataset)})
 
-    numbers = {name: LISTING_TYPES[name] for name in ("price", "year", "daysonmarket")}
-    written = cast_columns(scan_raw_listings(spark, join_path(output, dataset)), numbers)
+    # The CSV files are parsed once, into the few columns that the reports and the check read.
+    types = {n: LISTING_TYPES[n] for n in (*model_report.INPUT_COLUMNS, *city_report.INPUT_COLUMNS)}
+    files = scan_raw_listings(spark, join_path(output, dataset))
+    written = stage(cast_columns(files.select(*types), types))
     models, cities, valid_rows = run_together(
         spark,
         lambda: model_report.run_model_report(written, join_path(output, MODEL_REPORT)),
-        lambda: run_city_report(written, join_path(output, CITY_REPORT)),
+        lambda: city_report.run_city_report(written, join_path(output, CITY_REPORT)),
         lambda: written.dropna(subset=model_report.INPUT_COLUMNS).count(),
     )
     check_total(models.report, valid_rows)

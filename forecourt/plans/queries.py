@@ -15,12 +15,13 @@ from forecourt.plans import (
     publishing,
     sampling,
 )
-from forecourt.sources.scratch import scratch_folder
+from forecourt.sources.scratch import scratch_folder, stage
 from forecourt.sources.tables import read_table, write_table
 
 
 def _records(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    return listing_records(read_table(spark, data_dir, "listing_lines", spread=True), *columns)
+    lines = read_table(spark, data_dir, "listing_lines", spread=True)
+    return listing_records(lines, *columns).select(*columns)
 
 
 def _written_model_report(listings: DataFrame, preset: str, folder: str | None) -> DataFrame:
@@ -81,13 +82,13 @@ def city_band_report_core(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """The city report of CSV lines without wordless bands; also written under one header."""
-    records = _records(spark, data_dir, city_report.INPUT_COLUMNS)
+    records = stage(_records(spark, data_dir, city_report.INPUT_COLUMNS))
     return _written_city_report(records, "core", folder)
 
 
 def city_band_report_mr(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The sorted, zero-filled city report of CSV lines; also written under one header."""
-    records = _records(spark, data_dir, city_report.INPUT_COLUMNS)
+    records = stage(_records(spark, data_dir, city_report.INPUT_COLUMNS))
     report = _written_city_report(records, "mr", folder)
     return report.orderBy(*city_report.CITY_YEAR)
 

@@ -1,6 +1,6 @@
 """The model report, kept up to date without reading old listings again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.events import is_addition
@@ -33,7 +33,8 @@ class ModelTotals:
         month = F.trunc(utc_date(F.col("published_at")), "month").cast("string").alias("month")
         added = events.where(is_addition()).select("event_id", month, *COHORT, "price").distinct()
         totals = materialize(_totals(added, "month"))
-        for name in totals.agg(F.sort_array(F.collect_set("month"))).first()[0]:
+        months = totals.agg(F.sort_array(F.collect_set("month"))).first()[0]
+        for name in months:
             self._merge(totals.where(F.col("month") == name).drop("month"), f"month-{name}")
 
     def report(self) -> DataFrame:
@@ -47,7 +48,7 @@ class ModelTotals:
         self.table.accumulate(totals, batch, _merged_measures())
 
 
-def _merged_measures() -> list:
+def _merged_measures() -> list[Column]:
     return [merge(name).alias(name) for name, merge in _MEASURES.items()]
 
 

@@ -55,6 +55,8 @@ def _label(links: DataFrame, step: int) -> DataFrame:
 
 
 def _label_small_graph(links: DataFrame) -> DataFrame:
+    """Finish a graph of at most `MAX_LINKS_PER_TASK` links, by hooking roots and shortcutting."""
+
     # Nested, so that it travels with the job and executors need not have this package.
     def label(batches):
         batches = [batch for batch in batches if batch.num_rows]

@@ -11,6 +11,7 @@ from forecourt.operators.skew import hot_key_filter
 from forecourt.sources.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
+STREAM_SALTS = 16
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
@@ -58,16 +59,25 @@ class LookupTable:
 
         if self.fits_in_memory:
             return join(rows, F.broadcast(self.table))
+        if rows.isStreaming:
+            return self._join_salted(rows, how)
         # Hot keys are told by their hashes, which agree only between equal types.
         retyped = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys}
         unharmed = all_of(F.col(key).eqNullSafe(value) for key, value in retyped.items())
         table = self.table.where(unharmed).withColumns(retyped)
-        is_hot = None if rows.isStreaming else hot_key_filter(rows, self.keys)
+        is_hot = hot_key_filter(rows, self.keys)
         if is_hot is None:
             return join(rows, table.hint("merge"))
         hot = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
         return join(rows.where(~is_hot), table.hint("merge")).unionByName(hot)
 
+    def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
+        """A stream cannot be sampled for hot keys, so every key is spread over several tasks."""
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
+        copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        joined = join_null_safe(salted, copies.hint("merge"), [*self.keys, "_salt"], how)
+        return joined.drop("_salt")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` with a `table` that has at most one row per key; see `LookupTable`."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What a finished or interrupted write leaves in its folder.
-_SPARK_FILES = "{part-*,_*,.*.crc}"
+_SPARK_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc}"
 
 
 def join_path(folder: str, *names: str) -> str:

@@ -6,16 +6,16 @@ logarithmic (Bögeholz, Brand and Todor, "In-database connected component analys
 is an aggregation and two lookups, and none of them minds a node with very many links.
 """
 
-import numpy as np
-import pyarrow as pa
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import LookupTable, lookup
 from forecourt.sources.scratch import materialize_counted, stage
 
-# A graph that is counted to have no more links than this is not worth another distributed step.
-MAX_LINKS_PER_TASK = 200_000
+# Under one hash, a star of any size collapses in two steps. Chains need a new hash now and then.
+_STEPS_PER_HASH = 3
 
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -24,52 +24,47 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     `links` has two columns with values of the column `node`. A component is named after one of
     its nodes, and a node without links is a component by itself.
     """
-    labels = _label(links.toDF("a", "b"), step=0).withColumnRenamed("node", node)
+    labels = linked_components(links).withColumnRenamed("node", node)
     labelled = lookup(nodes, labels, [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _label(links: DataFrame, step: int) -> DataFrame:
-    """The `component` of each `node` that has a link to another."""
+def linked_components(links: DataFrame) -> DataFrame:
+    """The `component` of each `node` that one of the two-column `links` joins to another."""
+    links = links.toDF("a", "b")
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links, size = materialize_counted(links.where("a <> b").select(*ends).distinct(), stage)
-    if size <= MAX_LINKS_PER_TASK:
-        return _label_small_graph(links)
-
-    priority = F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step))
+    steps = []
+    for step in count():
+        links, left = materialize_counted(links.where("a <> b").select(*ends).distinct(), stage)
+        if not left:
+            break
+        leaders = LookupTable(_leaders(links, step // _STEPS_PER_HASH), ["node"])
+        links = _contract(links, leaders)
+        steps.append(leaders.table)
+
+    labels = (steps.pop() if steps else links).toDF("node", "component")
+    for leaders in reversed(steps):
+        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+    return labels
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the `leader` of lowest hash among itself and its neighbours."""
+    a_leads = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(priority, F.col("a")).otherwise(F.col("b")).alias("leader"),
+        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
     )
-    choice = F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader")
-    leaders = LookupTable(offers.groupBy("node").agg(choice), ["node"])
+    choice = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+    return offers.groupBy("node").agg(choice)
 
+
+def _contract(links: DataFrame, leaders: LookupTable) -> DataFrame:
+    """The links with both ends replaced by their leaders."""
     contracted = links
     for end in ("a", "b"):
-        joined = leaders.join_to(contracted.withColumnRenamed(end, "node"))
+        nodes = links.select(F.col(end).alias("node"))
+        joined = leaders.join_to(contracted.withColumnRenamed(end, "node"), keys_like=nodes)
         contracted = joined.drop("node").withColumnRenamed("leader", end)
-
-    labels = _label(contracted, step + 1).withColumnRenamed("node", "leader")
-    labelled = lookup(leaders.table, labels, ["leader"], "left")
-    return labelled.select("node", F.coalesce("component", "leader").alias("component"))
-
-
-def _label_small_graph(links: DataFrame) -> DataFrame:
-    """Finish a graph of at most `MAX_LINKS_PER_TASK` links, by hooking roots and shortcutting."""
-
-    # Nested, so that it travels with the job and executors need not have this package.
-    def label(batches):
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-        nodes = ends.dictionary_encode()
-        a, b = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
-
-    return links.coalesce(1).mapInArrow(label, links.toDF("node", "component").schema)
+    return contracted

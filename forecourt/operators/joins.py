@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from forecourt.functions.logic import all_of
-from forecourt.operators.skew import hot_key_filter
+from forecourt.operators.skew import estimate_key_sizes, piece_of, spare_name, with_piece_count
 from forecourt.sources.scratch import materialize_measured
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 8 << 20
 STREAM_SALTS = 16
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
@@ -20,7 +20,7 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which null is a key like any other. The keys appear once in the result."""
-    renamed = {key: f"_right_{key}" for key in on}
+    renamed = {key: spare_name("right") for key in on}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
@@ -47,36 +47,37 @@ class LookupTable:
         """Choose the join for a table of about this one's size, without measuring that too."""
         return F.broadcast(other) if self.fits_in_memory else other.hint("merge")
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, how: str = "inner", keys_like: DataFrame | None = None
+    ) -> DataFrame:
         """Join `rows` with the table: inner, left, left_semi or left_anti. Null matches null.
 
         A table of a checked, small size is broadcast, and the rows stay where they are. Otherwise
-        the rows are shuffled, except those of hot keys, whose few table rows are broadcast.
+        both are shuffled: the rows of a hot key go to several tasks, and its table row to each of
+        them. Hot keys are looked for in `keys_like`, if that has the same keys at a lower cost.
         """
-
-        def join(left: DataFrame, right: DataFrame) -> DataFrame:
-            return join_null_safe(left, right, self.keys, how)
-
         if self.fits_in_memory:
-            return join(rows, F.broadcast(self.table))
+            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+        count, salt = spare_name("pieces"), spare_name("salt")
         if rows.isStreaming:
-            return self._join_salted(rows, how)
-        # Hot keys are told by their hashes, which agree only between equal types.
+            # A stream cannot be sampled for hot keys, so every key is spread.
+            sides = (side.withColumn(count, F.lit(STREAM_SALTS)) for side in (rows, self.table))
+        elif pieces := estimate_key_sizes(keys_like or rows, self.keys).pieces:
+            both = (rows, self._with_key_types_of(rows))
+            sides = (with_piece_count(side, self.keys, pieces, count) for side in both)
+        else:
+            return join_null_safe(rows, self.table.hint("merge"), self.keys, how)
+        left, right = sides
+        salted = left.withColumn(salt, piece_of(rows, F.col(count))).drop(count)
+        copies = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+        joined = join_null_safe(salted, copies.drop(count).hint("merge"), [*self.keys, salt], how)
+        return joined.drop(salt)
+
+    def _with_key_types_of(self, rows: DataFrame) -> DataFrame:
+        """Hot keys are told by their hashes, which agree only between equal types."""
         retyped = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys}
         unharmed = all_of(F.col(key).eqNullSafe(value) for key, value in retyped.items())
-        table = self.table.where(unharmed).withColumns(retyped)
-        is_hot = hot_key_filter(rows, self.keys)
-        if is_hot is None:
-            return join(rows, table.hint("merge"))
-        hot = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
-        return join(rows.where(~is_hot), table.hint("merge")).unionByName(hot)
-
-    def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        """A stream cannot be sampled for hot keys, so every key is spread over several tasks."""
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(STREAM_SALTS)))
-        copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
-        joined = join_null_safe(salted, copies.hint("merge"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        return self.table.where(unharmed).withColumns(retyped)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

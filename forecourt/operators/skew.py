@@ -5,12 +5,14 @@ job; no result depends on them.
 """
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, NumericType, StringType, TimestampType
 
 SAMPLE_FRACTION = 0.01
 
@@ -18,6 +20,8 @@ SAMPLE_FRACTION = 0.01
 PIECES_PER_TASK = 4
 MIN_HOT_ROWS = 20_000
 
+_HASHABLE = (BinaryType, DateType, NumericType, StringType, TimestampType)
+
 
 class KeySizes(NamedTuple):
     """How many `tasks` a table deserves, and into how many `pieces` each hot key hash is cut."""
@@ -45,10 +49,29 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     return KeySizes(tasks, {key: count for key, count in pieces.items() if count > 1})
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the hot keys of `rows`, or None if there are none."""
-    hashes = list(estimate_key_sizes(rows, keys).pieces)
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
+def spare_name(purpose: str) -> str:
+    """A name for a helper column that no table has."""
+    return f"_{purpose}_{uuid.uuid4().hex[:12]}"
+
+
+def with_piece_count(
+    rows: DataFrame, keys: Sequence[str], pieces: Mapping[int, int], name: str
+) -> DataFrame:
+    """Add the column `name`: into how many `pieces` the row's key is cut, or 1 if it is not hot."""
+    key_hash = spare_name("hash")
+    hot = pa.table({key_hash: list(pieces), name: list(pieces.values())})
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    counted = rows.join(hot, F.xxhash64(*keys) == F.col(key_hash), "left").drop(key_hash)
+    return counted.withColumn(name, F.coalesce(name, F.lit(1)))
+
+
+def piece_of(rows: DataFrame, count: Column) -> Column:
+    """Deal `rows` over `count` pieces, numbered from 0."""
+    flat = (field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE))
+    values = (F.col(f"`{name.replace('`', '``')}`") for name in flat)
+    # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
+    salt = F.pmod(F.xxhash64(*values, F.spark_partition_id()), count)
+    return F.when(count > 1, salt).otherwise(0)
 
 
 def gather_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,11 +83,7 @@ def gather_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     tasks, pieces = estimate_key_sizes(rows, keys)
     if not pieces:
         return rows.repartition(tasks, *keys)
-    hot = pa.table({"_hash": list(pieces), "_pieces": list(pieces.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
-    # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
-    key_hash = F.xxhash64(*keys)
-    task = (F.pmod(key_hash, F.lit(tasks)) + F.coalesce(salt, F.lit(0))) % tasks
-    salted = rows.join(hot, key_hash == F.col("_hash"), "left")
-    return salted.repartitionById(tasks, task.cast("int")).select(*rows.columns)
+    count = spare_name("pieces")
+    task = (F.pmod(F.xxhash64(*keys), F.lit(tasks)) + piece_of(rows, F.col(count))) % tasks
+    counted = with_piece_count(rows, keys, pieces, count)
+    return counted.repartitionById(tasks, task.cast("int")).drop(count)

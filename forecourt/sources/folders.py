@@ -16,6 +16,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes `path` to mean, for tasks that open files themselves."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = _open(spark, path)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.operators import components, joins, proximity, scaling, skew
+from forecourt.operators import joins, proximity, scaling, skew
 from forecourt.session import build_session
 from tests import awkward
 from tests.builders import TABLES, deliver
@@ -60,7 +60,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", 0)
     monkeypatch.setattr(proximity, "MAX_PLACES_PER_CUBE", 4)
     monkeypatch.setattr(scaling, "COPIES_PER_CHUNK", 3)
 

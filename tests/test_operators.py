@@ -108,7 +108,7 @@ def test_gathering_splits_only_the_hot_group(spark):
 
 def test_evenly_spread_keys_are_not_hot(spark):
     rows = spark.range(600_000).select((F.col("id") % 500).alias("key"))
-    assert skew.hot_key_filter(rows, ["key"]) is None
+    assert skew.estimate_key_sizes(rows, ["key"]).pieces == {}
 
 
 def test_components_follow_long_chains_and_large_stars(spark, any_size):

@@ -81,4 +81,5 @@ def test_a_small_lookup_leaves_the_listings_in_place(sample_listings, plan_of):
 
 def test_a_large_lookup_broadcasts_only_its_hot_keys(sample_listings, plan_of, as_if_huge):
     steps = operators(plan_of(with_market_price(sample_listings.where("year = 2023"))))
-    assert (steps.count("SortMergeJoin"), steps.count("BroadcastHashJoin")) == (1, 1)
+    assert (steps.count("SortMergeJoin"), steps.count("BroadcastHashJoin")) == (1, 2)
+    assert " ".join(steps).count("LocalTableScan BroadcastExchange") == 2

@@ -1,0 +1,171 @@
+"""Scanning all versions of all files for secrets, without scanning any content twice.
+
+A content is a blob, named by its SHA-256. The ledger records which rule versions each blob has been
+scanned with, and what they found. A run scans only the pairs of blob and rule version that are not
+in it, and findings are joined back to every path and version that has the blob. The ledger holds
+positions, never a secret itself. All of this is built-in Spark functions.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from forecourt.llm.frames import attach, content_address, text_or_empty
+from forecourt.llm.spans import or_no_spans, parts_between, span_lists
+from forecourt.operators.joins import lookup
+from forecourt.operators.skew import spare_name
+from forecourt.sources.batches import BatchLog
+from forecourt.sources.scratch import materialize_counted, stage
+
+PLACEHOLDER = "[REDACTED]"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A `kind` of secret. Raise its `version` with each change, so that blobs are scanned again.
+
+    A finding is a whole match of the Java `pattern`; matches are leftmost and do not overlap. One
+    whose `group` is shorter than `min_length` is dropped, but still uses up its text.
+    """
+
+    kind: str
+    version: int
+    pattern: str
+    group: int = 0
+    min_length: int = 1
+
+    @property
+    def key(self) -> str:
+        """How the ledger names this version of the rule."""
+        return f"{self.kind}@{self.version}"
+
+
+_NAMES = "password|passwd|secret|token|api_?key"
+
+BASE_RULES = (
+    Rule("assign", 1, rf"""(?i)({_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("access", 1, "AKIA[A-Z0-9]{12,}"),
+    Rule("hex", 1, "[0-9a-f]{32,}"),
+)
+
+# The published formats of some other credentials.
+RULES = (
+    *BASE_RULES,
+    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*+"),
+    Rule("web_token", 1, r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("service_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{16,}"),
+    Rule("url_password", 1, r"://[^\s:/@]{1,64}+:[^\s:/@]{4,128}+@"),
+)
+
+
+class SecretLedger:
+    """The stored scans of blobs. A run that stops half way leaves no trace in it.
+
+    Its methods take rows with a `text` and any other columns, such as a path and a version. A null
+    text is the empty blob, and repeated rows each get the findings of theirs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = RULES):
+        if not all(re.fullmatch(r"\w+", rule.kind) for rule in rules):
+            raise ValueError("the kind of a rule must be a plain word")
+        self.rules = list(rules)
+        self._log = BatchLog(spark, path)
+
+    def scan(self, versions: DataFrame) -> None:
+        """Scan the blobs of `versions` with those rules that they have not been scanned with."""
+        runs = len(self._log.batches)
+        blobs = versions.select(content_address().alias("blob"), text_or_empty().alias("text"))
+        if runs:
+            unseen, count = materialize_counted(self._unseen(blobs), stage)
+            if not count:
+                return
+            blobs = lookup(blobs, unseen, ["blob"])
+        else:
+            blobs = blobs.withColumn("rules", self._keys())
+        self._log.append(self._entries(blobs.dropDuplicates(["blob"])), f"run-{runs}")
+
+    def scanned(self) -> DataFrame:
+        """Each `blob` and `rule` version that has been scanned."""
+        return self._log.read().select("blob", F.explode("rules").alias("rule"))
+
+    def with_findings(self, versions: DataFrame) -> DataFrame:
+        """Add `findings` to scanned rows: the `kind`, `start` and `end`, in code points, of each.
+
+        They are sorted by start, and then in the order of the rules.
+        """
+        rank = F.array_position(self._keys(), F.col("rule")).alias("rank")
+        kind = F.substring_index("rule", "@", 1).alias("kind")
+        in_order = F.sort_array(F.collect_list(F.struct("start", rank, "end", kind)))
+        fields = ("kind", "start", "end")
+        listed = F.transform(in_order, lambda each: F.struct(*(each[n].alias(n) for n in fields)))
+        per_blob = self._findings().groupBy("blob").agg(listed.alias("findings"))
+        found = attach(versions, per_blob, blob=content_address())
+        return found.withColumn("findings", or_no_spans("findings"))
+
+    def redact(self, versions: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+        """Scanned rows with `placeholder` for each finding. Those that overlap or touch get one."""
+        spans, text = spare_name("spans"), F.col("text")
+        per_blob = span_lists(self._findings(), ["blob"], spans)
+        found = attach(versions, per_blob, blob=content_address())
+        redacted = F.array_join(parts_between(text, F.col(spans)), placeholder)
+        is_clean = F.col(spans).isNull()
+        return found.withColumn("text", F.when(is_clean, text).otherwise(redacted)).drop(spans)
+
+    def _keys(self) -> Column:
+        return F.lit([rule.key for rule in self.rules])
+
+    def _findings(self) -> DataFrame:
+        return self._log.read().where(F.col("rule").isin([rule.key for rule in self.rules]))
+
+    def _unseen(self, blobs: DataFrame) -> DataFrame:
+        """Each offered `blob` with the `rules` that it still needs, if there are any."""
+        done = self._log.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
+        needed = F.array_except(self._keys(), F.coalesce("done", F.array())).alias("rules")
+        offered = blobs.select("blob").distinct().join(done, "blob", "left")
+        return offered.select("blob", needed).where(F.size("rules") > 0)
+
+    def _entries(self, blobs: DataFrame) -> DataFrame:
+        """Per blob, a row of the `rules` that were run, and a row for each finding of a `rule`."""
+        matches = F.concat(F.array(F.lit(None)), *map(_matches, self.rules))
+        rows = blobs.select("blob", "rules", F.explode(matches).alias("match"))
+        rows = rows.select("blob", "rules", "match.*")
+        # Spark reports no match positions, so they are summed up from the lengths of what precedes.
+        in_order = Window.partitionBy("blob", "rule").orderBy("number")
+        end = F.sum(F.col("gap") + F.col("length")).over(in_order)
+        is_receipt = F.col("rule").isNull()
+        return (
+            rows.withColumn("end", end)
+            .where(is_receipt | F.col("counts"))
+            .select(
+                "blob",
+                F.when(is_receipt, F.col("rules")).alias("rules"),
+                "rule",
+                (F.col("end") - F.col("length")).alias("start"),
+                "end",
+            )
+        )
+
+
+def _matches(rule: Rule) -> Column:
+    """The matches in `text`, each with the `gap` before it, if the rule is among `rules`."""
+    text, pattern = F.col("text"), F.lit(rule.pattern)
+    parts = F.arrays_zip(
+        F.split(text, pattern).alias("gap"),
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+    )
+
+    def describe(part: Column, number: Column) -> Column:
+        return F.struct(
+            F.lit(rule.key).alias("rule"),
+            number.alias("number"),
+            F.length(part["gap"]).alias("gap"),
+            F.length(part["whole"]).alias("length"),
+            (F.length(part["value"]) >= rule.min_length).alias("counts"),
+        )
+
+    is_due = F.array_contains("rules", rule.key) & text.rlike(rule.pattern)
+    return F.when(is_due, F.transform(parts, describe)).otherwise(F.array())

@@ -35,13 +35,17 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 class LookupTable:
-    """A table with at most one row per key, computed once and measured, ready to be joined."""
+    """A table with at most one row per key, computed once and measured, ready to be joined.
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    Turn `may_broadcast` off for a table that is small only when the rows joined to it are few too.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], may_broadcast: bool = True):
         self.keys = list(keys)
         self.table, measures = materialize_measured(table, size=F.sum(_row_bytes(table)))
         self.is_empty = measures["size"] is None
-        self.fits_in_memory = self.is_empty or measures["size"] <= MAX_BROADCAST_BYTES
+        limit = MAX_BROADCAST_BYTES if may_broadcast else 0
+        self.fits_in_memory = self.is_empty or measures["size"] <= limit
 
     def hint_like(self, other: DataFrame) -> DataFrame:
         """Choose the join for a table of about this one's size, without measuring that too."""

@@ -19,8 +19,8 @@ from forecourt.operators.joins import LookupTable
 
 _RIDGE = 1e-4
 
-# Enough for a few standardized features; more passes no longer change the ranking.
-_PASSES = 6
+# A logistic fit ends when a pass improves the loss by less than this share.
+_TOLERANCE = 1e-6
 
 
 def feature_array(features: Mapping[str, Column]) -> Column:
@@ -49,7 +49,8 @@ class AdditiveModel:
         scored = rows.withColumn("score", F.expr(" + ".join(["0D", *terms])) + self.intercept)
         for table in self.effects:
             corrected = F.col("score") + F.coalesce("effect", F.lit(0.0))
-            scored = table.join_to(scored, "left").withColumn("score", corrected).drop("effect")
+            joined = table.join_to(scored, "left", keys_like=rows)
+            scored = joined.withColumn("score", corrected).drop("effect")
         return scored
 
 
@@ -71,7 +72,7 @@ def fit_classifier(
     """Fit the log odds of `label` being 1. An effect is one Newton step on its group's loss."""
     if rows.isEmpty():
         return AdditiveModel(0.0)
-    learner = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_PASSES)
+    learner = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE, maxIter=1_000)
     linear = learner.fit(_as_vectors(rows))
     chance = probability(F.col("score"))
     step = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + shrinkage)

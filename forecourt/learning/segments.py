@@ -17,10 +17,13 @@ MEASURES = ("price", "mileage", "horsepower", "engine_displacement")
 Center = Sequence[float]
 
 
-def vehicle_segments(listings: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
+def vehicle_segments(
+    listings: DataFrame, k: int = 8, seed: int = 0, tolerance: float = 0.005
+) -> DataFrame:
     """Give each listing with all four measures one of `k` segments, from cheapest to dearest.
 
-    Segments come from k-means on the standardized logarithms of the measures.
+    Segments come from k-means on the standardized logarithms of the measures. It ends when no
+    center moves by more than `tolerance` standard deviations.
     """
     finite = all_of(is_finite(F.col(name)) for name in MEASURES)
     usable = filter_positive(listings, [name for name in MEASURES if name != "mileage"])
@@ -40,7 +43,7 @@ def vehicle_segments(listings: DataFrame, k: int = 8, seed: int = 0) -> DataFram
     )
     points = rows.withColumn("point", F.array(*standardized))
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.02).fit(vectors)
+    fitted = KMeans(k=k, seed=seed, maxIter=1_000, tol=tolerance).fit(vectors)
     centers = _fill_empty_segments(points, [c.tolist() for c in fitted.clusterCenters()], k)
     return points.withColumn("segment", _nearest(centers)["segment"]).drop("point")
 

@@ -1,73 +1,77 @@
 """The themes that sellers write about, and their weight in each city and price band."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.listings import has_price, price_band
+from forecourt.functions.listings import price_band
 from forecourt.functions.text import null_to_empty, words
-from forecourt.operators.terms import explode_terms, filter_terms
-from forecourt.sources.scratch import materialize, materialize_counted
+from forecourt.learning.mixtures import fit_topics, with_shares
+from forecourt.operators.terms import explode_terms
+from forecourt.sources.scratch import materialize, materialize_measured
 
-_SCHEMA = "city string, band string, topic int, top_terms string, num_auto bigint, weight double"
-
-# Online LDA learns from a fresh part of the listings in each step. The parts add up to one pass,
-# or to more where a part would otherwise be too small to learn from.
-_STEPS = 20
-_MIN_ROWS_PER_STEP = 1_000
+TOP_TERMS = 10
 
 
 def description_topics(
-    listings: DataFrame, topics: int = 8, vocabulary_size: int = 5_000, seed: int = 0
+    listings: DataFrame, topics: int = 8, passes: int = 12, features: int = 1 << 15, seed: int = 0
 ) -> DataFrame:
-    """Learn topics by latent Dirichlet allocation, and weigh them per city and band.
+    """Learn topics from all descriptions, and weigh them per city and band.
+
+    The schedule is the same at every size: each of the `passes` sees every description. Words are
+    hashed into `features`, which bounds the model and drops none.
 
     There is a row for each city, band and `topic`, which its `top_terms` describe. `weight` is the
-    topic's mean share of the group's `num_auto` descriptions; a group's weights add up to 1.
-    Listings without a real price or without any topical word are left out.
+    topic's mean share of the group's `num_auto` descriptions; a group's weights add up to 1. Its
+    other `num_unweighed` listings have no word that could carry a theme.
     """
-    tokens = words(null_to_empty(F.col("description"))).alias("words")
-    texts, count = materialize_counted(
-        listings.where(has_price()).select("city", price_band().alias("band"), tokens)
+    used = explode_terms(listings, [], F.array_distinct(_words()))
+    usage = materialize(used.groupBy("term").count())
+    # There are fewer such words than twice the mean length of a description.
+    filler = [row["term"] for row in usage.where(2 * F.col("count") > listings.count()).collect()]
+    topical = F.filter(_words(), lambda word: ~word.isin(filler)).alias("words")
+
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
+    vectors = hasher.transform(listings.select("city", price_band().alias("band"), topical))
+    has_words = F.size(_used_features()) > 0
+    documents, found = materialize_measured(vectors.drop("words"), any=F.bool_or(has_words))
+
+    shares, labels = F.array_repeat(F.lit(0.0), topics), [""] * topics
+    if found["any"]:
+        chances = fit_topics(documents.where(has_words), topics, passes, seed)
+        terms = usage.where(~F.col("term").isin(filler)).withColumn("words", F.array("term"))
+        documents, shares = with_shares(documents, chances), F.col("shares")
+        labels = _labels(chances, hasher.transform(terms))
+
+    weighed = documents.select(
+        "city", "band", has_words.alias("weighed"), F.posexplode(shares).alias("topic", "share")
     )
-    vocabulary = _topical_words(texts, count, vocabulary_size)
-    if not vocabulary:
-        return listings.sparkSession.createDataFrame([], _SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    topical = texts.where(F.exists("words", lambda word: word.isin(vocabulary)))
-    documents = materialize(counter.transform(topical).drop("words"))
-    share = min(1.0, max(1 / _STEPS, _MIN_ROWS_PER_STEP / count))
-    learner = LDA(k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=share, learningOffset=1.0)
-    model = learner.fit(documents)
-
-    labels = {
-        row["topic"]: " ".join(vocabulary[index] for index in row["termIndices"])
-        for row in model.describeTopics(10).collect()
-    }
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    top_terms = F.get(F.lit([labels[topic] for topic in range(topics)]), F.col("topic"))
-    return (
-        model.transform(documents)
-        .select("city", "band", shares)
-        .groupBy("city", "band", "topic")
-        .agg(F.count("*").alias("num_auto"), F.avg("share").alias("weight"))
-        .select("city", "band", "topic", top_terms.alias("top_terms"), "num_auto", "weight")
+    top_terms = F.get(F.lit(labels), F.col("topic")).alias("top_terms")
+    return weighed.groupBy("city", "band", "topic", top_terms).agg(
+        F.count_if("weighed").alias("num_auto"),
+        F.count_if(~F.col("weighed")).alias("num_unweighed"),
+        F.avg(F.when(F.col("weighed"), F.col("share"))).alias("weight"),
     )
 
 
-def _topical_words(texts: DataFrame, count: int, size: int) -> list[str]:
-    """The `size` most widely used words that can carry a theme.
-
-    That leaves out stop words, numbers and codes, words in a single description or in under one
-    in 500, and words in over half of them.
-    """
-    terms = explode_terms(texts, [], F.array_distinct("words"))
-    usage = filter_terms(terms.groupBy("term").count(), min_length=3).where(
-        F.col("count").between(max(2, count / 500), count / 2)
-        & F.col("term").rlike(r"\A\p{L}+\z")
-        & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
+def _words() -> Column:
+    """A description's words of three or more letters, without stop words, numbers and codes."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.filter(
+        words(null_to_empty(F.col("description"))),
+        lambda word: word.rlike(r"\A\p{L}{3,}\z") & ~word.isin(stop_words),
     )
-    return [row["term"] for row in usage.orderBy(F.desc("count"), "term").take(size)]
+
+
+def _used_features() -> Column:
+    return F.unwrap_udt("features")["indices"]
+
+
+def _labels(chances: np.ndarray, terms: DataFrame) -> list[str]:
+    """Each topic's leading features, as the most widely used word that is hashed to each."""
+    leading = np.argsort(-chances.T)[:, :TOP_TERMS].tolist()
+    hashed = terms.withColumn("feature", _used_features()[0])
+    wanted = hashed.where(F.col("feature").isin([n for topic in leading for n in topic]))
+    names = dict(wanted.groupBy("feature").agg(F.max(F.struct("count", "term"))["term"]).collect())
+    return [" ".join(names[n] for n in topic if n in names) for topic in leading]

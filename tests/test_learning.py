@@ -143,7 +143,8 @@ def test_few_distinct_points_get_a_segment_each(spark, distinct):
     assert sorted(segment for _, segment in placed) == list(range(distinct))
 
 
-def test_topics_recover_the_themes_that_cities_write_about(spark):
+@pytest.mark.parametrize("size", [300, 7_000])
+def test_topics_recover_the_themes_that_cities_write_about(spark, size):
     themes = {
         "Farm": "tow hitch diesel hauling payload trailer rugged winch crew flatbed",
         "Coast": "leather massage chrome walnut panoramic premium quilted ambient alloy luxury",
@@ -153,13 +154,21 @@ def test_topics_recover_the_themes_that_cities_write_about(spark):
     rows = [
         listing(city=city, description="the car " + " ".join(rng.choices(words.split(), k=12)))
         for city, words in themes.items()
-        for _ in range(300)
+        for _ in range(size)
     ]
     rows += [listing(city="Farm", description=None), listing(city="Farm", description="!!! 42")]
     weights = description_topics(frame(spark, "listings", rows), topics=3).toPandas()
 
-    assert set(weights.num_auto) == {300}
+    assert set(weights.num_auto) == {size}
+    first = weights[weights.topic == 0]
+    assert (first.num_auto + first.num_unweighed).sum() == len(rows)
     assert weights.groupby("city").weight.sum().to_numpy() == pytest.approx(1)
     for row in weights.loc[weights.groupby("city").weight.idxmax()].itertuples():
         assert row.weight > 0.8
         assert set(row.top_terms.split()) == set(themes[row.city].split())
+
+
+def test_topics_account_for_every_listing(degenerate):
+    weights = description_topics(degenerate, topics=2, passes=2).where("topic = 0").toPandas()
+    assert (weights.num_auto + weights.num_unweighed).sum() == degenerate.count()
+    assert (weights.weight.isna() == (weights.num_auto == 0)).all()

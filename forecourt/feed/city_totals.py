@@ -32,14 +32,17 @@ def _tally(weighted: DataFrame) -> DataFrame:
 class StoredCityReport:
     """Three tables, each derived from the one before: the stock, its tallies and the report.
 
-    A refresh reads the descriptions of changed listings only. It takes their old words out of the
-    tallies, puts the new ones in, and ranks again just the groups in which something moved. Each
-    table records the merges that it reflects, so a run that stopped between two is finished later.
+    A refresh opens only the buckets of the changed listings and of their groups. It takes their old
+    words out of the tallies, puts the new ones in, and ranks again just the groups in which
+    something moved. Each table records the merges that it reflects, so a run that stopped between
+    two is finished later.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.stock = Stock(spark, join_path(folder, "stock"), INPUT_COLUMNS)
-        self.tallies = KeyedTable(spark, join_path(folder, "tallies"), [*CITY_BAND, "term"])
+        self.tallies = KeyedTable(
+            spark, join_path(folder, "tallies"), [*CITY_BAND, "term"], bucket_by=CITY_BAND
+        )
         self.report = KeyedTable(spark, join_path(folder, "report"), CITY_BAND)
 
     def load_crawl(self, listings: DataFrame) -> None:

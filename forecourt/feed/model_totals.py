@@ -8,8 +8,9 @@ from forecourt.functions.dates import utc_date
 from forecourt.functions.text import join_sorted
 from forecourt.market.prices import comparable
 from forecourt.schema import COHORT, MODEL
-from forecourt.sources.batches import KeyedTable
-from forecourt.sources.scratch import materialize
+from forecourt.sources.batches import BatchLog, KeyedTable
+from forecourt.sources.folders import join_path
+from forecourt.sources.scratch import materialize_counted, materialize_measured
 
 # The stored measures, each with the aggregate that merges two of its values.
 _MEASURES = {"num_auto": F.sum, "min_price": F.min, "max_price": F.max, "price_sum": F.sum}
@@ -20,22 +21,26 @@ class ModelTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, COHORT)
+        self._events = BatchLog(spark, join_path(path, "events"))
 
     def add(self, listings: DataFrame, batch: str) -> None:
         """Add a batch of listings, unless one of this name has been added before."""
-        self._merge(_totals(listings), batch)
+        self.table.accumulate(_totals(listings), batch, _merged_measures())
 
     def add_feed(self, events: DataFrame) -> None:
         """Add the feed's new listings, as one batch per month of publication.
 
-        A month is taken once, so it should be offered when it is complete.
+        A month may be offered before it is complete, and again: each event counts once. A batch's
+        events are logged before they are merged, so a run that stopped in between is finished here.
         """
         month = F.trunc(utc_date(F.col("published_at")), "month").cast("string").alias("month")
-        added = events.where(is_addition()).select("event_id", month, *COHORT, "price").distinct()
-        totals = materialize(_totals(added, "month"))
-        months = totals.agg(F.sort_array(F.collect_set("month"))).first()[0]
-        for name in months:
-            self._merge(totals.where(F.col("month") == name).drop("month"), f"month-{name}")
+        added = comparable(events.where(is_addition())).select("event_id", month, *COHORT, "price")
+        added, found = materialize_measured(added.distinct(), months=F.collect_set("month"))
+        for name in sorted(found["months"]):
+            self._log_unseen(added.where(F.col("month") == name).drop("month"), f"month-{name}.")
+        for batch in self._events.batches:
+            if batch not in self.table.batches:
+                self.add(self._events.read(batch), batch)
 
     def report(self) -> DataFrame:
         """The model report over all batches so far."""
@@ -44,14 +49,21 @@ class ModelTotals:
         mean = (F.col("price_sum") / F.col("num_auto")).alias("avg_price")
         return models.select(*MODEL, "num_auto", "min_price", "max_price", mean, "years_list")
 
-    def _merge(self, totals: DataFrame, batch: str) -> None:
-        self.table.accumulate(totals, batch, _merged_measures())
+    def _log_unseen(self, events: DataFrame, prefix: str) -> None:
+        """Log a month's new events. Of its earlier batches, only the ids are read."""
+        earlier = [batch for batch in self._events.batches if batch.startswith(prefix)]
+        if earlier:
+            unseen = events.join(self._events.read(*earlier), "event_id", "left_anti")
+            events, count = materialize_counted(unseen)
+            if not count:
+                return
+        self._events.append(events, f"{prefix}{len(earlier)}")
 
 
 def _merged_measures() -> list[Column]:
     return [merge(name).alias(name) for name, merge in _MEASURES.items()]
 
 
-def _totals(listings: DataFrame, *keys: str) -> DataFrame:
+def _totals(listings: DataFrame) -> DataFrame:
     single = dict.fromkeys(_MEASURES, F.col("price")) | {"num_auto": F.lit(1)}
-    return comparable(listings).withColumns(single).groupBy(*keys, *COHORT).agg(*_merged_measures())
+    return comparable(listings).withColumns(single).groupBy(*COHORT).agg(*_merged_measures())

@@ -39,7 +39,7 @@ class Stock:
             *self.columns, *EVENT_ORDER, is_removal().alias("is_removed")
         )
         if set(self.table.batches) - {CRAWL}:
-            stored = self.table.read().where(F.col("event_id").isNotNull())
+            stored = self.table.rows_for(events).where(F.col("event_id").isNotNull())
             known = stored.select("listing_id", F.struct(*EVENT_ORDER).alias("known"))
             is_news = F.col("known").isNull() | (F.struct(*EVENT_ORDER) > F.col("known"))
             latest = latest.join(known, "listing_id", "left").where(is_news).drop("known")

@@ -7,18 +7,25 @@ that were finished when it was opened, and its own.
 """
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forecourt.operators.joins import LookupTable, join_null_safe, lookup
+from forecourt.operators.joins import LookupTable, lookup
 from forecourt.operators.ranking import first_per_group
-from forecourt.sources.folders import finished_subfolders, join_path, replacing_writer
+from forecourt.sources.folders import finished_subfolders, join_path, names_in, replacing_writer
+
+# Up to so many wanted keys are named to the Parquet reader, which then skips the pages of others.
+MAX_LISTED_KEYS = 200
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_DELETED = "_deleted"
+_DELETED, _HASH, _BUCKET = "_deleted", "_key_hash", "key_bucket"
+
+# The bucket of one deleted row, which keeps the schema of an empty table on file.
+_SCHEMA_BUCKET = -1
 
 
 class BatchLog:
@@ -35,7 +42,11 @@ class BatchLog:
         """The names of the finished batches, oldest first."""
         return list(self._folders)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def folder(self, batch: str) -> str:
+        """Where a finished batch lies."""
+        return join_path(self.path, self._folders[batch])
+
+    def append(self, rows: DataFrame, batch: str, partition_by: str | None = None) -> None:
         """Add `rows`, unless a batch of this name is there already."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name must be usable as a folder name: {batch!r}")
@@ -43,13 +54,13 @@ class BatchLog:
             return
         folder = f"{len(self._folders):010d}-{batch}"
         path = join_path(self.path, folder)
-        replacing_writer(rows, path).option(_MARK_FINISHED, "true").parquet(path)
+        replacing_writer(rows, path, partition_by).option(_MARK_FINISHED, "true").parquet(path)
         self._folders[batch] = folder
         self._schema = rows.schema
 
     def read(self, *batches: str) -> DataFrame:
         """The rows of the given batches, or of all."""
-        paths = [join_path(self.path, self._folders[name]) for name in batches or self._folders]
+        paths = [self.folder(name) for name in batches or self._folders]
         if not paths:
             raise FileNotFoundError(f"no batch has been stored in {self.path}")
         if self._schema is None:
@@ -60,15 +71,27 @@ class BatchLog:
 class KeyedTable:
     """A table whose rows are replaced or deleted by key, at a cost that follows the change.
 
-    It is kept as a snapshot and the changes since. Reading lays the changes over the snapshot, and
-    after `max_changes` batches a new snapshot is written. Older subfolders stay for the readers
-    that may still use them.
+    The rows lie in `buckets` folders, sorted by the hash of `bucket_by`, which are some or all of
+    the keys. Reading lays the latest changes over them, and a search for some keys opens only their
+    buckets. After `max_changes` batches, the buckets that these touch are written anew. Older
+    subfolders stay for the readers that may still use them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
-        self.keys = list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+    ):
+        """A stored table keeps its number of buckets. A new one has one per core by default."""
+        self.keys, self.bucket_by = list(keys), list(bucket_by or keys)
         self.max_changes = max_changes
         self._log = BatchLog(spark, path)
+        stored = self._log.batches and int(self._log.batches[0].rpartition("-")[2])
+        self.buckets = stored or buckets or spark.sparkContext.defaultParallelism
 
     @property
     def batches(self) -> list[str]:
@@ -77,7 +100,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole table. Here a key may have several rows."""
-        self._log.append(rows.withColumn(_DELETED, F.lit(False)), f"{batch}.snapshot")
+        self._write_buckets(self._marked(rows, F.lit(False)), f"{batch}.{self._whole}")
 
     def upsert(self, rows: DataFrame, batch: str, delete_where: Column | None = None) -> None:
         """Put each row, one per key, in the place of its key's rows. A known batch is skipped."""
@@ -87,9 +110,11 @@ class KeyedTable:
         if not self.batches:
             self.replace(rows.where(~deleted), batch)
             return
-        self._log.append(rows.withColumn(_DELETED, deleted), f"{batch}.changes")
-        if len(_since_snapshot(self._log.batches)) > self.max_changes:
-            self.replace(self.read(), batch)
+        changes = self._marked(rows, deleted).sortWithinPartitions(_HASH)
+        self._log.append(changes, f"{batch}.changes")
+        if len(pending := _pending_changes(self._log.batches)) >= self.max_changes:
+            touched = self._buckets_of(self._read(map(self._log.folder, pending)))
+            self._write_buckets(self._merged(self._log.batches, touched), f"{batch}.compacted")
 
     def accumulate(
         self,
@@ -103,45 +128,105 @@ class KeyedTable:
             return
         if self.batches:
             news = LookupTable(totals, self.keys)
-            stored = news.join_to(self.read(), "left_semi")
-            totals = stored.unionByName(news.table).groupBy(*self.keys).agg(*merge)
+            totals = self._find(news).unionByName(news.table).groupBy(*self.keys).agg(*merge)
         self.upsert(totals, batch, delete_where)
 
     def rows_for(
         self, wanted: DataFrame, on: Sequence[str] | None = None, before: str | None = None
     ) -> DataFrame:
-        """The rows of `read` that agree with some row of `wanted` in the keys, or in `on`."""
+        """The rows of `read` that agree with some row of `wanted` in the keys, or in `on`.
+
+        `on` must include the columns of `bucket_by`.
+        """
         on = on or self.keys
-        return lookup(self.read(before), wanted.select(*on).distinct(), on, "left_semi")
+        return self._find(LookupTable(wanted.select(*on).distinct(), on), before)
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that a batch other than the first brought, including those that delete."""
-        return self._log.read(f"{batch}.changes").drop(_DELETED)
+        return self._read([self._log.folder(f"{batch}.changes")]).drop(_DELETED, _HASH)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was just `before` the named batch of changes."""
+        return _present(self._merged(self._entries(before), range(self.buckets)))
+
+    @property
+    def _whole(self) -> str:
+        return f"buckets-{self.buckets}"
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self._log.spark.read.parquet(*self._bucket_folders(self._log.batches, [])).schema
+
+    def _entries(self, before: str | None) -> list[str]:
         entries = self._log.batches
-        if before is not None:
-            entries = entries[: entries.index(f"{before}.changes")]
         if not entries:
             raise FileNotFoundError(f"no batch has been stored in {self._log.path}")
-        snapshot, *changes = (self._log.read(entry) for entry in _since_snapshot(entries))
+        return entries if before is None else entries[: entries.index(f"{before}.changes")]
+
+    def _marked(self, rows: DataFrame, deleted: Column) -> DataFrame:
+        return rows.withColumns({_DELETED: deleted, _HASH: F.xxhash64(*self.bucket_by)})
+
+    def _write_buckets(self, rows: DataFrame, entry: str) -> None:
+        marker = rows.sparkSession.sql(f"SELECT true AS {_DELETED}, {_SCHEMA_BUCKET} AS {_BUCKET}")
+        bucketed = rows.withColumn(_BUCKET, F.pmod(_HASH, F.lit(self.buckets)))
+        # Unlike a repartition, a rebalance writes a hot bucket with several tasks.
+        dealt = bucketed.unionByName(marker, allowMissingColumns=True).hint("rebalance", _BUCKET)
+        self._log.append(dealt.sortWithinPartitions(_BUCKET, _HASH), entry, _BUCKET)
+        self._schema = rows.schema
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(F.pmod(_HASH, F.lit(self.buckets)))).first()[0]
+
+    def _find(self, wanted: LookupTable, before: str | None = None) -> DataFrame:
+        entries = self._entries(before)
+        as_stored = (F.col(key).try_cast(self._schema[key].dataType) for key in self.bucket_by)
+        hashes = wanted.table.select(F.xxhash64(*as_stored).alias(_HASH))
+        listed = [row[0] for row in hashes.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) > MAX_LISTED_KEYS:
+            rows = self._merged(entries, self._buckets_of(hashes))
+        else:
+            buckets = {value % self.buckets for value in listed}
+            rows = self._merged(entries, buckets, F.col(_HASH).isin(listed))
+        return wanted.join_to(_present(rows), "left_semi")
+
+    def _merged(
+        self, entries: list[str], buckets: Iterable[int], only: Column | str = "true"
+    ) -> DataFrame:
+        """Some buckets with the changes laid over them. Rows that these delete stay, marked."""
+        stored = self._read(self._bucket_folders(entries, buckets))
+        stored = stored.where(only).where(~F.col(_DELETED))
+        changes = [
+            self._read([self._log.folder(entry)]).where(only).withColumn("_age", F.lit(-number))
+            for number, entry in enumerate(_pending_changes(entries))
+        ]
         if not changes:
-            return snapshot.drop(_DELETED)
-        # Both sides are plain files, so Spark knows their sizes and can split a skewed join.
-        changed = reduce(DataFrame.unionByName, changes).select(*self.keys)
-        untouched = join_null_safe(snapshot, changed, self.keys, "left_anti")
-        return untouched.unionByName(self._latest(changes).where(~F.col(_DELETED))).drop(_DELETED)
-
-    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes))
-        combined = reduce(DataFrame.unionByName, numbered)
-        return first_per_group(combined, self.keys, ["_age"]).drop("_age")
-
-
-def _since_snapshot(entries: list[str]) -> list[str]:
-    """The newest snapshot and the changes that follow it."""
-    start = max(n for n, entry in enumerate(entries) if entry.endswith(".snapshot"))
-    return entries[start:]
+            return stored
+        latest = changed = reduce(DataFrame.unionByName, changes)
+        if len(changes) > 1:
+            latest = first_per_group(changed, self.keys, ["_age"])
+        untouched = lookup(stored, changed.select(*self.keys).distinct(), self.keys, "left_anti")
+        return untouched.unionByName(latest.drop("_age"))
+
+    def _bucket_folders(self, entries: list[str], buckets: Iterable[int]) -> list[str]:
+        """The newest folder of each of the buckets that has one."""
+        missing, found = {f"{_BUCKET}={bucket}" for bucket in (_SCHEMA_BUCKET, *buckets)}, []
+        for entry in reversed([entry for entry in entries if not entry.endswith(".changes")]):
+            folder = self._log.folder(entry)
+            held = missing.intersection(names_in(self._log.spark, folder))
+            missing, found = missing - held, found + [join_path(folder, n) for n in sorted(held)]
+            if not missing or entry.endswith(self._whole):
+                break
+        return found
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self._log.spark.read.schema(self._schema).parquet(*folders)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED, _HASH)
+
+
+def _pending_changes(entries: list[str]) -> list[str]:
+    """The batches of changes that have not been written into the buckets yet."""
+    written = max(n for n, entry in enumerate(entries) if not entry.endswith(".changes"))
+    return entries[written + 1 :]

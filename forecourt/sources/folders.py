@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What a finished or interrupted write leaves in its folder.
-_SPARK_FILES = "{part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc}"
+_SPARK_FILES = "part-*,_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -28,6 +28,12 @@ def size_on_disk(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and subfolders of a folder."""
+    file_system, location = _open(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark job has written to the end."""
     file_system, markers = _open(spark, join_path(folder, "*", "_SUCCESS"))
@@ -35,15 +41,20 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing_writer(
+    rows: DataFrame, path: str, partition_by: str | None = None
+) -> DataFrameWriter:
     """A writer that replaces an earlier result at `path`, but refuses to replace anything else.
 
     Spark's overwrite mode would empty whatever folder a mistyped path happens to name.
     """
+    writer, patterns = rows.write, _SPARK_FILES
+    if partition_by:
+        writer, patterns = writer.partitionBy(partition_by), f"{patterns},{partition_by}=*"
     file_system, location = _open(rows.sparkSession, path)
     if not file_system.exists(location):
-        return rows.write
-    _, written_by_spark = _open(rows.sparkSession, join_path(path, _SPARK_FILES))
+        return writer
+    _, written_by_spark = _open(rows.sparkSession, join_path(path, f"{{{patterns}}}"))
     if len(file_system.listStatus(location)) > len(file_system.globStatus(written_by_spark)):
         raise FileExistsError(f"{path} holds something other than an earlier result")
-    return rows.write.mode("overwrite")
+    return writer.mode("overwrite")

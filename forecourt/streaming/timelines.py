@@ -2,7 +2,8 @@
 
 A late event may belong anywhere in a listing's past, so the past must be kept. Held as state, a
 busy listing's history would be one ever-growing value in one task. It is kept as a narrow table
-instead, and each batch revises the results that its events add or come next to.
+instead, laid out by listing. Each batch reads the buckets of its listings, and revises the results
+that its events add or come next to.
 """
 
 from abc import abstractmethod
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.feed.events import EVENT_ORDER, is_addition, is_offer, is_removal
 from forecourt.functions.dates import MICROS_PER_HOUR, hours_between
 from forecourt.functions.logic import holds
-from forecourt.operators.joins import lookup
 from forecourt.operators.ordered import walk_groups
-from forecourt.sources.batches import BatchLog
+from forecourt.sources.batches import KeyedTable
 from forecourt.sources.folders import join_path
 from forecourt.sources.scratch import materialize
 from forecourt.streaming.jobs import UpdatingJob
@@ -26,7 +26,8 @@ class TimelineJob(UpdatingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = BatchLog(spark, join_path(folder, "history"))
+        path = join_path(folder, "history")
+        self.history = KeyedTable(spark, path, ["listing_id", "event_id"], bucket_by=["listing_id"])
 
     @abstractmethod
     def revise(self, timelines: DataFrame, batch: str) -> None:
@@ -37,11 +38,10 @@ class TimelineJob(UpdatingJob):
         return past
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._history.append(rows, batch)
+        self.history.upsert(rows.distinct(), batch)
         events = rows.withColumn("is_new", F.lit(True))
-        if earlier := self._history.batches[:-1]:
-            past = self.relevant(self._history.read(*earlier), rows)
-            past = lookup(past, rows.select("listing_id").distinct(), ["listing_id"], "left_semi")
+        if batch != self.history.batches[0]:
+            past = self.relevant(self.history.rows_for(rows, ["listing_id"], before=batch), rows)
             events = past.withColumn("is_new", F.lit(False)).unionByName(events)
         timelines = events.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
         self.revise(materialize(timelines), batch)

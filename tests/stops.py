@@ -15,11 +15,11 @@ def stop_at_write(table, *, written):
     """Stop just before, or just after, the next batch is written to the table of this name."""
     append = BatchLog.append
 
-    def stopping(log, rows, batch):
+    def stopping(log, *arguments):
         if not log.path.endswith(f"/{table}"):
-            return append(log, rows, batch)
+            return append(log, *arguments)
         if written:
-            append(log, rows, batch)
+            append(log, *arguments)
         raise Stopped(table)
 
     with mock.patch.object(BatchLog, "append", stopping):

@@ -1,33 +1,34 @@
 """The past as the change feed tells it: price periods, and the stock at the end of each day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.feed.events import EVENT_ORDER, is_offer, is_removal, last_events
 from forecourt.functions.dates import utc_date
 from forecourt.functions.listings import BANDS, has_price, has_values, price_band
-from forecourt.functions.numbers import split_amount
 from forecourt.operators.ordered import walk_groups
+from forecourt.operators.skew import estimate_key_sizes
 from forecourt.sources.scratch import materialize
 
-# A count and the two parts of a price sum. In parts, what is added and later taken away cancels.
-_LEVELS = ("num_auto", "whole", "remainder")
+_TOTALS = ("num_auto", "price_sum")
 
 
 def price_history(events: DataFrame) -> DataFrame:
     """One row for each period in which a listing kept its price, with how the period ended."""
     price = F.col("price")
-    steps = (
+    steps = materialize(
         events.where(is_removal() | is_offer())
         .select("listing_id", *EVENT_ORDER, F.when(is_offer(), price).alias("price"))
         .distinct()
     )
+    sizes = estimate_key_sizes(steps, ["listing_id"])
+    walk = partial(walk_groups, keys=["listing_id"], order=EVENT_ORDER, sizes=sizes)
     # A removal has a null price, so a turn is any event whose price differs from the one before.
-    chained = walk_groups(steps, ["listing_id"], EVENT_ORDER, previous={"before": F.struct(price)})
-    turns = walk_groups(
+    chained = walk(steps, previous={"before": F.struct(price)})
+    turns = walk(
         chained.where(~price.eqNullSafe(F.col("before.price"))).drop("before"),
-        ["listing_id"],
-        EVENT_ORDER,
         following={"after": F.struct("event_time", price)},
         running={"version_no": price.isNotNull().cast("int")},
     )
@@ -45,28 +46,28 @@ def price_history(events: DataFrame) -> DataFrame:
 def daily_stock_by_band(listings: DataFrame, events: DataFrame) -> DataFrame:
     """The size and mean price of each band's stock at the end of every day of the feed.
 
-    No day's stock is ever built. Each offer is added on the day that it enters and subtracted on
-    the day that it leaves, and a running sum over the days gives the levels.
+    No day's stock is ever built. Offers are added up by the days on which they enter and leave, and
+    a day's level is the sum of what is left of each earlier day's entries. Nothing is subtracted,
+    so an absurd price leaves no trace once it is gone.
     """
     dated = events.withColumn("day", utc_date(F.col("event_time")))
-    stays = _stays(listings, dated)
-    changes = _movements(stays, "entered", 1).unionByName(
-        _movements(stays.where(has_values("left")), "left", -1)
+    first, last = (F.lit(day).cast("date") for day in dated.agg(F.min("day"), F.max("day")).first())
+
+    longest_first = Window.partitionBy("band", "entered").orderBy(F.desc_nulls_first("left"))
+    remaining = _stays(listings, dated).select(
+        "band",
+        F.coalesce(F.lead("left").over(longest_first), "entered", first).alias("since"),
+        F.coalesce(F.date_sub("left", 1), last).alias("until"),
+        *(F.sum(name).over(longest_first).alias(name) for name in _TOTALS),
     )
-    calendar = (
-        dated.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
-        .select(F.explode("days").alias("stock_date"))
-        .withColumn("band", F.explode(F.lit(list(BANDS))))
-        .withColumns(dict.fromkeys(_LEVELS, F.lit(0)))
+    calendar = events.sparkSession.range(1).select(
+        F.explode(F.lit(list(BANDS))), first, last, *(F.lit(0) for _ in _TOTALS)
     )
-    daily = changes.unionByName(calendar).groupBy("stock_date", "band")
-    daily = daily.agg(*(F.sum(name).alias(name) for name in _LEVELS))
-
-    so_far = Window.partitionBy("band").orderBy(F.asc_nulls_first("stock_date"))
-    count, whole, remainder = (F.sum(name).over(so_far) for name in _LEVELS)
-    mean = F.try_divide(whole + remainder, count)
-    levels = daily.select("stock_date", "band", count.alias("num_auto"), mean.alias("avg_price"))
-    return levels.where(has_values("stock_date"))
+    periods = remaining.union(calendar).where(F.col("since") <= F.col("until"))
+    daily = periods.withColumn("stock_date", F.explode(F.sequence("since", "until")))
+    count, price_sum = map(F.sum, _TOTALS)
+    mean = F.try_divide(price_sum, count).alias("avg_price")
+    return daily.groupBy("stock_date", "band").agg(count.alias("num_auto"), mean)
 
 
 def _stays(listings: DataFrame, dated: DataFrame) -> DataFrame:
@@ -84,16 +85,9 @@ def _stays(listings: DataFrame, dated: DataFrame) -> DataFrame:
     first_days = dated.groupBy("listing_id").agg(F.min("day").alias("left"))
     crawled = _add_up(listings, "listing_id").join(first_days, "listing_id", "left")
     stays = _add_up(from_feed, "entered", "left").unionByName(crawled, allowMissingColumns=True)
-    totals = stays.groupBy("band", "entered", "left").agg(*(F.sum(n).alias(n) for n in _LEVELS))
-    return materialize(totals)
+    return stays.groupBy("band", "entered", "left").agg(*(F.sum(n).alias(n) for n in _TOTALS))
 
 
 def _add_up(offers: DataFrame, *keys: str) -> DataFrame:
-    parts = (F.lit(1), *split_amount(F.col("price")))
-    sums = (F.sum(part).alias(name) for part, name in zip(parts, _LEVELS, strict=True))
-    return offers.where(has_price()).groupBy(*keys, price_band().alias("band")).agg(*sums)
-
-
-def _movements(stays: DataFrame, day: str, sign: int) -> DataFrame:
-    signed = ((F.col(name) * sign).alias(name) for name in _LEVELS)
-    return stays.select(F.col(day).alias("stock_date"), "band", *signed)
+    groups = offers.where(has_price()).groupBy(*keys, price_band().alias("band"))
+    return groups.agg(F.count("*").alias("num_auto"), F.sum("price").alias("price_sum"))

@@ -1,6 +1,6 @@
 """Markets by distance instead of by city name."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from forecourt.sources.scratch import materialize
 PLACE = ("latitude", "longitude")
 ZIP_LENGTH = 5
 
-# The number of offers and the two parts of their price sum. In parts, subtracting loses nothing.
-_TOTALS = ("offers", "whole", "remainder")
+# Prices are summed apart by size, in classes that span so many binary digits. Taking a listing's
+# own offers out of a sum then cannot wipe out far smaller ones.
+_CLASS_BITS = 20
 
 
 def nearby_comparables(listings: DataFrame, radius_km: float = 50) -> DataFrame:
@@ -29,41 +30,42 @@ def nearby_comparables(listings: DataFrame, radius_km: float = 50) -> DataFrame:
     """
     listing = [*COHORT, "listing_id"]
     rows = comparable(listings).where(has_place()).select(*listing, *PLACE, "price")
-    whole, remainder = split_amount(F.col("price"))
-    sightings = materialize(
-        rows.groupBy(*listing, *PLACE).agg(
-            F.count("*").alias("offers"),
-            F.sum(whole).alias("whole"),
-            F.sum(remainder).alias("remainder"),
-        )
-    )
-    places = sightings.groupBy(*COHORT, *PLACE).agg(*(F.sum(n).alias(n) for n in _TOTALS))
-    everyone = _totals_around(materialize(places), COHORT, radius_km, "everyone")
+    size_class = F.floor(F.log2("price") / _CLASS_BITS)
+    sums = [
+        F.sum(F.when(size_class == each, part).otherwise(0.0))
+        for each in sorted(rows.agg(F.collect_set(size_class)).first()[0])
+        for part in split_amount(F.col("price"))
+    ]
+    totals = {"offers": F.count("*")} | {f"sum_{n}": value for n, value in enumerate(sums)}
+    named = (value.alias(name) for name, value in totals.items())
+    sightings = materialize(rows.groupBy(*listing, *PLACE).agg(*named))
+    places = sightings.groupBy(*COHORT, *PLACE).agg(*(F.sum(n).alias(n) for n in totals))
+    everyone = _totals_around(materialize(places), COHORT, totals, radius_km, "everyone")
 
     # Nearly every listing is in one place, where its own offers are simply those of that place.
     roaming = sightings.groupBy(*listing).count().where(F.col("count") > 1)
     roaming_sightings = materialize(lookup(sightings, roaming, listing, "left_semi"))
-    own = _totals_around(roaming_sightings, listing, radius_km, "own")
+    own = _totals_around(roaming_sightings, listing, totals, radius_km, "own")
 
     around = lookup(lookup(sightings, everyone, [*COHORT, *PLACE]), own, [*listing, *PLACE], "left")
     count, *price_parts = (
-        F.col("everyone")[name] - F.coalesce(F.col("own")[name], name) for name in _TOTALS
+        F.col("everyone")[name] - F.coalesce(F.col("own")[name], name) for name in totals
     )
     others = around.select(
         *listing,
         *PLACE,
         count.alias("num_comparables"),
-        F.try_divide(sum(price_parts), count).alias("avg_comparable_price"),
+        F.try_divide(sum(price_parts, F.lit(0.0)), count).alias("avg_comparable_price"),
     )
     return lookup(rows, others, [*listing, *PLACE]).drop(*COHORT, *PLACE)
 
 
 def _totals_around(
-    places: DataFrame, keys: Sequence[str], radius_km: float, name: str
+    places: DataFrame, keys: Sequence[str], totals: Collection[str], radius_km: float, name: str
 ) -> DataFrame:
-    near = neighbours_within(places, keys, radius_km, dict.fromkeys(_TOTALS, F.sum))
-    totals = F.struct(*(F.sum(f"near_{total}").alias(total) for total in _TOTALS))
-    return near.groupBy(*keys, *PLACE).agg(totals.alias(name))
+    near = neighbours_within(places, keys, radius_km, dict.fromkeys(totals, F.sum))
+    sums = F.struct(*(F.sum(f"near_{total}").alias(total) for total in totals))
+    return near.groupBy(*keys, *PLACE).agg(sums.alias(name))
 
 
 def market_areas(listings: DataFrame, radius_km: float = 25) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import join_null_safe
-from forecourt.operators.skew import estimate_key_sizes
+from forecourt.operators.skew import KeySizes, estimate_key_sizes
 from forecourt.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -25,6 +25,7 @@ def walk_groups(
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group. Without keys, all rows are one group.
 
@@ -34,6 +35,8 @@ def walk_groups(
     - `previous`: its last non-null value before the row
     - `following`: its first non-null value after the row
     - `running`: its sum up to and including the row, with nulls counting as zero
+
+    Estimating the groups' `sizes` computes `rows` once more, so a chain of walks passes them in.
     """
     previous, following = previous or {}, following or {}
     running = {name: F.coalesce(value, F.lit(0)) for name, value in (running or {}).items()}
@@ -50,7 +53,7 @@ def walk_groups(
         )
 
     # A table without keys is always sliced, and is sampled only to choose the number of slices.
-    slices, hot_keys = estimate_key_sizes(rows, keys or order)
+    slices, hot_keys = sizes or estimate_key_sizes(rows, keys or order)
     if keys and not hot_keys:
         return walk(inputs, keys, order, own=True)
 

@@ -2,23 +2,23 @@
 
 Places become points in space, where the straight line between two of them grows with their
 great-circle distance, so poles and the date line need no special care. Space is cut into cubes
-twice as wide as the radius, and a place looks into the eight cubes that its circle can reach.
+as wide as the radius, so a place's neighbours lie in its own cube and the 26 around it.
 
-The places of a sparse cube are compared one by one. A crowded cube is judged by its bounding box:
-it counts as a whole if it is wholly in reach and is skipped if it is wholly out of reach. Only
-where the circle's edge cuts through it does the search go on in its eight halves.
+Pairs of cubes are judged by their bounding boxes. A pair that is wholly in reach counts as a whole,
+and one that is wholly out of reach is skipped. Only a pair that is neither, and is crowded, goes on
+with its cubes' eighths. Places are compared one by one in the sparse pairs that are left.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import LookupTable
-from forecourt.sources.scratch import materialize, materialize_counted
+from forecourt.operators.joins import lookup
+from forecourt.sources.scratch import materialize_measured, stage
 
 EARTH_RADIUS_KM = 6371.0
 MAX_PLACES_PER_CUBE = 128
@@ -27,10 +27,8 @@ MAX_PLACES_PER_CUBE = 128
 _MAX_DEPTH = 30
 
 _AXES = ("x", "y", "z")
-_CUBE = tuple(f"cube_{axis}" for axis in _AXES)
 
-# Coordinates are scaled so that the first cubes have side 1, and the radius is one half.
-_SQUARED_RADIUS = 0.25
+Box = Sequence[tuple[Column, Column]]
 
 
 def neighbours_within(
@@ -46,94 +44,107 @@ def neighbours_within(
     may stand for many neighbours that are also within the radius of each other: their values are
     then merged by the aggregate given in `measures`. Every neighbour is in exactly one row.
     """
-    result_columns = [*places.columns, *(f"near_{name}" for name in measures)]
-    cube_key = [*keys, *_CUBE]
     points = places.withColumns(_coordinates(radius_km))
-    targets = points.select(*keys, *(F.col(n).alias(f"near_{n}") for n in (*_AXES, *measures)))
-    probes = _look_into_cubes(points, [F.floor(F.col(axis) - 0.5) for axis in _AXES])
-
-    def compare_each(searching: DataFrame, searched: DataFrame) -> DataFrame:
-        gaps = [F.col(axis) - F.col(f"near_{axis}") for axis in _AXES]
-        return searching.join(searched, cube_key).where(_is_within(gaps))
-
-    found = []
+    found, unsettled = [], None
     for depth in range(_MAX_DEPTH + 1):
-        targets = targets.withColumns(
-            {f"cube_{axis}": F.floor(F.col(f"near_{axis}") * 2**depth) for axis in _AXES}
-        )
-        crowded = LookupTable(_crowded_cubes(targets, cube_key, measures), cube_key)
-        if depth == _MAX_DEPTH or crowded.is_empty:
-            found.append(compare_each(probes, targets))
+        located = points.withColumn("cube", F.array(*(F.floor(F.col(a) * 2**depth) for a in _AXES)))
+        pairs = _cube_pairs(_boxes(located, keys, measures), keys, unsettled)
+        own, near = _sides("box"), _sides("near_box")
+        is_crowded = F.greatest("box.places", "near_box.places") > MAX_PLACES_PER_CUBE
+        goes_on = is_crowded & ~_covers(own, near) & F.lit(depth < _MAX_DEPTH)
+        pairs = pairs.where(_touches(own, near)).withColumn("goes_on", goes_on).drop("box")
+        pairs, counts = materialize_measured(pairs, stage, unsettled=F.count_if("goes_on"))
+        found.append(_settle(located, pairs.where("NOT goes_on"), keys, measures))
+        if not counts["unsettled"]:
             break
-        if depth == 0:
-            # Few bytes, but from here on many comparisons for each of them.
-            probes = probes.repartition(places.sparkSession.sparkContext.defaultParallelism)
-        sparse = (crowded.join_to(side, "left_anti") for side in (probes, targets))
-        found.append(compare_each(*sparse))
-
-        boxes = crowded.join_to(probes)
-        found.append(boxes.where(_box_is_covered()))
-        cut = boxes.where(_box_is_touched() & ~_box_is_covered())
-        cut, remaining = materialize_counted(cut.select(*points.columns, *_CUBE))
-        if not remaining:
-            break
-        probes = _look_into_cubes(cut, [F.col(name) * 2 for name in _CUBE])
-        targets = materialize(crowded.join_to(targets, "left_semi"))
-    return reduce(DataFrame.unionByName, (part.select(*result_columns) for part in found))
+        unsettled = pairs.where("goes_on")
+    columns = [*places.columns, *(f"near_{name}" for name in measures)]
+    return reduce(DataFrame.unionByName, found).select(*columns)
 
 
 def tight_cell(radius_km: float) -> Column:
     """A key that only places within the radius of each other can share."""
-    side = math.sqrt(_SQUARED_RADIUS / len(_AXES))
-    return F.array(*(F.floor(value / side) for value in _coordinates(radius_km).values()))
+    diagonal = math.sqrt(len(_AXES))
+    return F.array(*(F.floor(value * diagonal) for value in _coordinates(radius_km).values()))
 
 
 def _coordinates(radius_km: float) -> dict[str, Column]:
+    """A place as a point in space, on a scale on which the radius is 1."""
     if not 0 < radius_km <= math.pi * EARTH_RADIUS_KM:
         raise ValueError(f"a radius of {radius_km} km does not fit on the globe")
     chord = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     return {
-        "x": F.cos(latitude) * F.cos(longitude) / (2 * chord),
-        "y": F.cos(latitude) * F.sin(longitude) / (2 * chord),
-        "z": F.sin(latitude) / (2 * chord),
+        "x": F.cos(latitude) * F.cos(longitude) / chord,
+        "y": F.cos(latitude) * F.sin(longitude) / chord,
+        "z": F.sin(latitude) / chord,
     }
 
 
-def _look_into_cubes(points: DataFrame, corner: Sequence[Column]) -> DataFrame:
-    """One row per point and cube, for the block of two cubes per axis that starts at `corner`."""
-    steps = F.lit([list(step) for step in itertools.product((0, 1), repeat=len(_AXES))])
-    stepped = points.withColumn("_step", F.explode(steps))
-    cubes = {name: corner[n] + F.col("_step")[n] for n, name in enumerate(_CUBE)}
-    return stepped.withColumns(cubes).drop("_step")
-
-
-def _crowded_cubes(
-    targets: DataFrame, cube_key: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+def _boxes(
+    located: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    box = F.struct(
+        F.count("*").alias("places"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        *(merge(name).alias(f"near_{name}") for name, merge in measures.items()),
+    )
+    return located.groupBy(*keys, "cube").agg(box.alias("box"))
+
+
+def _cube_pairs(boxes: DataFrame, keys: Sequence[str], unsettled: DataFrame | None) -> DataFrame:
+    """The pairs of adjacent cubes or, deeper down, of the eighths of the `unsettled` pairs."""
+    near = boxes.withColumnsRenamed({"cube": "near_cube", "box": "near_box"})
+    if unsettled is None:
+        steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=len(_AXES))])
+        beside = F.array(*(F.col("cube")[n] + F.col("step")[n] for n in range(len(_AXES))))
+        stepped = boxes.withColumn("step", F.explode(steps)).withColumn("near_cube", beside)
+        return stepped.drop("step").join(near, [*keys, "near_cube"])
+    pairs = unsettled.select(*keys, "cube", "near_cube").toDF(*keys, "in_cube", "in_near_cube")
+    for name, eighths in (("cube", boxes), ("near_cube", near)):
+        parent = F.array(*(F.shiftright(F.col(name)[n], 1) for n in range(len(_AXES))))
+        pairs = pairs.join(eighths.withColumn(f"in_{name}", parent), [*keys, f"in_{name}"])
+    return pairs.drop("in_cube", "in_near_cube")
+
+
+def _settle(
+    located: DataFrame, pairs: DataFrame, keys: Sequence[str], measures: Iterable[str]
 ) -> DataFrame:
-    cubes = targets.groupBy(*cube_key).agg(
-        F.count("*").alias("_places"),
-        *(F.min(f"near_{axis}").alias(f"low_{axis}") for axis in _AXES),
-        *(F.max(f"near_{axis}").alias(f"high_{axis}") for axis in _AXES),
-        *(merge(f"near_{name}").alias(f"near_{name}") for name, merge in measures.items()),
+    """Each place with its partner cubes: as a whole if it covers one, else place by place."""
+    partners = F.collect_list(F.struct("near_cube", "near_box")).alias("partners")
+    probes = lookup(located, pairs.groupBy(*keys, "cube").agg(partners), [*keys, "cube"])
+    # Few bytes, but from here on many comparisons for each of them.
+    probes = probes.repartition(located.sparkSession.sparkContext.defaultParallelism)
+    probes = probes.select(*located.columns, F.inline("partners"))
+
+    place, box = [(F.col(axis),) * 2 for axis in _AXES], _sides("near_box")
+    near = [f"near_{name}" for name in measures]
+    whole = probes.where(_covers(place, box)).select(*located.columns, "near_box.*")
+    theirs = (F.col(name).alias(f"near_{name}") for name in ("cube", *_AXES, *measures))
+    singly = (
+        probes.where(_touches(place, box) & ~_covers(place, box))
+        .join(located.select(*keys, *theirs), [*keys, "near_cube"])
+        .where(_is_within([F.col(axis) - F.col(f"near_{axis}") for axis in _AXES]))
     )
-    return cubes.where(F.col("_places") > MAX_PLACES_PER_CUBE)
+    return whole.select(*located.columns, *near).union(singly.select(*located.columns, *near))
 
 
-def _is_within(gaps: Sequence[Column]) -> Column:
-    return sum(gap * gap for gap in gaps) <= _SQUARED_RADIUS
+def _is_within(gaps: Iterable[Column]) -> Column:
+    return sum(gap * gap for gap in gaps) <= 1
 
 
-def _box_sides() -> list[tuple[Column, Column, Column]]:
-    return [(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in _AXES]
+def _sides(box: str) -> Box:
+    return [(F.col(box)[f"low_{axis}"], F.col(box)[f"high_{axis}"]) for axis in _AXES]
 
 
-def _box_is_touched() -> Column:
-    """The nearest point of the box is in reach."""
-    return _is_within([F.greatest(low - p, p - high, F.lit(0.0)) for p, low, high in _box_sides()])
+def _touches(one: Box, other: Box) -> Column:
+    """The nearest points of the two boxes are in reach of each other."""
+    sides = zip(one, other, strict=True)
+    return _is_within(F.greatest(c - b, a - d, F.lit(0.0)) for (a, b), (c, d) in sides)
 
 
-def _box_is_covered() -> Column:
-    """The farthest corner of the box is in reach, and its corners are in reach of each other."""
-    farthest = [F.greatest(p - low, high - p) for p, low, high in _box_sides()]
-    return _is_within(farthest) & _is_within([high - low for _, low, high in _box_sides()])
+def _covers(one: Box, other: Box) -> Column:
+    """The farthest corners of the two are in reach of each other, and so are those of `other`."""
+    farthest = (F.greatest(b - c, d - a) for (a, b), (c, d) in zip(one, other, strict=True))
+    return _is_within(farthest) & _is_within(high - low for low, high in other)

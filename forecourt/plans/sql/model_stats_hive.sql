@@ -6,7 +6,8 @@ WITH used AS (
 )
 SELECT make_name, model_name, count(*) AS num_auto, min(price) AS min_price,
     max(price) AS max_price,
-    round(avg(price::DOUBLE)::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS avg_price,
+    coalesce(round(TRY_CAST(avg(price::DOUBLE)::VARCHAR AS DECIMAL(38, 18)), 2)::DOUBLE,
+        avg(price::DOUBLE)) AS avg_price,
     @years(',') AS years_present
 FROM used
 WHERE year IS NOT NULL

@@ -19,7 +19,7 @@ _VALUES = {
     "year": ([2019, 2020], [None, 1900, 2016, 2031]),
     "price": (
         [9000.0, 15000.5, 19999.99, 20000.0, 31000.25, 50000.0, 72000.0],
-        [None, NAN, 0.0, -1.0, 1.0, 19999.9999, 50000.01, 400000.0],
+        [None, NAN, 0.0, -1.0, 1.0, 19999.9999, 50000.01, 400000.0, 1e22],
     ),
     "horsepower": ([120.0, 150.0, 300.0], [None, NAN, INFINITY, 0.0, -0.0, -1.0]),
     "engine_displacement": ([1600.0, 2000.0], [None, 0.0, -1.0, NAN]),

@@ -1,11 +1,13 @@
 """Incremental jobs reach the result of a single run, however they are fed or stopped."""
 
+import re
+
 import pytest
 
 from forecourt.expected import expected_sql
 from forecourt.feed.city_totals import StoredCityReport
 from forecourt.feed.drop_box import FileLoader
-from forecourt.feed.history import price_history
+from forecourt.feed.history import daily_stock_by_band, price_history
 from forecourt.feed.model_totals import ModelTotals
 from forecourt.feed.stock import CRAWL, Stock
 from tests import awkward
@@ -47,6 +49,38 @@ def test_model_totals_count_a_batch_once(spark, tmp_path, awkward_dir, crawl):
     assert_matches_sql(totals.report(), SQL["merge_model_stats"], awkward_dir)
 
 
+@pytest.mark.parametrize("table", ["events", "totals"])
+def test_model_totals_take_the_rest_of_a_month_later(spark, tmp_path, awkward_dir, crawl, table):
+    def offer(events):
+        totals = ModelTotals(spark, str(tmp_path / "totals"))
+        totals.add(crawl, CRAWL)
+        totals.add_feed(frame(spark, "listing_feed", events))
+        return totals
+
+    events = awkward.listing_feed()
+    offer([row for row in events if row["published_at"].day < 15])
+    with stop_at_write(table, written=True), pytest.raises(Stopped):
+        offer(events)
+    assert_matches_sql(offer(events).report(), SQL["merge_model_stats"], awkward_dir)
+
+
+def test_an_absurd_price_leaves_no_trace_in_later_days(spark):
+    events = [event(1, 2, "add", 0, price=1e22), event(2, 2, "remove", 24)]
+    days = daily_stock_by_band(
+        frame(spark, "listings", [listing(price=60000.0)]), frame(spark, "listing_feed", events)
+    )
+    stocked = days.where("num_auto > 0").select("num_auto", "avg_price")
+    assert_same_rows(stocked, [(2, 5e21), (1, 60000.0)])
+
+
+def test_one_event_reads_one_bucket_of_the_stock(spark, tmp_path, crawl):
+    stock = Stock(spark, str(tmp_path))
+    stock.load_crawl(crawl)
+    stock.merge(frame(spark, "listing_feed", [event(1, 5, "remove", 0)]))
+    opened = {path.split("/")[-2] for path in stock.movements("merge-1").inputFiles()}
+    assert len({name for name in opened if re.fullmatch(r"key_bucket=\d+", name)}) == 1
+
+
 def test_the_city_report_catches_up_after_stops(spark, tmp_path, awkward_dir, crawl, pieces):
     def reopened():
         return StoredCityReport(spark, str(tmp_path))

@@ -9,7 +9,7 @@ from forecourt.functions.text import quoted_items
 from forecourt.market.prices import comparable, with_market_price
 from forecourt.operators.filters import compute_once
 from forecourt.operators.joins import LookupTable, lookup
-from forecourt.sources.scratch import materialize_measured
+from forecourt.sources.scratch import materialize, materialize_measured
 
 
 def option_price_premium(listings: DataFrame) -> DataFrame:
@@ -34,25 +34,32 @@ def option_price_premium(listings: DataFrame) -> DataFrame:
 def frequent_option_sets(listings: DataFrame, one_in: int = 20) -> DataFrame:
     """Every set of options, of any size, that at least one in `one_in` equipped listings has.
 
-    Listings with the same options become one weighted basket. Sets then grow by one option per
-    pass, in sorted order and only from sets that were frequent. Baskets stay where they are, and
-    only the counts of sets are shuffled, so no task gathers the listings of a popular option.
+    Listings with the same frequent options become one weighted basket. Sets then grow by one option
+    per pass, in sorted order and only from the stored sets that were frequent. Only the counts of
+    sets are shuffled, so no task gathers the listings of a popular option.
     """
     written = listings.groupBy("major_options").agg(F.count("*").alias("num_rows"))
     parsed = compute_once(written, {"options": F.sort_array(quoted_items(F.col("major_options")))})
     num_rows = F.sum("num_rows").alias("num_rows")
-    equipped = parsed.where(F.size("options") > 0).groupBy("options").agg(num_rows)
-    # Baskets are small, but each holds many sets, so all cores get some.
-    dealt = equipped.repartition(listings.sparkSession.sparkContext.defaultParallelism)
-    baskets, totals = materialize_measured(dealt, listings=F.sum("num_rows"))
+    equipped = parsed.where(F.size("options") > 0).drop("major_options")
+    equipped, totals = materialize_measured(equipped, listings=F.sum("num_rows"))
     total = F.lit(totals["listings"]).cast("bigint")
+    is_frequent = F.col("num_rows") * one_in >= total
+
+    # There are at most `one_in` times as many frequent options as an average listing has options.
+    singles = equipped.withColumn("option", F.explode("options")).groupBy("option").agg(num_rows)
+    frequent = [row["option"] for row in singles.where(is_frequent).collect()]
+    kept = F.filter("options", lambda option: option.isin(frequent)).alias("options")
+    baskets = equipped.select(kept, "num_rows").groupBy("options").agg(num_rows)
+    # Baskets are small, but each holds many sets, so all cores get some.
+    baskets = baskets.repartition(listings.sparkSession.sparkContext.defaultParallelism)
 
     held = baskets.withColumns({"chosen": F.array().cast("array<string>"), "last": F.lit(0)})
     levels = []
     while not levels or not levels[-1].is_empty:
-        grown = _add_one_option(held)
+        grown = _add_one_option(materialize(held))
         counts = grown.groupBy("chosen").agg(num_rows)
-        levels.append(LookupTable(counts.where(F.col("num_rows") * one_in >= total), ["chosen"]))
+        levels.append(LookupTable(counts.where(is_frequent), ["chosen"]))
         held = levels[-1].join_to(grown, "left_semi")
 
     return reduce(DataFrame.unionByName, (level.table for level in levels)).select(

@@ -127,7 +127,7 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable small dataset: the 10,000 offers with the lowest ids."""
     offers = read_table(spark, data_dir, "listings").select(*_OFFER)
-    return scaling.Subsets(offers.orderBy(*_OFFER)).take(10_000)
+    return offers.orderBy(*_OFFER).limit(10_000)
 
 
 def replicate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.listings import price_band
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import LookupTable, lookup
 from forecourt.operators.quantiles import GROUP_ROWS, values_at_ranks
 from forecourt.operators.ranking import first_per_group
 from forecourt.operators.scaling import expand_copies
@@ -18,27 +18,36 @@ def stratified_subset(listings: DataFrame, one_in: int = 10, seed: int = 0) -> D
 
     Every row gets a lottery ticket, and a stratum's lowest tickets win. A ticket comes from the
     row's content and its number among equal rows. So copies are drawn independently, and the draw
-    does not depend on row order, partitioning or retried tasks. The lottery runs on fingerprints;
-    the wide rows are only read again to pick the winners, which gain `band` and `stratum_rows`.
+    does not depend on row order, partitioning or retried tasks. The lottery runs on fingerprints.
+    A wide row then works out its first ticket where it lies, and only wins of later copies are
+    looked up. The winners gain `band` and `stratum_rows`.
     """
     rows = listings.withColumns({"_content": _fingerprint(listings), "band": price_band()})
     copies = materialize(rows.groupBy(*STRATUM, "_content").agg(F.count("*").alias("copies")))
-    tickets = expand_copies(copies, "copies", "copy").select(
-        *STRATUM, "_content", F.xxhash64("_content", "copy", F.lit(seed)).alias("ticket")
-    )
+    tickets = expand_copies(copies, "copies", "copy")
+    tickets = tickets.withColumn("ticket", _ticket(F.col("copy"), seed))
 
     quota = F.ceil(F.col(GROUP_ROWS) / one_in)
     limits = values_at_ranks(tickets, STRATUM, "ticket", {"last_winner": quota}, _ticket_range)
-    winners = (
-        lookup(tickets, limits, STRATUM)
+    limits = LookupTable(limits.withColumnRenamed(GROUP_ROWS, "stratum_rows"), STRATUM)
+    later_wins = (
+        limits.join_to(tickets.where(F.col("copy") > 1))
         .where(F.col("ticket") <= F.col("last_winner"))
-        .groupBy("_content", F.col(GROUP_ROWS).alias("stratum_rows"))
+        .groupBy("_content")
         .agg(F.count("*").alias("_draws"))
     )
-    drawn = first_per_group(lookup(rows, winners, ["_content"]), ["_content"], ["_draws"])
+    judged = lookup(limits.join_to(rows), later_wins, ["_content"], "left")
+    first_wins = (_ticket(F.lit(1), seed) <= F.col("last_winner")).cast("int")
+    judged = judged.withColumn("_draws", F.coalesce("_draws", F.lit(0)) + first_wins)
+    winners = judged.where(F.col("_draws") > 0).drop("last_winner")
+    drawn = first_per_group(winners, ["_content"], ["_draws"])
     return expand_copies(materialize(drawn), "_draws", "_draw").drop("_content", "_draws", "_draw")
 
 
+def _ticket(copy: Column, seed: int) -> Column:
+    return F.xxhash64("_content", copy.cast("bigint"), F.lit(seed))
+
+
 def _fingerprint(rows: DataFrame) -> Column:
     """128 bits of a row's content. The hash skips nulls, so it is told where they stand."""
     values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import city_band_report, clean_listings, model_stats
+from forecourt.learning.additive import AdditiveModel
 from forecourt.market.prices import model_price_quantiles, with_market_price
+from forecourt.operators.joins import LookupTable
 from forecourt.operators.lines import listing_records
 from forecourt.plans import city_report, model_report
 from forecourt.quality.duplicates import latest_listings
@@ -83,3 +85,12 @@ def test_a_large_lookup_broadcasts_only_its_hot_keys(sample_listings, plan_of, a
     steps = operators(plan_of(with_market_price(sample_listings.where("year = 2023"))))
     assert (steps.count("SortMergeJoin"), steps.count("BroadcastHashJoin")) == (1, 2)
     assert " ".join(steps).count("LocalTableScan BroadcastExchange") == 2
+
+
+def test_chained_lookups_of_hot_keys_scan_their_input_once(sample_listings, plan_of, as_if_huge):
+    keys = ("make_name", "year", "body_type", "is_new")
+    effect = F.avg("mileage").alias("effect")
+    tables = [LookupTable(sample_listings.groupBy(key).agg(effect), [key]) for key in keys]
+    plan = plan_of(AdditiveModel(0.0, effects=tables).score(sample_listings.select(*keys)))
+    assert operators(plan).count("SortMergeJoin") == 4
+    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet", plan)) == 1

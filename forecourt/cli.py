@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.records import BACKSLASH, QUOTE
 from forecourt.operators.lines import listing_records
-from forecourt.plans import city_report, full_run, ladder, model_report
+from forecourt.plans import city_report, cleaning, full_run, ladder, model_report
 from forecourt.registry import all_queries
 from forecourt.schema import LISTING_COLUMNS
 from forecourt.session import build_session
@@ -19,6 +19,8 @@ from forecourt.sources import catalog, files
 from forecourt.sources.scratch import stage
 from forecourt.sources.tables import write_table
 
+_MISTAKES = (AnalysisException, FileExistsError, files.HeaderError, full_run.ReconciliationError)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -27,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("forecourt").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (AnalysisException, FileExistsError, full_run.ReconciliationError) as error:
+    except _MISTAKES as error:
         raise SystemExit(f"forecourt: {error}") from error
 
 
@@ -62,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, job).add_argument(
         "--dataset", choices=ladder.LADDER, default=full_run.DEFAULT_DATASET
     )
-    add("ladder", _ladder, job)
+    sizes = add("ladder", _ladder, job)
+    sizes.add_argument("--output-escape", choices=(QUOTE, BACKSLASH), default=QUOTE)
+    sizes.add_argument("--trim", action="store_true", help="drop the padding of written fields")
     add("model-report", _model_report, job).add_argument(
         "--preset", choices=model_report.PRESETS, default="sql"
     )
@@ -84,9 +88,7 @@ def _known_query(name: str) -> str:
     return name
 
 
-def _read(
-    spark: SparkSession, args: argparse.Namespace, columns: Sequence[str] = LISTING_COLUMNS
-) -> DataFrame:
+def _read(spark: SparkSession, args: argparse.Namespace, needed: Sequence[str]) -> DataFrame:
     if args.input.rstrip("/") == args.output.rstrip("/"):
         raise SystemExit("the output would replace the input")
     if args.format == "table":
@@ -94,21 +96,22 @@ def _read(
     if args.format == "parquet":
         return spark.read.parquet(args.input)
     if args.format == "lines":
-        return listing_records(files.scan_lines(spark, args.input), *columns).select(*columns)
-    multi_line = not args.single_line
-    return files.scan_raw_listings(spark, args.input, escape=args.escape, multi_line=multi_line)
+        records = listing_records(files.scan_lines(spark, args.input), *LISTING_COLUMNS)
+        return records.select(*LISTING_COLUMNS)
+    dialect = {"escape": args.escape, "multi_line": not args.single_line}
+    return files.scan_raw_listings(spark, args.input, needed, **dialect)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Clean an export, build a dataset of the chosen size and write both reports."""
-    full_run.run_all_jobs(_read(build_session(), args), args.output, args.dataset)
+    listings = _read(build_session(), args, full_run.INPUT_COLUMNS)
+    full_run.run_all_jobs(listings, args.output, args.dataset)
 
 
 def _ladder(args: argparse.Namespace) -> None:
     """Clean an export and write it at eight sizes."""
-    spark = build_session()
-    ladder.write_ladder(_read(spark, args), args.output)
-    ladder.ladder_row_counts(spark, args.output).show()
+    listings = _read(build_session(), args, cleaning.INPUT_COLUMNS)
+    ladder.write_ladder(listings, args.output, escape=args.output_escape, trim=args.trim).show()
 
 
 def _model_report(args: argparse.Namespace) -> None:

@@ -20,7 +20,8 @@ SHARED_SQL = {
     "number": f"CASE WHEN regexp_full_match($1, ' *{_DECIMAL} *') THEN trim($1) END",
     "number_or_nan": "CASE WHEN trim($1, ' ') = 'NaN' THEN 'NaN' ELSE @number($1) END",
     "float": "(CASE WHEN trim($1, ' ') = 'Infinity' THEN 'inf' ELSE @number_or_nan($1) END)::FLOAT",
-    "integer": r"CASE WHEN regexp_full_match($1, ' *[+-]?\d+ *') THEN TRY_CAST($1 AS BIGINT) END",
+    "is_integer": r"coalesce(regexp_full_match($1, ' *[+-]?\d+ *'), false)",
+    "integer": "CASE WHEN @is_integer($1) THEN TRY_CAST($1 AS BIGINT) END",
     "truncated": "TRY_CAST(trunc((@number($1))::DOUBLE) AS BIGINT)",
     "listed_on": r"CASE WHEN regexp_full_match(listed_date, '\d{4}-\d\d-\d\d')"
     " THEN TRY_CAST(listed_date AS DATE) END",

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 INTEGER = r"[+-]?[0-9]++"
 
-# Words that a parser can be told to accept besides decimal text.
+# Patterns of the words that a parser can be told to accept besides decimal text.
 NAN = ("NaN",)
-NAN_OR_INFINITY = ("NaN", "Infinity")
+NAN_OR_INFINITY = ("NaN", "[+-]?Infinity")
 
 
 def _is_whole_text(text: Column, pattern: str) -> Column:
@@ -46,6 +46,11 @@ def parse_truncated(text: Column, dtype: str = "int") -> Column:
     return F.coalesce(parse_integer(text, dtype), parse_number(text).try_cast(dtype))
 
 
+def number_form(text: Column) -> Column:
+    """Zero, written as `text` is: as an integer, as another number, or null for no number."""
+    return F.when(_is_whole_text(text, INTEGER), "0").when(is_number(text), "0.0")
+
+
 def parse_boolean(text: Column) -> Column:
     """Read `true` or `false` in any case. `yes`, `1` and the like give null."""
     return F.when(_is_whole_text(text, "(?i:true|false)"), text.try_cast("boolean"))

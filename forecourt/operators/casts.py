@@ -47,6 +47,12 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def by_form_only(rows: DataFrame, *names: str) -> DataFrame:
+    """For audits that ask whether texts are numbers: make even the largest fit any integer type."""
+    texts = (name for name in names if dict(rows.dtypes)[name] == "string")
+    return rows.withColumns({name: numbers.number_form(F.col(name)) for name in texts})
+
+
 def nullable_text(listings: DataFrame, name: str) -> Column:
     """A text column in which a missing value is null.
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import all_of, holds
-from forecourt.functions.numbers import NAN_OR_INFINITY
-from forecourt.operators.casts import nullable_text, typed
+from forecourt.operators.casts import by_form_only, nullable_text, typed
 from forecourt.operators.filters import compute_once
 from forecourt.schema import MODEL
 
@@ -17,11 +16,12 @@ CLEAN_TYPES = {
     "engine_displacement": "float",
     "year": "int",
 }
+INPUT_COLUMNS = (*MODEL, *CLEAN_TYPES)
 
 
 def _clean_values(listings: DataFrame) -> dict[str, Column]:
     return {
-        name: typed(listings, name, dtype, words=NAN_OR_INFINITY)
+        name: typed(listings, name, dtype, words=("NaN", "Infinity"))
         for name, dtype in CLEAN_TYPES.items()
     }
 
@@ -54,6 +54,7 @@ def clean_listings(listings: DataFrame) -> DataFrame:
 
 def cleaning_audit(listings: DataFrame) -> DataFrame:
     """Per make, the rows that cleaning keeps and discards. A row counts under each fault."""
+    listings = by_form_only(listings, "year")
     rules = _rules(listings, _clean_values(listings))
     verdicts = listings.select(
         nullable_text(listings, "make_name").alias("make_name"),

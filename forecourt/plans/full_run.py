@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from forecourt.operators.casts import cast_columns
 from forecourt.operators.filters import reconcile_total
-from forecourt.plans import city_report, model_report
+from forecourt.plans import city_report, cleaning, model_report
 from forecourt.plans.ladder import FULL, LADDER, write_ladder
 from forecourt.plans.report_run import ReportRun
 from forecourt.schema import LISTING_TYPES
 from forecourt.session import run_together
-from forecourt.sources.files import scan_raw_listings
+from forecourt.sources.files import scan_written_listings
 from forecourt.sources.folders import join_path
 from forecourt.sources.scratch import stage
 
@@ -19,6 +19,8 @@ DEFAULT_DATASET = "cars_full_x5"
 MODEL_REPORT = "model_report"
 CITY_REPORT = "city_report"
 
+INPUT_COLUMNS = tuple(dict.fromkeys((*cleaning.INPUT_COLUMNS, *city_report.INPUT_COLUMNS)))
+
 
 class ReconciliationError(RuntimeError):
     """A report does not account for the rows that it was made from."""
@@ -44,7 +46,7 @@ def run_all_jobs(listings: DataFrame, output: str, dataset: str = DEFAULT_DATASE
 
     # The CSV files are parsed once, into the few columns that the reports and the check read.
     types = {n: LISTING_TYPES[n] for n in (*model_report.INPUT_COLUMNS, *city_report.INPUT_COLUMNS)}
-    files = scan_raw_listings(spark, join_path(output, dataset))
+    files = scan_written_listings(spark, join_path(output, dataset))
     written = stage(cast_columns(files.select(*types), types))
     models, cities, valid_rows = run_together(
         spark,

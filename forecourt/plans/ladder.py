@@ -1,18 +1,20 @@
 """The scale ladder: the cleaned listings at eight sizes, as inputs for runs that test scale."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import empty_to_null
 from forecourt.operators.scaling import Subsets, replicate
 from forecourt.plans import city_report, model_report
 from forecourt.plans.cleaning import clean_listings
+from forecourt.schema import EXPORT_SPELLINGS
 from forecourt.session import run_together
-from forecourt.sources.files import scan_raw_listings, write_csv
+from forecourt.sources.files import write_csv
 from forecourt.sources.folders import join_path
 from forecourt.sources.scratch import materialize
 
@@ -39,23 +41,25 @@ LADDER = {
 }
 
 
-def write_ladder(listings: DataFrame, folder: str, sizes: Mapping[str, Size] = LADDER) -> None:
-    """Clean `listings` once, and write each size as a CSV folder in place of an earlier one."""
-    clean = Subsets(clean_listings(listings))
-    writes = [
-        partial(write_csv, replicate(clean.take(size.rows), size.copies), join_path(folder, name))
-        for name, size in sizes.items()
-    ]
-    run_together(listings.sparkSession, *writes)
+def write_ladder(
+    listings: DataFrame, folder: str, sizes: Mapping[str, Size] = LADDER, **dialect
+) -> DataFrame:
+    """Clean `listings` once, and write each size as a CSV folder in place of an earlier one.
 
+    `dialect` takes the options of `write_csv`. The result has each `dataset` and its `row_count`,
+    which is taken as the records are written.
+    """
+    spark = listings.sparkSession
+    clean = Subsets(clean_listings(listings).withColumnsRenamed(EXPORT_SPELLINGS))
+
+    def write(name: str, size: Size) -> int:
+        rows, written = replicate(clean.take(size.rows), size.copies), Observation()
+        counted = rows.observe(written, F.count("*").alias("n"))
+        write_csv(counted, join_path(folder, name), **dialect)
+        return written.get["n"]
 
-def ladder_row_counts(spark: SparkSession, folder: str, names: Iterable[str] = LADDER) -> DataFrame:
-    """The records that each written dataset holds, counted by reading its files."""
-    counts = {
-        name: scan_raw_listings(spark, join_path(folder, name)).agg(F.count("*").alias("row_count"))
-        for name in names
-    }
-    return _stack(counts)
+    counts = run_together(spark, *(partial(write, *entry) for entry in sizes.items()))
+    return spark.createDataFrame(pa.table({"dataset": list(sizes), "row_count": counts}))
 
 
 def model_stats_across_ladder(listings: DataFrame) -> DataFrame:

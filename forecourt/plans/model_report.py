@@ -42,7 +42,8 @@ def _present(*values: Column) -> Column:
 def _complete_rows(listings: DataFrame) -> ModelFields:
     """All four values must be there, and a NaN price is missing."""
     make, model = (nullable_text(listings, name) for name in MODEL)
-    price, year = typed(listings, "price", "double"), typed(listings, "year", "int")
+    price = typed(listings, "price", "double", words=numbers.NAN_OR_INFINITY)
+    year = typed(listings, "year", "int")
     accepted = _present(make, model, price, year) & ~F.isnan(price)
     return ModelFields(make, model, price, year, accepted)
 
@@ -104,7 +105,7 @@ PRESETS = {
         years_column="years",
         year_separator="|",
         round_mean=partial(numbers.round_half_even, digits=2),
-        write=partial(write_lines, separator=","),
+        write=partial(write_lines, separator=",", quote=True),
     ),
     "mr": ModelPreset(
         read=_normalized_names,

@@ -14,6 +14,7 @@ from forecourt.plans import (
     model_report,
     publishing,
     sampling,
+    warehouse,
 )
 from forecourt.sources.scratch import scratch_folder, stage
 from forecourt.sources.tables import read_table, write_table
@@ -96,8 +97,7 @@ def city_band_report_mr(spark: SparkSession, data_dir: str, folder: str | None =
 def build_scale_ladder(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the cleaned export at eight sizes, and count the records of each."""
     folder = folder or scratch_folder(spark, "ladder")
-    ladder.write_ladder(read_table(spark, data_dir, "raw_listings", spread=True), folder)
-    return ladder.ladder_row_counts(spark, folder)
+    return ladder.write_ladder(read_table(spark, data_dir, "raw_listings", spread=True), folder)
 
 
 def model_stats_across_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,16 @@ def publish_listing_tables(
     return publishing.published_summary(spark)
 
 
+def build_listing_warehouse(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store the crawl as dealers, specifications and facts, and join the three again."""
+    stored = warehouse.Warehouse(spark, folder or scratch_folder(spark, "warehouse"))
+    stored.build(read_table(spark, data_dir, "listings"))
+    described = (c for name, own in warehouse.DIMENSIONS.items() for c in (f"{name}_key", *own))
+    return stored.listings().select("listing_id", "price", "daysonmarket", *described)
+
+
 def band_shares_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's share of its city and model year, from chained SQL over a named view."""
     return publishing.band_shares(read_table(spark, data_dir, "listings"))

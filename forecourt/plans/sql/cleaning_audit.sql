@@ -1,7 +1,7 @@
 WITH faults AS (
     SELECT nullif(make_name, '') AS make,
         coalesce(make_name, '') = '' OR coalesce(model_name, '') = '' AS no_name,
-        TRY_CAST(@truncated(year) AS INTEGER) IS NULL AS no_year,
+        @number(year) IS NULL AS no_year,
         NOT coalesce(@float(price) > 0, false) AS no_price,
         NOT coalesce(@float(horsepower) > 0, false) AS no_power,
         NOT coalesce(@float(engine_displacement) > 0, false) AS no_engine,

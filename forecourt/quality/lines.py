@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.logic import holds
 from forecourt.functions.numbers import is_number, parse_integer
 from forecourt.functions.text import has_text
-from forecourt.operators.casts import cast_columns
+from forecourt.operators.casts import by_form_only, cast_columns
 from forecourt.operators.lines import extract_csv_fields, is_blank, is_header, with_raw_listing
 from forecourt.plans import city_report, model_report
 from forecourt.schema import LISTING_TYPES, field_positions
@@ -60,7 +60,7 @@ def load_lines_with_quarantine(lines: DataFrame, output: str) -> DataFrame:
 def line_audit(lines: DataFrame) -> DataFrame:
     """Per file, its lines, and the records that each strict report uses and discards."""
     needed = field_positions(*model_report.INPUT_COLUMNS, *city_report.INPUT_COLUMNS)
-    fields = extract_csv_fields(lines, needed)
+    fields = by_form_only(extract_csv_fields(lines, needed), "year", "daysonmarket")
     is_record = ~is_blank() & ~is_header()
     counts = []
     for name, report in {"model": model_report, "city": city_report}.items():

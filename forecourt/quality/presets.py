@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.listings import price_band
 from forecourt.functions.logic import holds
+from forecourt.operators.casts import by_form_only
 from forecourt.operators.terms import explode_terms, piece_frequencies, top_term_lists
 from forecourt.plans import city_report, model_report
 from forecourt.sources.scratch import materialize
 
 
 def reconcile_model_presets(listings: DataFrame) -> DataFrame:
-    """Per preset of the model report: its groups, and the rows that it counts and discards."""
+    """Per preset of the model report: its groups, and the rows that it counts and discards.
+
+    Here a price written as `Infinity` is no number for any preset, so that they are judged alike.
+    """
+    price = F.when(~F.col("price").cast("string").rlike(r"\A *[+-]?Infinity *\z"), F.col("price"))
+    listings = by_form_only(listings, "year").withColumn("price", price)
     fields = {name: preset.read(listings) for name, preset in model_report.PRESETS.items()}
     readings = {name: (read.accepted, read.make, read.model) for name, read in fields.items()}
     return _reconcile(listings, readings, "model_groups")

@@ -1,8 +1,8 @@
 WITH checked AS (
     SELECT file_name, line = '' AS is_blank, starts_with(line, 'vin,back_legroom,') AS is_header,
         NOT is_blank AND NOT is_header AS is_record,
-        @number_or_nan(price) IS NOT NULL AND @integer(year) IS NOT NULL AS for_models,
-        for_models AND @integer(daysonmarket) IS NOT NULL AS for_cities
+        @number_or_nan(price) IS NOT NULL AND @is_integer(year) AS for_models,
+        for_models AND @is_integer(daysonmarket) AS for_cities
     FROM @line_fields
 )
 SELECT file_name, count(*) AS total_lines,

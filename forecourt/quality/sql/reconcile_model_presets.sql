@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT coalesce(make_name, '') AS make, coalesce(model_name, '') AS model, price,
-        make <> '' AND model <> '' AND TRY_CAST(@truncated(year) AS INTEGER) IS NOT NULL AS lenient,
-        @number_or_nan(price) IS NOT NULL AND @integer(year) IS NOT NULL AS strict
+        make <> '' AND model <> '' AND @number(year) IS NOT NULL AS lenient,
+        @number_or_nan(price) IS NOT NULL AND @is_integer(year) AS strict
     FROM raw_listings
 ), accepted AS (
     SELECT 'sql' AS preset, make, model FROM parsed WHERE lenient AND @number(price) IS NOT NULL

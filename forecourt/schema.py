@@ -24,6 +24,9 @@ LISTING_TYPES: dict[str, str] = dict(field.split() for field in LISTING_DDL.spli
 LISTING_COLUMNS = tuple(LISTING_TYPES)
 RAW_LISTING_DDL = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
 
+# The two names that the header of an export does not spell in lower case.
+EXPORT_SPELLINGS = {"iscab": "isCab", "trimid": "trimId"}
+
 # How the header line of an export begins.
 HEADER_PREFIX = "vin,back_legroom,"
 

@@ -4,20 +4,29 @@ Quotes are doubled by default, which most tools expect. Spark's own default is a
 `escape="\\\\"` for files that were written that way.
 """
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.records import QUOTE
 from forecourt.functions.text import null_to_empty
 from forecourt.operators.casts import cast_columns
-from forecourt.schema import LISTING_TYPES, RAW_LISTING_DDL
+from forecourt.schema import LISTING_COLUMNS, LISTING_TYPES, RAW_LISTING_DDL
 from forecourt.sources.folders import replacing_writer
 
 # A file with line breaks inside fields is read by one task, so written files are kept task-sized.
 RECORDS_PER_FILE = 250_000
 
+# Each different header gets a reader of its own. More than this means that files have none.
+MAX_HEADERS = 100
+
+
+class HeaderError(ValueError):
+    """The header of a CSV file does not name the columns that a job needs."""
+
 
 def scan_csv_inferred(
     spark: SparkSession, path: str, *, escape: str = QUOTE, multi_line: bool = True
@@ -27,13 +36,52 @@ def scan_csv_inferred(
 
 
 def scan_raw_listings(
-    spark: SparkSession, path: str, *, escape: str = QUOTE, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    *,
+    escape: str = QUOTE,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read headered listing files as 66 text columns. Empty fields are null.
+    """Read listing files as 66 text columns, each file by the names in its own header.
 
-    Turn `multi_line` off when no field holds a line break: large files are then split over tasks.
+    Names may come in any order and case. Other columns are ignored, and absent ones and empty
+    fields are null. A file that lacks a `required` column raises a `HeaderError`. Turn `multi_line`
+    off when no field holds a line break: large files are then split over tasks.
+    """
+    layouts, required, parts = _files_by_header(spark, path), list(required), []
+    for header, paths in layouts.items():
+        fields = next(csv.reader([header], escapechar=None if escape == QUOTE else escape))
+        position = {name.lower(): n for n, name in reversed(list(enumerate(fields)))}
+        if absent := [name for name in required if name not in position]:
+            raise HeaderError(f"the header of {min(paths)} lacks {', '.join(absent)}")
+        schema = ", ".join(f"_{n} string" for n in range(len(fields)))
+        rows = spark.read.csv(path, schema, header=True, escape=escape, multiLine=multi_line)
+        if len(layouts) > 1:
+            rows = rows.where(F.col("_metadata.file_path").isin(paths))
+        values = (f"_{position[n]}" if n in position else "string(null)" for n in LISTING_COLUMNS)
+        parts.append(rows.selectExpr(*values).toDF(*LISTING_COLUMNS))
+    return reduce(DataFrame.union, parts or [spark.createDataFrame([], RAW_LISTING_DDL)])
+
+
+def scan_written_listings(spark: SparkSession, path: str, *, escape: str = QUOTE) -> DataFrame:
+    """Read listing files that are known to have all 66 columns in order, as `write_csv` left them.
+
+    That saves the pass which looks for the headers.
     """
-    return spark.read.csv(path, RAW_LISTING_DDL, header=True, escape=escape, multiLine=multi_line)
+    return spark.read.csv(path, RAW_LISTING_DDL, header=True, escape=escape, multiLine=True)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths of the files that start with each line. Only a file's first block is read."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value <> ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    files = numbered.toDF("path", "line", "number").groupBy("path")
+    headers = files.agg(F.min_by("line", "number").alias("header")).groupBy("header")
+    layouts = dict(headers.agg(F.collect_list("path")).take(MAX_HEADERS + 1))
+    if len(layouts) > MAX_HEADERS:
+        raise HeaderError(f"the files of {path} start in more than {MAX_HEADERS} different ways")
+    return layouts
 
 
 def scan_listings(
@@ -76,10 +124,18 @@ def write_csv(rows: DataFrame, path: str, *, escape: str = QUOTE, trim: bool = F
     writer.options(**_csv_options(escape, trim)).csv(path, header=True)
 
 
-def write_lines(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write unquoted lines without a header in place of earlier output. Nulls are empty fields."""
+def write_lines(rows: DataFrame, path: str, separator: str = ",", *, quote: bool = False) -> None:
+    """Write lines without a header in place of earlier output. Nulls are empty fields.
+
+    With `quote`, a field that holds the separator or a quote is quoted, and can be read back.
+    """
     fields = (null_to_empty(F.col(name).cast("string")) for name in rows.columns)
-    replacing_writer(rows.select(F.concat_ws(separator, *fields)), path).text(path)
+    line = _csv_line(rows, separator) if quote else F.concat_ws(separator, *fields)
+    replacing_writer(rows.select(line), path).text(path)
+
+
+def _csv_line(rows: DataFrame, separator: str = ",") -> Column:
+    return F.to_csv(F.struct(*rows.columns), {**_csv_options(), "emptyValue": "", "sep": separator})
 
 
 def write_report(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
@@ -87,8 +143,7 @@ def write_report(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
 
     The header is a row that sorts first, so the write stays parallel at any size.
     """
-    line = F.to_csv(F.struct(*rows.columns), {**_csv_options(), "emptyValue": ""})
-    body = rows.select(F.lit(1).alias("_section"), *order_by, line.alias("_line"))
+    body = rows.select(F.lit(1).alias("_section"), *order_by, _csv_line(rows).alias("_line"))
     header = rows.sparkSession.range(1, numPartitions=1).select(
         F.lit(0).alias("_section"), F.lit(",".join(rows.columns)).alias("_line")
     )

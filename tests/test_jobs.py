@@ -8,10 +8,12 @@ import pytest
 
 from forecourt import city_band_report, model_stats
 from forecourt.cli import main
-from forecourt.plans import full_run, ladder, publishing
+from forecourt.plans import full_run, ladder, model_report, publishing
+from forecourt.plans.cleaning import cleaning_audit
 from forecourt.plans.sampling import stratified_subset
 from forecourt.quality import lines as line_checks
 from forecourt.quality.duplicates import latest_listing_per_vehicle
+from forecourt.quality.presets import reconcile_model_presets
 from forecourt.schema import LISTING_COLUMNS
 from forecourt.sources.catalog import scan_table
 from tests import awkward
@@ -33,17 +35,23 @@ def test_the_ladder_holds_exact_subsets_and_multiples(spark, tmp_path):
     raw = frame(spark, "raw_listings", [*rows, raw_listing(listing_id=99, price="call")])
     sizes = {"few": ladder.Size(rows=13), "all": ladder.Size(rows=50), "x3": ladder.Size(copies=3)}
     for _ in range(2):
-        ladder.write_ladder(raw, str(tmp_path), sizes)
+        counts = ladder.write_ladder(raw, str(tmp_path), sizes)
 
     ids = {n: Counter(row["listing_id"] for row in csv_records(tmp_path / n)) for n in sizes}
     assert ids["all"] == {str(n): 2 for n in range(20)}
     assert ids["x3"] == {str(n): 6 for n in range(20)}
     assert ids["few"].total() == 13 and ids["few"] <= ids["all"]
-    assert tuple(csv_records(tmp_path / "few")[0]) == LISTING_COLUMNS
-    counts = ladder.ladder_row_counts(spark, str(tmp_path), sizes)
+    header = list(csv_records(tmp_path / "few")[0])
+    assert tuple(map(str.lower, header)) == LISTING_COLUMNS and {"isCab", "trimId"} < set(header)
     assert_same_rows(counts, [("few", 13), ("all", 40), ("x3", 120)])
 
 
+def test_the_ladder_can_be_written_trimmed_and_with_backslashes(spark, tmp_path):
+    raw = frame(spark, "raw_listings", [raw_listing(description=' 18" rims ')])
+    ladder.write_ladder(raw, str(tmp_path), {"all": ladder.Size()}, escape="\\", trim=True)
+    assert ',"18\\" rims",' in written_lines(tmp_path / "all")[-1]
+
+
 def test_a_full_run_after_a_stop_equals_an_undisturbed_one(spark, tmp_path):
     raw = frame(spark, "raw_listings", awkward.raw_listings())
     outputs = ("cars_full", "cars_full_x5", full_run.MODEL_REPORT, full_run.CITY_REPORT)
@@ -159,6 +167,42 @@ def test_the_command_line_writes_reports_from_csv_files(spark, tmp_path, input_f
     assert [row["count"] for row in csv_records(everything / full_run.MODEL_REPORT)] == ["4"]
 
 
+def test_the_model_report_equals_that_of_a_full_run_with_infinite_prices(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(f"{HEADER}\n{csv_line()}\n{csv_line(price=math.inf)}\n")
+    main(["model-report", str(export), str(tmp_path / "alone")])
+    main(["run", str(export), str(tmp_path / "run"), "--dataset", "cars_full"])
+    report = csv_records(tmp_path / "alone")
+    assert report == csv_records(tmp_path / "run" / full_run.MODEL_REPORT)
+    assert [(row["count"], row["max_price"]) for row in report] == [("2", "Infinity")]
+
+
+@pytest.mark.parametrize(
+    ("command", "absent"),
+    [("ladder", "horsepower"), ("model-report", "model_name"), ("city-report", "description")],
+)
+def test_a_job_names_the_column_that_an_export_lacks(spark, tmp_path, command, absent):
+    (tmp_path / "export.csv").write_text(HEADER.replace(absent, "other") + f"\n{csv_line()}\n")
+    with pytest.raises(SystemExit, match=f"export.csv lacks {absent}$"):
+        main([command, str(tmp_path / "export.csv"), str(tmp_path / "output")])
+
+
+def test_comma_separated_model_lines_can_be_read_back(spark, tmp_path):
+    listings = frame(spark, "listings", [listing(make_name="", model_name='Comet, 18"')])
+    model_report.run_model_report(listings, str(tmp_path), "core")
+    expected = ["", 'Comet, 18"', "1", "15000.0", "15000.0", "15000.0", "2020"]
+    assert list(csv.reader(written_lines(tmp_path))) == [expected]
+
+
+def test_the_audits_take_a_year_of_any_size_for_a_number(spark):
+    huge = {"year": "9" * 11, "daysonmarket": "9" * 30}
+    raw = frame(spark, "raw_listings", [raw_listing(**huge)])
+    lines = line_checks.line_audit(frame(spark, "listing_lines", line_rows(csv_line(**huge))))
+    assert_same_rows(lines.select("model_valid", "city_valid"), [(1, 1)])
+    assert_same_rows(cleaning_audit(raw).select("valid_rows", "bad_year"), [(1, 0)])
+    assert_same_rows(reconcile_model_presets(raw).select("discarded_rows"), [(0,)] * 4)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert "stock_aging" in capsys.readouterr().out

@@ -28,6 +28,20 @@ def test_listings_survive_a_trip_through_csv(spark, tmp_path, escape):
     assert_same_rows(files.scan_listings(spark, str(tmp_path), escape=escape), listings)
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_export_is_read_by_its_own_header(spark, tmp_path, multi_line):
+    (tmp_path / "whole.csv").write_text(f"{HEADER}\n{csv_line(city='Whole')}\n")
+    (tmp_path / "narrow one.csv").write_text('\ufeffPRICE,"City",colour\r\n5,"Narrow, 1",red\r\n')
+    (tmp_path / "no_price.csv").write_text("\nyear,city\n2001,Late\n2002\n")
+    (tmp_path / "empty.csv").write_text("")
+
+    rows = files.scan_raw_listings(spark, str(tmp_path), ["city"], multi_line=multi_line)
+    expected = [("Whole", "15000.0", "2020"), ("Narrow, 1", "5", None), ("Late", None, "2001")]
+    assert_same_rows(rows.select("city", "price", "year"), [*expected, (None, None, "2002")])
+    with pytest.raises(files.HeaderError, match="no_price.csv lacks price"):
+        files.scan_raw_listings(spark, str(tmp_path), ["city", "price"])
+
+
 def test_csv_parts_have_headers_and_replace_earlier_ones(spark, tmp_path):
     files.write_csv(spark.range(100, numPartitions=5), str(tmp_path))
     files.write_csv(spark.range(2, numPartitions=2), str(tmp_path))
@@ -150,6 +164,36 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, max_changes):
     assert_same_rows(table.read(before="b2"), [("a", 2), (None, 1)])
 
 
+def numbered(spark, *bounds):
+    return spark.range(*bounds).selectExpr("string(id) AS key", "int(id) AS value")
+
+
+def test_a_search_opens_and_a_compaction_rewrites_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2, buckets=8)
+    table.replace(numbered(spark, 1000), "start")
+    before = set(table.read().inputFiles())
+    found = table.rows_for(pairs(spark, ("7", 0)))
+    assert_same_rows(found, [("7", 7)])
+    assert (len(before), len(found.inputFiles())) == (8 + 1, 1 + 1)
+    assert_same_rows(table.rows_for(numbered(spark, 500, 2000)), numbered(spark, 500, 1000))
+
+    for value in (1, 2):
+        table.upsert(pairs(spark, ("7", value)), f"b{value}")
+    reopened = KeyedTable(spark, str(tmp_path), ["key"], buckets=3)
+    assert len(before & set(reopened.read().inputFiles())) == 7
+    assert_same_rows(reopened.rows_for(numbered(spark, 6, 9)), [("6", 6), ("7", 2), ("8", 8)])
+
+
+def test_a_hot_key_of_a_table_is_spread_over_tasks(spark, tmp_path, as_if_huge):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), ["key"])
+    table.replace(session.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id"), "start")
+    table.upsert(session.range(1, 3).selectExpr("id AS key", "id"), "next")
+    sizes = table.read().groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 9000 and sizes.max() < 2500
+
+
 def test_a_failed_write_leaves_the_old_table_whole(spark, tmp_path):
     def reopened():
         return KeyedTable(spark, str(tmp_path), ["key"])

@@ -1,11 +1,9 @@
 """Loading dropped-off CSV files over many runs, so that no content is loaded twice."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.records import BACKSLASH, QUOTE, record_values, split_records
+from forecourt.functions.records import in_own_dialect, record_values, split_records
 from forecourt.operators.joins import lookup
 from forecourt.operators.lines import with_raw_listing
 from forecourt.sources.batches import BatchLog
@@ -76,14 +74,10 @@ class FileLoader:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """The records after the header of each file, read by the file's own `escape_char`."""
-
-    def in_dialect(parse: Callable[[Column, str], Column], column: str) -> Column:
-        text, backslashed = F.col(column), F.col("escape_char") == BACKSLASH
-        return F.when(backslashed, parse(text, BACKSLASH)).otherwise(parse(text, QUOTE))
-
-    numbered = F.posexplode(in_dialect(split_records, "content")).alias("record_no", "record")
+    split = in_own_dialect(split_records, F.col("content"))
+    numbered = F.posexplode(split).alias("record_no", "record")
     records = files.select("file_id", "escape_char", numbered).where(F.col("record_no") > 0)
     # One file may hold a large part of all records, so they are dealt out before the costly step.
     balanced = records.hint("rebalance")
-    fields = with_raw_listing(balanced, in_dialect(record_values, "record"))
+    fields = with_raw_listing(balanced, in_own_dialect(record_values, F.col("record")))
     return fields.drop("escape_char", "record")

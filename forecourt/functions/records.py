@@ -7,6 +7,8 @@ text after the closing quote belongs to the field, and quoting left open ends wi
 All repetitions are possessive, so matching is linear and needs no stack on long descriptions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,9 @@ def split_records(content: Column, escape: str = QUOTE) -> Column:
     field = _quoted_part(escape) + r"(?:[^,\r\n]++|\r(?!\n))*+"
     pattern = rf"({field}(?:,{field})*+)(?:\r?\n|\z)"
     return F.array_remove(F.regexp_extract_all(content, F.lit(pattern), 1), "")
+
+
+def in_own_dialect(parse: Callable[[Column, str], Column], text: Column) -> Column:
+    """Apply one of the functions above with the escape that the row's `escape_char` names."""
+    backslashed = F.col("escape_char") == BACKSLASH
+    return F.when(backslashed, parse(text, BACKSLASH)).otherwise(parse(text, QUOTE))

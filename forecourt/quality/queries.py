@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.quality import duplicates, lines, presets, profiling, specs, spellings
+from forecourt.quality import (
+    duplicates,
+    exports,
+    lines,
+    presets,
+    profiling,
+    recovery,
+    specs,
+    spellings,
+)
+from forecourt.schema import COHORT
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import read_table
 
@@ -16,6 +26,27 @@ def load_lines_with_quarantine(
     return lines.load_lines_with_quarantine(given, folder)
 
 
+def load_exports_by_header(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Load the dropped-off exports, each by its own header, and give what the reports use."""
+    folder = folder or scratch_folder(spark, "loaded-exports")
+    loaded = exports.load_exports_by_header(read_table(spark, data_dir, "listing_files"), folder)
+    return loaded.select("file_id", "vin", "city", *COHORT, "price", "daysonmarket", "description")
+
+
+def recover_broken_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The records of the CSV lines, rejoined across line breaks and read in each file's dialect."""
+    folder = folder or scratch_folder(spark, "recovered")
+    given = read_table(spark, data_dir, "listing_lines", spread=True)
+    return recovery.recover_broken_records(given, folder).select(
+        *("line_id", "file_name", "dialect", "num_lines"),
+        *("city", "description", "make_name", "model_name", "price", "year"),
+    )
+
+
 def line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, the records that the line-based reports use and discard."""
     return lines.line_audit(read_table(spark, data_dir, "listing_lines", spread=True))

@@ -5,7 +5,7 @@ A job goes on from its state in `folder`, or else starts afresh in the shared fo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.feed import history
+from forecourt.feed import bridge, drift, history, survival
 from forecourt.feed.city_totals import StoredCityReport
 from forecourt.feed.drop_box import FileLoader
 from forecourt.feed.model_totals import ModelTotals
@@ -62,3 +62,20 @@ def daily_stock_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and mean price of each band's stock at the end of every day of the feed."""
     listings = read_table(spark, data_dir, "listings")
     return history.daily_stock_by_band(listings, read_table(spark, data_dir, "listing_feed"))
+
+
+def stock_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movements that lead from each city's opening stock value to its closing one."""
+    listings = read_table(spark, data_dir, "listings")
+    return bridge.stock_value_bridge(listings, read_table(spark, data_dir, "listing_feed"))
+
+
+def time_on_market_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per make and band, the share of new listings that is still on offer after each day."""
+    return survival.time_on_market_curves(read_table(spark, data_dir, "listing_feed"))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's new listings differ from the crawl, column by column."""
+    listings = read_table(spark, data_dir, "listings")
+    return drift.feed_drift(listings, read_table(spark, data_dir, "listing_feed"))

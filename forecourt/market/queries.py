@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.market import city_index, dealers, equipment, places, prices, stock, trends
+from forecourt.market import (
+    alternatives,
+    city_index,
+    dealers,
+    equipment,
+    places,
+    prices,
+    stock,
+    trends,
+)
 from forecourt.sources.tables import read_table
 
 
@@ -99,3 +108,8 @@ def market_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each city is for the same models and years."""
     return city_index.city_price_index(read_table(spark, data_dir, "listings"))
+
+
+def recommend_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's five most similar offers of other makes with the same body type."""
+    return alternatives.recommend_alternatives(read_table(spark, data_dir, "listings"))

@@ -15,15 +15,20 @@ QUERIES = all_queries()
 SQL = expected_sql()
 
 # Estimates, samples and learned models have no single right answer, and have tests of their own.
+# So have the jobs that a plain loop states better than SQL does.
 WITHOUT_SQL = {
     "approx_band_limits",
     "approx_distinct_vehicles",
     "approx_frequent_terms",
+    "build_listing_warehouse",
     "city_price_index",
     "description_topics",
+    "load_exports_by_header",
     "predict_band_from_words",
     "predict_price",
     "predict_slow_sellers",
+    "recommend_alternatives",
+    "recover_broken_records",
     "stratified_subset",
     "vehicle_segments",
 }
@@ -36,6 +41,7 @@ SIZE_DEPENDENT = [
     "dealer_networks",
     "dealer_scorecard",
     "description_vocabulary",
+    "feed_drift",
     "fill_engine_specs",
     "frequent_option_sets",
     "key_spelling_variants",
@@ -54,6 +60,7 @@ SIZE_DEPENDENT = [
     "stream_deal_alerts",
     "stream_price_drops",
     "stream_time_to_removal",
+    "time_on_market_curves",
 ]
 
 

@@ -9,14 +9,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import skew
+from forecourt.market.alternatives import AMOUNTS, recommend_alternatives
+from forecourt.market.places import nearby_comparables
+from forecourt.operators import queries, skew
 from forecourt.operators.components import with_components
 from forecourt.operators.joins import lookup
+from forecourt.operators.nearest import nearest_of_other_kinds
 from forecourt.operators.ordered import walk_groups
 from forecourt.operators.proximity import EARTH_RADIUS_KM, neighbours_within
 from forecourt.operators.quantiles import lower_medians, quantiles
 from forecourt.operators.scaling import Subsets, expand_copies, replicate
-from tests.comparison import assert_same_rows
+from forecourt.sources.tables import read_table
+from tests.builders import deliver, frame, listing
+from tests.comparison import assert_same_rows, rows_of
 
 
 def skewed_keys(count):
@@ -172,6 +177,69 @@ def test_a_dense_town_is_not_paired_up(spark):
     assert rows < pairs / 20
 
 
+def test_an_absurd_price_does_not_wipe_out_its_comparables(spark):
+    prices = enumerate([1e22, 15000.0, 1e-22])
+    rows = [listing(listing_id=n, price=price, latitude=0, longitude=n / 3) for n, price in prices]
+    means = nearby_comparables(frame(spark, "listings", rows)).drop("price")
+    assert_same_rows(means, [(0, 1, 15000.0), (1, 2, 5e21), (2, 1, 15000.0)])
+
+
+def assert_nearest(points, found, k):
+    """`points` has a name, a group, a kind and coordinates; `found` their ranked neighbours."""
+    names, groups, kinds = (points.iloc[:, n].to_numpy() for n in range(3))
+    places, number = points.iloc[:, 3:].to_numpy(), {name: n for n, name in enumerate(names)}
+    expected = []
+    for n, name in enumerate(names):
+        others = places[(groups == groups[n]) & (kinds != kinds[n])]
+        distances = np.sort(np.linalg.norm(others - places[n], axis=1))[:k].tolist()
+        expected += [(int(name), rank, distance) for rank, distance in enumerate(distances, 1)]
+    found = rows_of(found)
+    assert_same_rows([(name, rank, far) for name, rank, _, far in found], expected, 1e-6)
+    assert len({(name, other) for name, _, other, _ in found}) == len(found)
+    for name, _, other, distance in found:
+        a, b = number[name], number[other]
+        assert groups[a] == groups[b] and kinds[a] != kinds[b]
+        assert math.isclose(math.dist(places[a], places[b]), distance, rel_tol=1e-6)
+
+
+def test_nearest_points_of_other_kinds_equal_all_pairs(spark, any_size):
+    rng = random.Random(6)
+    rows = [("mixed", f"kind{rng.randrange(4)}", rng.gauss(0, 1), rng.random()) for _ in range(400)]
+    rows += [("mixed", "crowd", rng.gauss(9, 0.01), rng.gauss(9, 0.01)) for _ in range(400)]
+    rows += [("mixed", "copied", 0.0, 0.5)] * 300 + [("alone", "a", 0.0, 0.0)] * 2
+    rows += [("few", kind, 1.0, 1.0) for kind in "aab"]
+    schema = "name long, part string, kind string, x double, y double"
+    points = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], schema)
+    found = nearest_of_other_kinds(points, "part", "kind", "name", ["x", "y"], k=3)
+    assert_nearest(points.toPandas(), found, k=3)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_alternatives_are_the_nearest_offers_of_other_makes(spark, request, folder):
+    listings = read_table(spark, request.getfixturevalue(folder), "listings")
+    axes, labels = [*AMOUNTS, "year"], ["body_type", "make_name"]
+    rows = listings.select("listing_id", *labels, *axes).toPandas()
+    rows = rows.replace(np.inf, np.nan).dropna().query("price > 0 & horsepower > 0 & mileage >= 0")
+    rows = rows.sort_values(axes + labels).drop_duplicates("listing_id")
+    values = rows[axes].assign(**np.log1p(rows[list(AMOUNTS)]))
+    rows[axes] = (values - values.mean()) / values.std(ddof=0)
+    assert_nearest(rows, recommend_alternatives(listings), k=5)
+
+
+def test_a_report_is_sorted(spark, sample_dir):
+    keys = [row[:2] for row in queries.sort_report(spark, sample_dir).collect()]
+    assert keys == sorted(keys, key=lambda key: [(value is not None, value) for value in key])
+
+
+def test_the_small_dataset_has_the_lowest_ids(spark, tmp_path, capsys):
+    for start in (1, 0):
+        deliver(tmp_path, "listings", [listing(listing_id=-n) for n in range(start, 12_000, 2)])
+    subset = queries.take_subset(spark, str(tmp_path))
+    assert sorted(subset.toArrow()["listing_id"].to_pylist()) == list(range(-11_999, -1_999))
+    subset.explain()
+    assert "TakeOrderedAndProject" in capsys.readouterr().out
+
+
 def test_replicate_multiplies_every_row(spark):
     rows = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
     assert Counter(row.key for row in replicate(rows, 3).collect()) == {"a": 6, None: 3}

@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored below `folder`, and read from there."""
+    """Apply the stages to `documents`. Each result is stored below `folder` and read back."""
     folder = folder or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents", spread=True)
     for name, apply in STAGES:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from forecourt.llm.arrays import offsets_of, run_offsets
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import LookupTable
 from forecourt.operators.skew import spare_name
 
 # The text that is worked on at once. The arrays made from it should stay in the processor's cache.
@@ -69,7 +69,9 @@ def with_block_results(
     return computed.drop(*result.names).withColumnsRenamed(spare)
 
 
-def attach(docs: DataFrame, table: DataFrame, how: str = "left", /, **keys: Column) -> DataFrame:
+def attach(
+    docs: DataFrame, table: DataFrame, how: str = "left", may_broadcast: bool = True, **keys: Column
+) -> DataFrame:
     """Join `docs` with a `table` that has one row per key, at any size and skew.
 
     `keys` gives for each key column of the table its value in a document. The table's other
@@ -78,8 +80,8 @@ def attach(docs: DataFrame, table: DataFrame, how: str = "left", /, **keys: Colu
     spare = {name: spare_name(name) for name in keys}
     keyed = docs.select("*", *(value.alias(spare[name]) for name, value in keys.items()))
     keyed = keyed.drop(*(name for name in table.columns if name not in keys))
-    joined = lookup(keyed, table.withColumnsRenamed(spare), list(spare.values()), how)
-    return joined.drop(*spare.values())
+    stored = LookupTable(table.withColumnsRenamed(spare), list(spare.values()), may_broadcast)
+    return stored.join_to(keyed, how).drop(*spare.values())
 
 
 def keep_where(

@@ -24,7 +24,7 @@ from forecourt.llm.frames import attach, text_or_empty
 from forecourt.llm.spans import merge_spans, or_no_spans, parts_between, span_lists
 from forecourt.llm.suffixes import bucket_pointers
 from forecourt.llm.texts import flat_bytes
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import LookupTable, lookup
 from forecourt.sources.scratch import materialize_measured, stage
 
 MIN_BYTES = 200
@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     data = text_or_empty().cast("binary")
     chunks = _chunks(docs.withColumns(key).select(*key, data.alias("text")), min_bytes)
     spans = span_lists(_repeated(_shards(chunks, min_bytes), min_bytes), _TEXT_KEY, "removed_spans")
-    marked = attach(docs, spans, **key).withColumn("removed_spans", or_no_spans("removed_spans"))
+    marked = attach(docs, spans, may_broadcast=False, **key)
+    marked = marked.withColumn("removed_spans", or_no_spans("removed_spans"))
     parts = parts_between(F.col("kept"), F.col("removed_spans")).cast("array<string>")
     return marked.withColumn("kept", data).withColumn("kept", F.concat_ws("", parts).cast("binary"))
 
@@ -92,7 +93,8 @@ def _shards(chunks: DataFrame, width: int) -> DataFrame:
         text = F.substring("text", cut["start"] + 1, cut["length"]).alias("text")
         return F.struct(cut["shard"].alias("shard"), cut["piece"].alias("piece"), offset, text)
 
-    return lookup(chunks, cuts, ["owner"]).select(*_TEXT_KEY, F.inline(F.transform("cuts", stretch)))
+    wanted = LookupTable(cuts, ["owner"], may_broadcast=False).join_to(chunks)
+    return wanted.select(*_TEXT_KEY, F.inline(F.transform("cuts", stretch)))
 
 
 def _repeated(stretches: DataFrame, width: int) -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import offsets_of, row_sums
-from forecourt.llm.frames import ARROW_BATCH_BYTES, with_block_results
-from forecourt.llm.prefixes import NO_PIECE, PairMemo, PieceAutomaton, PrefixTrie
+from forecourt.llm.frames import with_block_results
+from forecourt.llm.prefixes import NO_PIECE, TRIE_TEXT_BYTES, PairMemo, PieceAutomaton, PrefixTrie
 from forecourt.llm.texts import cut_bytes, flat_bytes
 from forecourt.llm.vocabulary import BPE, BYTE, CONTROL, SPACE, UNKNOWN, Vocabulary
 
@@ -33,7 +33,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Of merges with equal scores the leftmost comes first. Each row is encoded by itself.
     """
     encoder = Encoder(vocabulary)
-    return with_block_results(docs, "text", encoder, "ids array<int>", ARROW_BATCH_BYTES)
+    return with_block_results(docs, "text", encoder, "ids array<int>", TRIE_TEXT_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import row_sums
-from forecourt.llm.frames import ARROW_BATCH_BYTES, with_block_results
-from forecourt.llm.prefixes import NO_PIECE, PieceAutomaton, PrefixTrie
+from forecourt.llm.frames import with_block_results
+from forecourt.llm.prefixes import NO_PIECE, TRIE_TEXT_BYTES, PieceAutomaton, PrefixTrie
 from forecourt.llm.vocabulary import UNIGRAM, Vocabulary
 
 # How much less likely than the rarest piece SentencePiece takes an unknown character to be.
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     zero. Each row is counted by itself, repeated or not.
     """
     schema = "n_pre_tokens bigint, n_tokens bigint, log_probability double"
-    return with_block_results(docs, "text", TokenCounter(vocabulary), schema, ARROW_BATCH_BYTES)
+    return with_block_results(docs, "text", TokenCounter(vocabulary), schema, TRIE_TEXT_BYTES)
 
 
 def log_probabilities(vocabulary: Vocabulary) -> dict[str, float]:

@@ -40,7 +40,7 @@ class CountTree:
             self._levels.insert(0, boxes)
 
     def candidates(self, probe: int, percent: int) -> np.ndarray:
-        """All sets whose bound lets them be `percent` similar to the set number `probe`."""
+        """All other sets whose bound lets them be `percent` similar to the set number `probe`."""
         point, size = self.points[probe], self.sizes[probe]
         boxes = np.zeros(1, np.int64)
         for corners, smallest in self._levels:

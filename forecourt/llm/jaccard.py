@@ -99,8 +99,11 @@ class JaccardJoin:
         owned = docs.where(F.col("doc_id").isNotNull()).withColumnRenamed("doc_id", "owner")
         shared = shared_marks(owned, partial(shingles.shingle_marks, length=self.words))
         shared = shared.withColumnsRenamed({"owner": "doc_id", "leader": "cell"})
-        representatives = self._members.where(F.col("doc_id") == F.col("representative"))
-        sizes = representatives.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+        # An id with several different texts ties their groups together, so it is compared too.
+        speaks = F.bool_or(F.col("doc_id") == F.col("representative"))
+        compared = speaks | (F.min("representative") < F.max("representative"))
+        smallest = F.when(compared, F.min("n_shingles")).alias("size")
+        sizes = self._members.groupBy("doc_id").agg(smallest).dropna()
 
         # `reach` is the most that a set can share with one whose first common shingle lies here.
         last_first = Window.partitionBy("doc_id").orderBy(F.desc("commonness"), F.desc("cell"))

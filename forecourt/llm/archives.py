@@ -118,8 +118,9 @@ def read_records(index: DataFrame) -> DataFrame:
     ranges = index.select("package", part, "start", "length")
     # The index is far smaller than the work that it stands for, so Spark must not merge tasks.
     spark = index.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = ranges.repartition(max(tasks, spark.sparkContext.defaultParallelism), "package", "part")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = ranges.repartition(tasks, "package", "part")
     return spread.groupBy("package", "part").applyInArrow(_read_part, schema)
 
 

@@ -71,7 +71,8 @@ def _in_shards(docs: DataFrame, items: DataFrame, window: int, shards: int) -> D
     def hits_of(shard: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         hit = _search(docs.select("text"), part, window).where(F.size("hit_spans") > 0)
-        return stage(hit.select(content_address().alias("blob"), "hit_spans", "item_ids").distinct())
+        blob = content_address().alias("blob")
+        return stage(hit.select(blob, "hit_spans", "item_ids").distinct())
 
     hits = reduce(DataFrame.unionByName, map(hits_of, range(shards)))
     spans = span_lists(hits.select("blob", F.inline("hit_spans")), ["blob"], "hit_spans")

@@ -135,7 +135,8 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, min_score: float =
     lettered = docs.where(_has_letter())
     if not model.languages:
         return lettered
-    return keep_where(lettered, partial(predict_languages, model=model), F.col("score") >= min_score)
+    predict = partial(predict_languages, model=model)
+    return keep_where(lettered, predict, F.col("score") >= min_score)
 
 
 def character_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

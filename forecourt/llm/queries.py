@@ -32,7 +32,7 @@ def _joined(values: Column) -> Column:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that lie in ten-word passages of the benchmark, and of which items."""
+    """Per document, the words in ten-word passages of the benchmark, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",

@@ -122,7 +122,8 @@ class SecretLedger:
 
     def _unseen(self, blobs: DataFrame) -> DataFrame:
         """Each offered `blob` with the `rules` that it still needs, if there are any."""
-        done = self._log.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
+        scans = self._log.read().groupBy("blob")
+        done = scans.agg(F.flatten(F.collect_list("rules")).alias("done"))
         needed = F.array_except(self._keys(), F.coalesce("done", F.array())).alias("rules")
         offered = blobs.select("blob").distinct().join(done, "blob", "left")
         return offered.select("blob", needed).where(F.size("rules") > 0)

@@ -65,8 +65,8 @@ def awkward_texts():
     return [
         *(None, "", " \t\n", "x", "12 34 !!", "\0", "▁ ▁▁a  b   ", "😀 汉字    İß�"),
         *("one two three four", "ONE  two\nthree four", "one two three four five", "É a", "é a"),
-        *(base, base, base.upper(), edited(base, 60), edited(base, 20, 60), edited(base, 5, 25, 45)),
-        *(edited(base, 20, 40, 60, 80), edited(base, *range(0, 120, 9))),
+        *(base, base, base.upper(), edited(base, 60), edited(base, 20, 60)),
+        *(edited(base, 5, 25, 45), edited(base, 20, 40, 60, 80), edited(base, *range(0, 120, 9))),
         *(f"{prose(n, 90)} {passage} {prose(-n - 1000, 80)}" for n in range(4)),
         *("a" * 199, "b" * 200, "c" * 201, "é" * 150, "be " * 400, "ab" * 20_000, " " * 70 + "x"),
         f"{prose('leak', 40)} {prose('item', 25).title().replace(' ', ', ')}. {prose('end', 9)}",

@@ -46,7 +46,8 @@ def result_of(spark, corpora, started, folder):
 
 
 def test_benchmark_overlap(result_of, folder, docs):
-    expected = brute_force.benchmark_overlap(docs, read_rows(folder, "benchmark", "item_id", "text"))
+    items = read_rows(folder, "benchmark", "item_id", "text")
+    expected = brute_force.benchmark_overlap(docs, items)
     assert_same_rows(result_of(queries.benchmark_overlap), list(expected))
 
 

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.records import BACKSLASH, QUOTE
 from forecourt.operators.lines import listing_records
 from forecourt.plans import city_report, cleaning, full_run, ladder, model_report
-from forecourt.registry import all_queries
+from forecourt.registry import Query, all_queries
 from forecourt.schema import LISTING_COLUMNS
 from forecourt.session import build_session
 from forecourt.sources import catalog, files
@@ -22,9 +22,9 @@ from forecourt.sources.tables import write_table
 _MISTAKES = (AnalysisException, FileExistsError, files.HeaderError, full_run.ReconciliationError)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    """Run one command: of the listing jobs, or of another `parser`."""
+    args = (parser or _parser()).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     try:
@@ -55,12 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(command)
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(command=command)
-        return added
-
+    add = partial(_add_command, commands)
     add("run", _run, job).add_argument(
         "--dataset", choices=ladder.LADDER, default=full_run.DEFAULT_DATASET
     )
@@ -73,19 +68,32 @@ def _parser() -> argparse.ArgumentParser:
     add("city-report", _city_report, job).add_argument(
         "--preset", choices=city_report.PRESETS, default="sql"
     )
-    add("list", _list)
-    query = add("query", _query)
-    query.add_argument("name", type=_known_query, help="see the command `list`")
-    query.add_argument("data_dir", help="a folder with listings.parquet and the other tables")
+    add_query_commands(commands, all_queries())
+    return parser
+
+
+def add_query_commands(commands, queries: Mapping[str, Query]) -> None:
+    """Give a parser's `commands` those that list and run `queries`."""
+
+    def known_query(name: str) -> str:
+        if name not in queries:
+            raise argparse.ArgumentTypeError(f"unknown query {name!r}; see the command `list`")
+        return name
+
+    _add_command(commands, "list", _list).set_defaults(queries=queries)
+    query = _add_command(commands, "query", _query)
+    query.set_defaults(queries=queries)
+    query.add_argument("name", type=known_query, help="see the command `list`")
+    query.add_argument("data_dir", help="a folder with each table as NAME.parquet")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
     query.add_argument("--folder", help="where a job keeps its files and its state between runs")
-    return parser
 
 
-def _known_query(name: str) -> str:
-    if name not in all_queries():
-        raise argparse.ArgumentTypeError(f"unknown query {name!r}; see the command `list`")
-    return name
+def _add_command(commands, name: str, command, *parents) -> argparse.ArgumentParser:
+    summary = inspect.getdoc(command)
+    added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    added.set_defaults(command=command)
+    return added
 
 
 def _read(spark: SparkSession, args: argparse.Namespace, needed: Sequence[str]) -> DataFrame:
@@ -128,15 +136,15 @@ def _city_report(args: argparse.Namespace) -> None:
     city_report.run_city_report(listings, args.output, args.preset)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
+    for name, query in args.queries.items():
         print(f"{name:<30} {inspect.getdoc(query)}")
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    query = all_queries()[args.name]
+    query = args.queries[args.name]
     if args.folder:
         if "folder" not in inspect.signature(query).parameters:
             raise SystemExit(f"{args.name} keeps no files, so it takes no --folder")

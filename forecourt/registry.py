@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,13 @@ def all_queries() -> dict[str, Query]:
     Those that write files or keep state also take the `folder` for them.
     """
     modules = (import_module(f"forecourt.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines itself."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

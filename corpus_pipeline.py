@@ -4,6 +4,8 @@ Each stage takes a session, what the stage before has kept, and the data folder.
 return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.language import drop_undetermined, fit_language_model
 from forecourt.llm.secrets import SecretLedger
 from forecourt.llm.vocabulary import Vocabulary, default_model_path
+from forecourt.session import build_session
 from forecourt.sources.folders import join_path
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import read_table, write_table
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, apply in STAGES:
         docs = write_table(apply(spark, docs, sf_dir), join_path(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="gets a subfolder per stage; earlier results are replaced")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output)

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import mix, run_offsets
+from forecourt.llm.arrays import mix, ranges, run_offsets
 from forecourt.llm.frames import ARROW_BATCH_BYTES, blocks, limit_arrow_batches
 from forecourt.llm.texts import cut_bytes, flat_bytes
 
@@ -47,13 +47,16 @@ def shared_marks(texts: DataFrame, marker: Marker, details: Sequence[str] = ())
     hot = spark.sparkContext.broadcast(hot)
 
     packs = ", ".join(f"{name} binary" for name in ("key", "owner", *details))
-    packed = texts.mapInArrow(partial(_pack, marker, hot, buckets), f"bucket bigint, {packs}")
+    packed = texts.mapInArrow(partial(_pack, marker, hot, buckets), f"bucket int, {packs}")
     result = ["owner bigint", *(f"{name} int" for name in details), "leader bigint, commonness int"]
 
     def count_bucket(bucket: pa.Table) -> pa.Table:
         return _count(bucket, details, hot)
 
-    return packed.groupBy("bucket").applyInArrow(count_bucket, ", ".join(result))
+    # Buckets are of equal size, so dealing them out in turn is more even than hashing them.
+    tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = packed.repartitionById(tasks, "bucket").groupBy("bucket")
+    return dealt.applyInArrow(count_bucket, ", ".join(result))
 
 
 def _marks(marker: Marker, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -94,7 +97,7 @@ def _pack(marker: Marker, hot: Broadcast, buckets: int, batches) -> Iterator[pa.
     for marks in _marks(marker, batches):
         hashes = marks.pop("hash")
         key = hashes.astype(np.uint32)
-        bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+        bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
 
         suspects = np.flatnonzero(maybe_hot[hashes >> 42])
         places = np.searchsorted(hot_hashes, hashes[suspects], "right") - 1
@@ -105,18 +108,40 @@ def _pack(marker: Marker, hot: Broadcast, buckets: int, batches) -> Iterator[pa.
 
         order = np.argsort(bucket.astype(np.min_scalar_type(-buckets - 1)), kind="stable")
         offsets = run_offsets(bucket[order])
-        packs = {
-            name: cut_bytes(values[order], offsets * values.itemsize).cast(pa.binary())
-            for name, values in {"key": key, **marks}.items()
-        }
+        columns = {"key": key, **marks}
+        packs = {name: _packed(values[order], offsets) for name, values in columns.items()}
         yield pa.record_batch({"bucket": bucket[order[offsets[:-1]]], **packs})
 
 
-def _count(bucket: pa.Table, details: Sequence[str], hot: Broadcast) -> pa.Table:
-    def unpack(name: str, dtype: type) -> np.ndarray:
-        return flat_bytes(bucket[name].combine_chunks())[0].view(dtype)
+def _plane_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where each byte of the values lies: a pack has all first bytes, then all second, and so on.
+
+    Neighbouring owners differ only in their low bytes, so the shuffle compresses the others away.
+    """
+    sizes = np.diff(offsets)
+    places, step = ranges(offsets[:-1] * width, sizes), np.repeat(sizes, sizes)
+    for _ in range(width):
+        yield places
+        places += step
+
 
-    keys, owners = unpack("key", np.uint32), unpack("owner", np.int64)
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    width, data = values.itemsize, np.empty(values.nbytes, np.uint8)
+    for byte, places in enumerate(_plane_places(offsets, width)):
+        data[places] = values.view(np.uint8)[byte::width]
+    return cut_bytes(data, offsets * width).cast(pa.binary())
+
+
+def _unpacked(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    data, offsets = flat_bytes(packs.combine_chunks())
+    width, values = np.dtype(dtype).itemsize, np.empty_like(data)
+    for byte, places in enumerate(_plane_places(offsets // width, width)):
+        values[byte::width] = data[places]
+    return values.view(dtype)
+
+
+def _count(bucket: pa.Table, details: Sequence[str], hot: Broadcast) -> pa.Table:
+    keys, owners = _unpacked(bucket["key"], np.uint32), _unpacked(bucket["owner"], np.int64)
     if bucket["bucket"][0].as_py() < 0:
         shared, counts, leaders = slice(None), hot.value["count"][keys], hot.value["leader"][keys]
     else:
@@ -130,7 +155,7 @@ def _count(bucket: pa.Table, details: Sequence[str], hot: Broadcast) -> pa.Table
     return pa.table(
         {
             "owner": owners[shared],
-            **{name: unpack(name, np.int32)[shared] for name in details},
+            **{name: _unpacked(bucket[name], np.int32)[shared] for name in details},
             "leader": leaders,
             "commonness": np.log2(counts).astype(np.int32),
         }

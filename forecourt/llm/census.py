@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import mix, ranges, run_offsets
-from forecourt.llm.frames import ARROW_BATCH_BYTES, blocks, limit_arrow_batches
+from forecourt.llm.frames import ARROW_BATCH_BYTES, BLOCK_BYTES, blocks, limit_arrow_batches
 from forecourt.llm.texts import cut_bytes, flat_bytes
 
 MARKS_PER_BUCKET = 500_000
@@ -40,9 +40,8 @@ def shared_marks(texts: DataFrame, marker: Marker, details: Sequence[str] = ())
     so a passage that the same texts share has one leader throughout.
     """
     spark = texts.sparkSession
-    limit_arrow_batches(spark)
     texts = texts.select("owner", "text")
-    total, hot = _sample(texts, marker)
+    total, hot = frequent_marks(texts, marker, SAMPLE_FRACTION, MIN_HOT_IN_SAMPLE)
     buckets = max(spark.sparkContext.defaultParallelism, total // MARKS_PER_BUCKET + 1)
     hot = spark.sparkContext.broadcast(hot)
 
@@ -59,42 +58,52 @@ def shared_marks(texts: DataFrame, marker: Marker, details: Sequence[str] = ())
     return dealt.applyInArrow(count_bucket, ", ".join(result))
 
 
-def _marks(marker: Marker, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """The marks of a few megabytes of text at a time, with `owner` in place of `row`."""
-    for batch in batches:
-        for portion in (batch[part] for part in blocks(batch["text"], ARROW_BATCH_BYTES)):
-            found = []
-            for block in blocks(portion["text"]):
-                marks = marker(portion["text"][block])
-                owners = portion["owner"][block].to_numpy()[marks.pop("row")]
-                found.append({"owner": owners, **marks})
-            yield {name: np.concatenate([marks[name] for marks in found]) for name in found[0]}
-
+def frequent_marks(
+    texts: DataFrame, marker: Marker, fraction: float, min_seen: int
+) -> tuple[int, dict[str, np.ndarray]]:
+    """From a `fraction` of the texts: about how many marks all have, and the hot hashes.
 
-def _sample(texts: DataFrame, marker: Marker) -> tuple[int, dict[str, np.ndarray]]:
-    """About how many marks there are, and the hot hashes in order, with `count` and `leader`."""
+    These are the at most `MAX_HOT_HASHES` that are seen most often, and `min_seen` times or more.
+    They come as the arrays `hash`, in order, with its estimated `count` and its `leader`.
+    """
 
     def as_rows(batches):
-        for marks in _marks(marker, batches):
+        for marks in _marks(marker, batches, BLOCK_BYTES):
             yield pa.record_batch({"hash": marks["hash"].view(np.int64), "owner": marks["owner"]})
 
-    sampled = texts.sample(SAMPLE_FRACTION, seed=0).mapInArrow(as_rows, "hash long, owner long")
-    counts = sampled.rollup("hash").agg(F.count("*").alias("seen"), F.min("owner").alias("leader"))
-    frequent = counts.where(F.col("seen") >= MIN_HOT_IN_SAMPLE)
-    top = frequent.orderBy(F.desc("seen"), "hash").limit(MAX_HOT_HASHES + 1).toArrow()
-    estimates = (top["seen"].to_numpy() / SAMPLE_FRACTION).astype(np.int64)
+    limit_arrow_batches(texts.sparkSession)
+    sample = texts.select("owner", "text").sample(fraction, seed=0)
+    hashes = sample.mapInArrow(as_rows, "hash long, owner long").rollup("hash")
+    counts = hashes.agg(F.count("*").alias("seen"), F.min("owner").alias("leader"))
+    top = counts.where(F.col("seen") >= min_seen).orderBy(F.desc("seen"), "hash")
+    top = top.limit(MAX_HOT_HASHES + 1).toArrow()
+
+    # The first row is the rollup's total.
+    estimates = (top["seen"].to_numpy() / fraction).astype(np.int64)
     hashes = top["hash"][1:].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
     hot = {"hash": hashes, "count": estimates[1:], "leader": top["leader"][1:].to_numpy()}
+    order = np.argsort(hashes)
     return int(estimates[:1].sum()), {name: values[order] for name, values in hot.items()}
 
 
+def _marks(marker: Marker, batches, size: int) -> Iterator[dict[str, np.ndarray]]:
+    """The marks of `size` bytes of text at a time, with `owner` in place of `row`."""
+    for batch in batches:
+        for portion in (batch[part] for part in blocks(batch["text"], size)):
+            found = []
+            for block in blocks(portion["text"]):
+                marks = marker(portion["text"][block])
+                owners = portion["owner"][block].to_numpy()[marks.pop("row")]
+                found.append({"owner": owners, **marks})
+            yield {name: np.concatenate([marks[name] for marks in found]) for name in found[0]}
+
+
 def _pack(marker: Marker, hot: Broadcast, buckets: int, batches) -> Iterator[pa.RecordBatch]:
     """One row of packed marks per bucket. Hot marks go by owner, to buckets below zero."""
     hot_hashes = hot.value["hash"]
     maybe_hot = np.zeros(1 << 22, bool)
     maybe_hot[hot_hashes >> 42] = True
-    for marks in _marks(marker, batches):
+    for marks in _marks(marker, batches, ARROW_BATCH_BYTES):
         hashes = marks.pop("hash")
         key = hashes.astype(np.uint32)
         bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)

@@ -6,7 +6,9 @@ anchor occurs only once cannot repeat. The others go, as stretches of text, to t
 anchor's leader, where bucket-pointer refinement finds the equal ones.
 
 A shard that is too large for one task is sorted in pieces. Each piece then reports one 128-bit
-fingerprint per final bucket, and buckets with equal fingerprints are joined.
+fingerprint per final bucket, and buckets with equal fingerprints are joined. To keep these few, a
+frequent q-gram is an anchor only where a window has no other. The shard of a much-copied passage
+then gets the passage itself, and not the endless variety of text around it.
 """
 
 import math
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.census import shared_marks
+from forecourt.llm.census import frequent_marks, shared_marks
 from forecourt.llm.frames import attach, text_or_empty
 from forecourt.llm.spans import merge_spans, or_no_spans, parts_between, span_lists
 from forecourt.llm.suffixes import bucket_pointers
@@ -36,6 +38,11 @@ CHUNK_WINDOWS = 128 << 10
 SHARD_BYTES = 128 << 10
 PIECE_BYTES = 1 << 20
 
+# A q-gram counts as frequent if it is seen so often in this share of the texts. No result depends
+# on that: it only changes which q-grams are anchors.
+SAMPLE_FRACTION = 0.002
+MIN_FREQUENT_IN_SAMPLE = 3
+
 _TEXT_KEY = ("doc_id", "text_hash")
 
 
@@ -74,7 +81,8 @@ def _chunks(texts: DataFrame, width: int) -> DataFrame:
 
 def _shards(chunks: DataFrame, width: int) -> DataFrame:
     """The stretches of text that may repeat, with their `offset`, `shard` and `piece`."""
-    anchors = shared_marks(chunks, partial(anchor_marks, width=width), ["start", "end"])
+    marker = partial(anchor_marks, width=width, frequent=_frequent_grams(chunks, width))
+    anchors = shared_marks(chunks, marker, ["start", "end"])
     length = F.col("end") - F.col("start") + (width - 1)
     stretches, measures = materialize_measured(
         merge_spans(anchors, ["owner", "leader"]), stage, total=F.sum(length)
@@ -97,6 +105,20 @@ def _shards(chunks: DataFrame, width: int) -> DataFrame:
     return wanted.select(*_TEXT_KEY, F.inline(F.transform("cuts", stretch)))
 
 
+def _frequent_grams(chunks: DataFrame, width: int) -> np.ndarray:
+    """A table that is true at the `_slots` of frequent q-grams, and of a few others."""
+
+    def all_grams(texts: pa.Array) -> dict[str, np.ndarray]:
+        data, offsets = flat_bytes(texts)
+        hashes = _gram_hashes(data, _gram_length(width))
+        return {"row": arrays.row_numbers(offsets)[: len(hashes)], "hash": hashes}
+
+    hashes = frequent_marks(chunks, all_grams, SAMPLE_FRACTION, MIN_FREQUENT_IN_SAMPLE)[1]["hash"]
+    table = np.zeros(16 << len(hashes).bit_length(), bool)
+    table[_slots(hashes, table)] = True
+    return table
+
+
 def _repeated(stretches: DataFrame, width: int) -> DataFrame:
     """Spans of the texts that cover all repeated windows and nothing else."""
 
@@ -140,13 +162,14 @@ def _sort_piece(piece: pa.Table, width: int) -> pa.Table:
     return pa.concat_tables([spans, located(rows, starts, starts + width, prints, alone[heads])])
 
 
-def anchor_marks(texts: pa.Array, width: int) -> dict[str, np.ndarray]:
+def anchor_marks(texts: pa.Array, width: int, frequent: np.ndarray) -> dict[str, np.ndarray]:
     """For the census, the runs of windows from `start` to `end` that have the same anchor."""
     data, offsets = flat_bytes(texts)
-    gram = max(1, 2 * width // 5)
+    gram = _gram_length(width)
     hashes = _gram_hashes(data, gram)
-    # The low half of a rank is its position, so the leftmost of equal q-grams is the anchor.
-    lowest, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    # Q-grams rank by whether they are frequent, then by hash, and last by position.
+    lowest = frequent[_slots(hashes, frequent)].astype(np.uint64) << 63 | hashes >> 33 << 32
+    lowest, covered = lowest | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(covered, width - gram + 1 - covered):
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
 
@@ -170,6 +193,15 @@ def anchor_marks(texts: pa.Array, width: int) -> dict[str, np.ndarray]:
     }
 
 
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(table) - 1)
+
+
+def _gram_length(width: int) -> int:
+    """Longer q-grams recur less often by chance, but give more anchors."""
+    return max(1, 2 * width // 5)
+
+
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of the `gram` bytes from each position on."""
     known = min(8, gram)

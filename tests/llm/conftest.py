@@ -32,6 +32,7 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(census, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(census, "MIN_HOT_IN_SAMPLE", 5)
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 8_000)
+    monkeypatch.setattr(repeats, "SAMPLE_FRACTION", 0.1)
     monkeypatch.setattr(repeats, "CHUNK_WINDOWS", 150)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 2_000)
     monkeypatch.setattr(repeats, "PIECE_BYTES", 3_000)

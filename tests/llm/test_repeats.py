@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forecourt.llm import repeats
 from forecourt.llm.repeats import anchor_marks, remove_repeats
 from forecourt.llm.spans import total_length
 from forecourt.llm.suffixes import bucket_pointers
@@ -33,9 +35,9 @@ def test_pointers_sort_suffixes_to_the_depth(texts, depth):
 
 
 @settings(deadline=None, database=None)
-@given(repetitive_texts, st.integers(1, 60))
-def test_equal_windows_have_one_anchor_that_is_marked_twice(texts, width):
-    marks, places = anchor_marks(pa.array(texts), width), defaultdict(dict)
+@given(repetitive_texts, st.integers(1, 60), st.lists(st.booleans(), min_size=4, max_size=4))
+def test_equal_windows_have_one_anchor_that_is_marked_twice(texts, width, frequent):
+    marks, places = anchor_marks(pa.array(texts), width, np.array(frequent)), defaultdict(dict)
     for row, anchor, start, end in zip(*marks.values(), strict=True):
         for n in range(start, end):
             places[texts[row][n : n + width]][row, n] = anchor
@@ -45,6 +47,22 @@ def test_equal_windows_have_one_anchor_that_is_marked_twice(texts, width):
         assert len(anchors) == 1 or Counter(marks["hash"])[anchor] > 1
 
 
+def test_the_text_around_a_frequent_passage_is_not_anchored_in_it(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE_FRACTION", 1.0)
+    passage = prose("passage", 60)
+    texts = [f"{prose(n, 50)}{n:03}{passage}{n:03}{prose(n + 99, 50)}".encode() for n in range(50)]
+    chunks = spark.createDataFrame(enumerate(texts), "owner bigint, text binary")
+
+    def shared_windows(frequent):
+        marks = anchor_marks(pa.array(texts), 200, frequent)
+        seen = Counter(marks["hash"])
+        return (marks["end"] - marks["start"])[[seen[each] > 20 for each in marks["hash"]]].sum()
+
+    inside = len(texts) * (len(passage) - 199)
+    assert shared_windows(repeats._frequent_grams(chunks, 200)) < 1.1 * inside
+    assert shared_windows(np.zeros(1, bool)) > 1.3 * inside
+
+
 @pytest.mark.parametrize("width", [24, 200])
 def test_shards_that_are_cut_lose_no_repeat(spark, tiny_tasks, width):
     rng, base = random.Random(0), prose("base", 90, "de")

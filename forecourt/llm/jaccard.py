@@ -60,8 +60,8 @@ class JaccardJoin:
 
         A group of near copies has a link for each of its pairs. `components` avoids that cost.
         """
-        cells = self._cells.withColumns({"label": F.col("doc_id"), "probe_tiles": F.col("tiles")})
-        links = self._compare(_crossed(cells, F.lit(True)), spanning=False)
+        cells = self._cells.withColumn("label", F.col("doc_id"))
+        links = self._compare(_crossed(cells, cells), spanning=False)
         return links.groupBy("doc_a", "doc_b").agg(F.max("similarity").alias("similarity"))
 
     def components(self) -> DataFrame:
@@ -69,7 +69,7 @@ class JaccardJoin:
 
         A pair is verified only while nothing else connects it. In a cut cell each document lies in
         two tiles, which ties a large group of near copies together at a linear cost. Only those
-        left outside the cell's largest component then meet all its other documents.
+        left outside the cell's largest component then meet the others, as far as their sizes allow.
         """
         tile = F.explode(F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1))))
         tiled = self._cells.select("cell", tile.alias("tile"), "doc_id")
@@ -95,7 +95,10 @@ class JaccardJoin:
         return found.select("doc_id", "n_shingles", representative.alias("representative"))
 
     def _dealt_into_cells(self, docs: DataFrame) -> DataFrame:
-        """`cell`, `doc_id`, its `weight`, and the cell's `tiles`. Similar sets share a cell."""
+        """Rows of `cell`, its `tiles`, `doc_id` and `size`, such that similar sets share a cell.
+
+        There, a set links to none but larger ones and those whose size is at most its `limit`.
+        """
         owned = docs.where(F.col("doc_id").isNotNull()).withColumnRenamed("doc_id", "owner")
         shared = shared_marks(owned, partial(shingles.shingle_marks, length=self.words))
         shared = shared.withColumnsRenamed({"owner": "doc_id", "leader": "cell"})
@@ -108,6 +111,7 @@ class JaccardJoin:
         # `reach` is the most that a set can share with one whose first common shingle lies here.
         last_first = Window.partitionBy("doc_id").orderBy(F.desc("commonness"), F.desc("cell"))
         reach, size = F.col("reach"), F.col("size")
+        largest_partner = F.floor(reach * (100 + self.percent) / self.percent) - size
         prefixes = stage(
             shared.groupBy("doc_id", "commonness", "cell")
             .count()
@@ -115,24 +119,28 @@ class JaccardJoin:
             .withColumn("reach", F.sum("count").over(last_first))
             .where(is_similar(reach, size, reach, self.percent))
             .groupBy("doc_id", "cell", "size")
-            .agg(F.max(reach).alias("reach"))
-            .withColumn("weight", F.greatest(size, F.lit(MIN_WEIGHT)))
+            .agg(F.max(F.least(size, largest_partner)).alias("limit"))
+        )
+        cells = prefixes.groupBy("cell").agg(
+            F.min(F.when(_may_be_smaller(), size)).alias("smallest"),
+            F.least(_tiles(F.lit(True)), F.floor(F.count("*") / 2)).alias("tiles"),
         )
-        # The smaller set of a similar pair must reach as far as it would for one of its own size.
-        has_pair = (F.count("*") > 1) & F.bool_or(is_similar(reach, size, size, self.percent))
-        cells = prefixes.groupBy("cell").agg(F.when(has_pair, _tiles("weight")).alias("tiles"))
-        placed = lookup(prefixes, cells.dropna(), ["cell"])
-        return placed.select("cell", "doc_id", "weight", "tiles")
+        placed = lookup(prefixes, cells.where("smallest IS NOT NULL AND tiles > 0"), ["cell"])
+        return placed.where(F.col("limit") >= F.col("smallest")).drop("smallest")
 
     def _unsettled(self, merge: LookupTable) -> DataFrame:
-        """Tiles in which each document outside a cut cell's largest component meets all others."""
+        """Tiles for those pairs of a cut cell that are not both in its largest component."""
         cut = self._cells.where(F.col("tiles") > 1).withColumn("label", F.col("doc_id"))
         cut = stage(_relabel(cut, merge))
-        parts = cut.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
-        outside = F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("probe_tiles")
-        cells = parts.groupBy("cell").agg(F.max_by("label", "weight").alias("largest"), outside)
-        mixed = lookup(cut, cells.where(F.col("probe_tiles") > 0), ["cell"])
-        return _crossed(mixed, F.col("label") != F.col("largest"))
+        parts = cut.groupBy("cell", "label").count().groupBy("cell")
+        cut = lookup(cut, parts.agg(F.max_by("label", "count").alias("largest")), ["cell"])
+        inside, outside = cut.where("label = largest"), cut.where("label <> largest")
+
+        # The one outside is the larger of a pair or, in a grid of its own, the smaller.
+        def apart(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("cell", F.xxhash64("cell"))
+
+        return _crossed(outside.union(apart(inside)), cut.union(apart(outside)))
 
     def _merge(self, tiled: DataFrame) -> LookupTable:
         """The `lowest` label that the links in these tiles lead to from each `label`."""
@@ -170,8 +178,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _tiles(weight: str) -> Column:
-    return F.least(F.ceil(F.sum(weight) / TILE_SHINGLES), F.ceil(F.count("*") / 2))
+def _may_be_smaller() -> Column:
+    """The smaller set of a similar pair shares enough to link even to one of its own size."""
+    return F.col("limit") == F.col("size")
+
+
+def _tiles(chosen: Column) -> Column:
+    """Aggregate: the tiles that the chosen documents fill, or null if there are none."""
+    return F.ceil(F.sum(F.when(chosen, F.greatest("size", F.lit(MIN_WEIGHT)))) / TILE_SHINGLES)
 
 
 def _tile(tiles: str, seed: int) -> Column:
@@ -183,17 +197,25 @@ def _relabel(rows: DataFrame, merge: LookupTable) -> DataFrame:
     return merged.withColumn("label", F.coalesce("lowest", "label")).drop("lowest")
 
 
-def _crossed(cells: DataFrame, is_probe: Column) -> DataFrame:
-    """Lay each cell out as a grid of tiles, in which every probe meets every document once."""
-
-    def side(rows: DataFrame, spread_over: str, tile: Column, probing: bool) -> DataFrame:
-        spread = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.col(spread_over) - 1)))
-        role = F.lit(probing).alias("is_probe")
-        return spread.select("cell", tile.alias("tile"), "doc_id", "label", role)
-
-    width, step = F.col("tiles"), F.col("step")
-    probes = side(cells.where(is_probe), "tiles", _tile("probe_tiles", 1) * width + step, True)
-    return probes.union(side(cells, "probe_tiles", step * width + _tile("tiles", 0), False))
+def _crossed(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """Lay each cell out as a grid of tiles, in which the two sides of every possible pair meet."""
+    is_probe, size, limit = F.col("is_probe"), F.col("size"), F.col("limit")
+    indexed = smaller.where(_may_be_smaller()).withColumn("is_probe", F.lit(False))
+    sides = larger.withColumn("is_probe", F.lit(True)).union(indexed)
+    extremes = sides.groupBy("cell").agg(
+        F.max(F.when(is_probe, limit)).alias("most"), F.min(F.when(~is_probe, size)).alias("least")
+    )
+    has_partner = F.when(is_probe, limit >= F.col("least")).otherwise(size <= F.col("most"))
+    sides = stage(lookup(sides, extremes, ["cell"]).where(has_partner))
+
+    shape = (_tiles(is_probe).alias("height"), _tiles(~is_probe).alias("width"))
+    grids = sides.groupBy("cell").agg(*shape)
+    width, step = F.col("width"), F.col("step")
+    steps = F.explode(F.sequence(F.lit(0), F.when(is_probe, width).otherwise(F.col("height")) - 1))
+    spread = lookup(sides, grids, ["cell"]).withColumn("step", steps)
+    along_row, along_column = _tile("height", 0) * width + step, step * width + _tile("width", 0)
+    tile = F.when(is_probe, along_row).otherwise(along_column)
+    return spread.select("cell", tile.alias("tile"), "doc_id", "label", "is_probe")
 
 
 def _link_tile(tile: pa.Table, words: int, percent: int, groups: int, spanning: bool) -> pa.Table:

@@ -57,6 +57,22 @@ def test_cut_cells_lose_no_link(spark, tiny_tasks):
     assert_same_rows(join.pairs(), [(distinct[a][0], distinct[b][0], s) for (a, b), s in links])
 
 
+def test_a_hot_template_costs_a_few_tiles_per_document(spark, tiny_tasks, monkeypatch):
+    # Each filled-in form is similar to the blank one, and to no other.
+    blank = prose("form", 84)
+    docs = [(n, f"{blank} {prose(n, 20)}") for n in range(400)] + [(400, blank)]
+    compare, sizes = JaccardJoin._compare, []
+
+    def measuring(join, tiled, spanning):
+        sizes.extend(row["count"] for row in tiled.groupBy("cell", "tile").count().collect())
+        return compare(join, tiled, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", measuring)
+    components = JaccardJoin(as_documents(spark, docs)).components()
+    assert_same_rows(components.select("component_id"), [(0,)] * len(docs))
+    assert max(sizes) < 40 and sum(sizes) < 5 * len(docs)
+
+
 def test_exactly_the_threshold_links_and_odd_ids_have_their_result(spark):
     words = prose("edge", 104).split()
     docs = [(1, " ".join(words)), (2, " ".join(words[:79])), (3, " ".join(words[26:]))]

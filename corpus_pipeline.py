@@ -14,7 +14,7 @@ from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.frames import text_or_empty
 from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.language import drop_undetermined, fit_language_model
-from forecourt.llm.secrets import SecretLedger
+from forecourt.llm.secrets import PLACEHOLDER, SecretLedger
 from forecourt.llm.vocabulary import Vocabulary, default_model_path
 from forecourt.session import build_session
 from forecourt.sources.folders import join_path
@@ -44,10 +44,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for each secret, and count `n_chars` anew. No document is dropped."""
+    """Put a placeholder for each secret, with a new `n_chars`. Other rows stay as they are."""
     ledger = SecretLedger(spark, scratch_folder(spark, "secret-ledger"))
     ledger.scan(docs)
-    return ledger.redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return ledger.redact(docs).withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, NumericType, StringType, TimestampType
@@ -19,6 +18,13 @@ SAMPLE_FRACTION = 0.01
 # A key is hot if it alone would fill a quarter of a task, unless it is small in absolute terms.
 PIECES_PER_TASK = 4
 MIN_HOT_ROWS = 20_000
+MAX_HOT_KEYS = 100_000
+
+# Where rows carry a text, so many of its bytes weigh as much as another row.
+BYTES_PER_ROW = 200
+
+# A table gets more tasks than the session's shuffle partitions rather than larger ones than this.
+MAX_TASK_ROWS = 1_000_000
 
 _HASHABLE = (BinaryType, DateType, NumericType, StringType, TimestampType)
 
@@ -30,20 +36,21 @@ class KeySizes(NamedTuple):
     pieces: dict[int, int]
 
 
-def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
-    """Sample the keys of `rows`. At most `PIECES_PER_TASK` keys per task can be hot."""
+def estimate_key_sizes(rows: DataFrame, keys: Sequence[str], text: str | None = None) -> KeySizes:
+    """Sample the keys of `rows`, weighed by the bytes of `text` if that column is named."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    most_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    sizes = sample.rollup("hash").agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
+    weight = F.lit(1) if text is None else 1 + F.zeroifnull(F.octet_length(text)) / BYTES_PER_ROW
+    weighed = rows.select(F.xxhash64(*keys).alias("hash"), weight.alias("weight"))
+    sample = weighed.sample(SAMPLE_FRACTION, seed=0)
+    sizes = sample.rollup("hash").agg((F.sum("weight") / SAMPLE_FRACTION).alias("size"))
     large = sizes.where(F.col("size") > MIN_HOT_ROWS).orderBy(F.desc("size"))
-    largest = dict(large.take(PIECES_PER_TASK * most_tasks + 1))
+    largest = dict(large.take(MAX_HOT_KEYS + 1))
     total = largest.pop(None, 0)
 
+    cores = spark.sparkContext.defaultParallelism
+    usual_tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     waves = max(1, math.ceil(total / (cores * PIECES_PER_TASK * MIN_HOT_ROWS)))
-    tasks = min(most_tasks, waves * cores)
+    tasks = max(min(usual_tasks, waves * cores), math.ceil(total / MAX_TASK_ROWS))
     piece_rows = max(MIN_HOT_ROWS, total / (PIECES_PER_TASK * tasks))
     pieces = {key: math.ceil(size / piece_rows) for key, size in largest.items()}
     return KeySizes(tasks, {key: count for key, count in pieces.items() if count > 1})
@@ -59,8 +66,8 @@ def with_piece_count(
 ) -> DataFrame:
     """Add the column `name`: into how many `pieces` the row's key is cut, or 1 if it is not hot."""
     key_hash = spare_name("hash")
-    hot = pa.table({key_hash: list(pieces), name: list(pieces.values())})
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    values = ", ".join(f"({key}L, {count}L)" for key, count in pieces.items())
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values}").toDF(key_hash, name))
     counted = rows.join(hot, F.xxhash64(*keys) == F.col(key_hash), "left").drop(key_hash)
     return counted.withColumn(name, F.coalesce(name, F.lit(1)))
 
@@ -74,13 +81,16 @@ def piece_of(rows: DataFrame, count: Column) -> Column:
     return F.when(count > 1, salt).otherwise(0)
 
 
-def gather_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather_groups(
+    rows: DataFrame, keys: Sequence[str], text: str | None = "description"
+) -> DataFrame:
     """Bring the rows of each group into one task, and those of a hot group into several.
 
     A later aggregation by these keys then combines nearly all its rows before its own shuffle.
-    Without hot groups, Spark sees that it needs no such shuffle at all.
+    Without hot groups, Spark sees that it needs no such shuffle at all. Tasks and groups are sized
+    by the bytes of `text`.
     """
-    tasks, pieces = estimate_key_sizes(rows, keys)
+    tasks, pieces = estimate_key_sizes(rows, keys, text)
     if not pieces:
         return rows.repartition(tasks, *keys)
     count = spare_name("pieces")

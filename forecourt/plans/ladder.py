@@ -44,16 +44,18 @@ LADDER = {
 def write_ladder(
     listings: DataFrame, folder: str, sizes: Mapping[str, Size] = LADDER, **dialect
 ) -> DataFrame:
-    """Clean `listings` once, and write each size as a CSV folder in place of an earlier one.
+    """Clean `listings`, and write each size as a CSV folder in place of an earlier one.
 
     `dialect` takes the options of `write_csv`. The result has each `dataset` and its `row_count`,
-    which is taken as the records are written.
+    which is taken as the records are written. The clean rows are stored only if there are subsets.
     """
     spark = listings.sparkSession
-    clean = Subsets(clean_listings(listings).withColumnsRenamed(EXPORT_SPELLINGS))
+    clean = clean_listings(listings).withColumnsRenamed(EXPORT_SPELLINGS)
+    stored = Subsets(clean) if any(size.rows is not None for size in sizes.values()) else None
 
     def write(name: str, size: Size) -> int:
-        rows, written = replicate(clean.take(size.rows), size.copies), Observation()
+        written = Observation()
+        rows = replicate(stored.take(size.rows) if stored else clean, size.copies)
         counted = rows.observe(written, F.count("*").alias("n"))
         write_csv(counted, join_path(folder, name), **dialect)
         return written.get["n"]

@@ -101,7 +101,7 @@ def test_lookup_matches_hot_keys_of_another_integer_type(spark, as_if_huge):
 
 def test_gathering_splits_only_the_hot_group(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500).alias("key")
-    gathered = skew.gather_groups(spark.range(600_000).select(key, "id"), ["key"])
+    gathered = skew.gather_groups(spark.range(600_000).select(key, "id"), ["key"], text=None)
     placed = gathered.withColumn("task", F.spark_partition_id())
     tasks = dict(placed.groupBy("key").agg(F.count_distinct("task")).collect())
 
@@ -111,6 +111,11 @@ def test_gathering_splits_only_the_hot_group(spark):
     assert sum(sizes) == 600_000 and max(sizes) < 120_000
 
 
+def test_a_key_with_few_rows_but_much_text_is_hot(spark):
+    rows = spark.range(50_000).selectExpr("id % 50 AS key", "space(if(key = 0, 50000, 9)) AS text")
+    assert len(skew.estimate_key_sizes(rows, ["key"], "text").pieces) == 1
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     rows = spark.range(600_000).select((F.col("id") % 500).alias("key"))
     assert skew.estimate_key_sizes(rows, ["key"]).pieces == {}

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import warc, zips
-from forecourt.llm.frames import content_address, limit_arrow_batches, text_or_empty
+from forecourt.llm.blocks import limit_arrow_batches
+from forecourt.llm.frames import content_address, text_or_empty
 from forecourt.operators.joins import lookup
 from forecourt.sources.folders import finished_subfolders, full_uri, join_path
 from forecourt.sources.tables import write_table

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import mix, ranges, run_offsets
-from forecourt.llm.frames import ARROW_BATCH_BYTES, BLOCK_BYTES, blocks, limit_arrow_batches
+from forecourt.llm.blocks import ARROW_BATCH_BYTES, BLOCK_BYTES, blocks, limit_arrow_batches
 from forecourt.llm.texts import cut_bytes, flat_bytes
 
 MARKS_PER_BUCKET = 500_000

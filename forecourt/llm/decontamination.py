@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.frames import attach, content_address, keep_where, with_block_results
+from forecourt.llm.blocks import with_block_results
+from forecourt.llm.frames import attach, content_address, keep_where
 from forecourt.llm.spans import SPANS, or_no_spans, span_lists, total_length
 from forecourt.llm.texts import Words, split_words
 from forecourt.sources.scratch import stage

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm import shingles
+from forecourt.llm.blocks import with_block_results
 from forecourt.llm.census import shared_marks
 from forecourt.llm.count_tree import CountTree, is_similar
-from forecourt.llm.frames import attach, with_block_results
+from forecourt.llm.frames import attach
 from forecourt.operators.components import linked_components
 from forecourt.operators.joins import LookupTable, lookup
 from forecourt.sources.scratch import materialize_counted, materialize_measured, stage

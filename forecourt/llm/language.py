@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import row_sums
-from forecourt.llm.frames import blocks, keep_where, text_or_empty, with_block_results
+from forecourt.llm.blocks import blocks, with_block_results
+from forecourt.llm.frames import keep_where, text_or_empty
 from forecourt.llm.texts import as_strings, code_points
 from forecourt.llm.tfidf import SparseRows, TfIdf
 from forecourt.sources.scratch import stage

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import row_numbers, row_sums, sequence_ids
-from forecourt.llm.frames import with_block_results
+from forecourt.llm.blocks import with_block_results
 from forecourt.llm.texts import (
     WHITESPACE,
     Words,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.frames import blocks, with_block_results
+from forecourt.llm.blocks import blocks, with_block_results
 from forecourt.llm.texts import flat_bytes, split_words
 from forecourt.llm.tfidf import TfIdf
 from forecourt.sources.scratch import stage

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import offsets_of, row_sums
-from forecourt.llm.frames import with_block_results
+from forecourt.llm.blocks import with_block_results
 from forecourt.llm.prefixes import NO_PIECE, TRIE_TEXT_BYTES, PairMemo, PieceAutomaton, PrefixTrie
 from forecourt.llm.texts import cut_bytes, flat_bytes
 from forecourt.llm.vocabulary import BPE, BYTE, CONTROL, SPACE, UNKNOWN, Vocabulary

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import row_sums, run_offsets
-from forecourt.llm.frames import blocks, limit_arrow_batches
+from forecourt.llm.blocks import blocks, limit_arrow_batches
 
 # For a block of texts, any number of pairs of arrays: the row and a 32-bit hash of each term.
 TermFinder = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import row_sums
-from forecourt.llm.frames import with_block_results
+from forecourt.llm.blocks import with_block_results
 from forecourt.llm.prefixes import NO_PIECE, TRIE_TEXT_BYTES, PieceAutomaton, PrefixTrie
 from forecourt.llm.vocabulary import UNIGRAM, Vocabulary
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from forecourt.llm.arrays import offsets_of
-from forecourt.llm.frames import blocks
+from forecourt.llm.blocks import blocks
 from forecourt.llm.texts import Words, as_strings, code_points, cut_bytes, starts_character
 
 DEFAULT_MODEL = "piece_bpe_32k.model"

@@ -13,7 +13,7 @@ from forecourt.llm.jaccard import JaccardJoin
 from forecourt.llm.language import fit_language_model, predict_languages
 from forecourt.llm.neighbours import fit_quality_model, score_quality
 from forecourt.llm.repeats import remove_repeats
-from forecourt.llm.secrets import BASE_RULES, SecretLedger
+from forecourt.llm.secret_scans import BASE_RULES, SecretLedger
 from forecourt.llm.spans import total_length
 from forecourt.llm.tfidf import fold
 from forecourt.llm.token_counts import count_tokens

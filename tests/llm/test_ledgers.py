@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries, rules
-from forecourt.llm.secrets import RULES, Rule, SecretLedger
+from forecourt.llm.secret_scans import RULES, Rule, SecretLedger
 from forecourt.sources.batches import BatchLog
 from forecourt.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of

@@ -14,7 +14,7 @@ from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.frames import text_or_empty
 from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.language import drop_undetermined, fit_language_model
-from forecourt.llm.secrets import PLACEHOLDER, SecretLedger
+from forecourt.llm.secret_scans import PLACEHOLDER, SecretLedger
 from forecourt.llm.vocabulary import Vocabulary, default_model_path
 from forecourt.session import build_session
 from forecourt.sources.folders import join_path

@@ -44,6 +44,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_block_results(rows, "ids", Decoder(vocabulary), "decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def both(texts: pa.Array) -> dict:
+        encoded = encoder(texts)
+        return encoded | decoder(encoded["ids"])
+
+    return with_block_results(docs, "text", both, "ids array<int>, decoded string", TRIE_TEXT_BYTES)
+
+
 class Encoder:
     """Encodes batches of texts, with one table for the prefixes of all their pre-tokens."""
 

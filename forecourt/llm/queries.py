@@ -88,7 +88,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with the default SentencePiece model, and decode its ids."""
     vocabulary = Vocabulary(default_model_path())
-    return pieces.decode(pieces.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return pieces.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(_joined(F.col("ids")), 256).alias("ids_sha256"),

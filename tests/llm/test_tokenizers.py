@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import vocabulary as formats
-from forecourt.llm.pieces import Decoder, Encoder
+from forecourt.llm.pieces import Decoder, Encoder, decode, encode, round_trip
 from forecourt.llm.prefixes import PrefixTrie
 from forecourt.llm.token_counts import TokenCounter, log_probabilities
-from tests.llm.corpus import awkward_texts
+from tests.comparison import assert_same_rows
+from tests.llm.corpus import as_documents, awkward_texts
 
 fragments = st.sampled_from([*" ▁\n\ré1", " " * 17, "the", "ing", "a" * 40, "=="])
 tricky_texts = st.lists(st.lists(fragments | st.text(max_size=4)).map("".join), min_size=1)
@@ -75,6 +76,11 @@ def test_decoding_equals_the_librarys(decoder, processor, ids):
     assert decoded == [*map(processor.decode, lists), ""]
 
 
+def test_encoding_and_decoding_apart_equal_the_round_trip(spark, vocabulary):
+    docs = as_documents(spark, [(1, None), (None, " a\n😀"), (None, " a\n😀")]).coalesce(1)
+    assert_same_rows(decode(encode(docs, vocabulary), vocabulary), round_trip(docs, vocabulary))
+
+
 @pytest.mark.parametrize("token", [-1, 32_000, None])
 def test_an_id_outside_the_vocabulary_is_refused(decoder, token):
     with pytest.raises(ValueError, match="between 0 and 31999"):

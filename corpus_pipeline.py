@@ -56,8 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one.
     """
-    vocabulary = Vocabulary(default_model_path())
-    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    decoded = pieces.round_trip(docs, Vocabulary(default_model_path()))
     results = {
         "n_tokens": F.size("ids").cast("bigint"),
         "is_lossless": F.col("decoded") == text_or_empty(),

@@ -16,7 +16,7 @@ from forecourt.operators.skew import spare_name
 # The text that is worked on at once. The arrays made from it should stay in the processor's cache.
 BLOCK_BYTES = 256 << 10
 
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BlockFunction = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]

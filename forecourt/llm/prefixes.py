@@ -14,9 +14,9 @@ from forecourt.llm.texts import code_points
 NO_PIECE = -1
 
 # The text whose pre-tokens share one trie. More would share more prefixes, and take more memory.
-TRIE_TEXT_BYTES = 2 << 20
+TRIE_TEXT_BYTES = 1 << 20
 
-_MEMO_BITS = 20
+_MEMO_BITS = 19
 
 
 class PairMemo:

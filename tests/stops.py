@@ -1,5 +1,7 @@
-"""Making a job stop at a chosen point."""
+"""Making a job stop at a chosen point, or lose what its executors hold."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -24,3 +26,30 @@ def stop_at_write(table, *, written):
 
     with mock.patch.object(BatchLog, "append", stopping):
         yield
+
+
+@contextmanager
+def losing_executors(spark, every=3):
+    """During one in `every` jobs, take away all shuffle output and all cached blocks.
+
+    That is what a job loses when its executors die. The value is the set of jobs that were hit.
+    """
+    context, done, hit = spark.sparkContext, threading.Event(), set()
+    environment = context._jsc.sc().env()
+
+    def strike():
+        while not done.wait(0.005):
+            due = {job for job in context.statusTracker().getActiveJobsIds() if job % every == 0}
+            if due - hit:
+                hit.update(due)
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                for cached in context._jsc.getPersistentRDDs():
+                    environment.blockManager().master().removeRdd(cached, True)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield hit
+        finally:
+            done.set()
+        striking.result()

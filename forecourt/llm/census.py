@@ -4,10 +4,14 @@ There are about as many hashes as words, and most occur once. As rows they would
 corpus, so they are shuffled in packed arrays: a bucket number and 32 more bits stand for a hash.
 Two hashes that agree in those count as one. That only ever adds sharing, so callers use the
 census to rule texts out and to bring the others together, and then compare the texts themselves.
+
+A large corpus has more buckets than a batch of texts has hashes, which would leave one hash per
+pack. So hashes travel as in a radix sort: to a range of buckets first, and from there onwards.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,9 @@ from forecourt.llm.texts import cut_bytes, flat_bytes
 
 MARKS_PER_BUCKET = 500_000
 
+# The bits of a bucket number that one shuffle sorts by. This bounds the packs made from a batch.
+RADIX_BITS = 14
+
 # Hashes that are frequent in a sample are known to be shared, and need not meet in one bucket.
 # The sample only chooses the way that a hash takes; every hash of every text is looked at.
 SAMPLE_FRACTION = 0.01
@@ -30,6 +37,9 @@ MAX_HOT_HASHES = 500_000
 # For a block of texts, the columns `row`, `hash` and any 32-bit details, with one entry per mark.
 Marker = Callable[[pa.Array], dict[str, np.ndarray]]
 
+# The packed columns that do not hold signed 32-bit values.
+_PACKED_TYPES = {"key": np.uint32, "owner": np.int64}
+
 
 def shared_marks(texts: DataFrame, marker: Marker, details: Sequence[str] = ()) -> DataFrame:
     """One row for each mark whose hash another mark has too.
@@ -45,8 +55,11 @@ def shared_marks(texts: DataFrame, marker: Marker, details: Sequence[str] = ())
     buckets = max(spark.sparkContext.defaultParallelism, total // MARKS_PER_BUCKET + 1)
     hot = spark.sparkContext.broadcast(hot)
 
-    packs = ", ".join(f"{name} binary" for name in ("key", "owner", *details))
-    packed = texts.mapInArrow(partial(_pack, marker, hot, buckets), f"bucket int, {packs}")
+    shifts = [*range((buckets - 1).bit_length() - RADIX_BITS, 0, -RADIX_BITS), 0]
+    pack = partial(_pack, marker, hot, buckets, shifts[0])
+    packed = texts.mapInArrow(pack, _pack_schema(details, shifts[0]))
+    for wide, narrow in pairwise(shifts):
+        packed = _relay(packed, details, wide, narrow)
     result = ["owner bigint", *(f"{name} int" for name in details), "leader bigint, commonness int"]
 
     def count_bucket(bucket: pa.Table) -> pa.Table:
@@ -98,8 +111,10 @@ def _marks(marker: Marker, batches, size: int) -> Iterator[dict[str, np.ndarray]
             yield {name: np.concatenate([marks[name] for marks in found]) for name in found[0]}
 
 
-def _pack(marker: Marker, hot: Broadcast, buckets: int, batches) -> Iterator[pa.RecordBatch]:
-    """One row of packed marks per bucket. Hot marks go by owner, to buckets below zero."""
+def _pack(
+    marker: Marker, hot: Broadcast, buckets: int, shift: int, batches
+) -> Iterator[pa.RecordBatch]:
+    """The `_packs` of each batch of texts. Hot marks go by owner, to buckets below zero."""
     hot_hashes = hot.value["hash"]
     maybe_hot = np.zeros(1 << 22, bool)
     maybe_hot[hot_hashes >> 42] = True
@@ -114,12 +129,36 @@ def _pack(marker: Marker, hot: Broadcast, buckets: int, batches) -> Iterator[pa.
         found = suspects[is_hot]
         key[found] = places[is_hot]
         bucket[found] = -1 - (mix(marks["owner"][found].view(np.uint64)) % buckets).view(np.int64)
+        yield _packs({"key": key, **marks}, bucket, shift)
+
+
+def _relay(packed: DataFrame, details: Sequence[str], wide: int, narrow: int) -> DataFrame:
+    """Gather packs for `2 ** wide` buckets, a bucket's worth at a time, and split them further."""
+
+    def split(packs: pa.Table) -> pa.Table:
+        marks = {name: _unpacked(packs, name) for name in ("key", "owner", *details)}
+        return pa.Table.from_batches([_packs(marks, _unpacked(packs, "target"), narrow)])
+
+    # A task that is run again may batch its texts differently, but it keeps its partition.
+    piece = F.pmod(F.xxhash64("bucket", F.spark_partition_id()), F.lit(1 << wide))
+    pieces = packed.withColumn("piece", piece).groupBy("bucket", "piece")
+    return pieces.applyInArrow(split, _pack_schema(details, narrow))
+
+
+def _pack_schema(details: Sequence[str], shift: int) -> str:
+    names = ["key", "owner", *details, *(["target"] if shift else [])]
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
 
-        order = np.argsort(bucket.astype(np.min_scalar_type(-buckets - 1)), kind="stable")
-        offsets = run_offsets(bucket[order])
-        columns = {"key": key, **marks}
-        packs = {name: _packed(values[order], offsets) for name, values in columns.items()}
-        yield pa.record_batch({"bucket": bucket[order[offsets[:-1]]], **packs})
+def _packs(marks: dict[str, np.ndarray], bucket: np.ndarray, shift: int) -> pa.RecordBatch:
+    """One row per `2 ** shift` buckets. Where these are several, a mark names its `target`."""
+    if shift:
+        marks, bucket = {**marks, "target": bucket}, bucket >> shift
+    narrowest = np.min_scalar_type(-1 - int(np.abs(bucket).max(initial=0)))
+    order = np.argsort(bucket.astype(narrowest), kind="stable")
+    offsets = run_offsets(bucket[order])
+    packs = {name: _packed(values[order], offsets) for name, values in marks.items()}
+    return pa.record_batch({"bucket": bucket[order[offsets[:-1]]], **packs})
 
 
 def _plane_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -141,16 +180,17 @@ def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return cut_bytes(data, offsets * width).cast(pa.binary())
 
 
-def _unpacked(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    data, offsets = flat_bytes(packs.combine_chunks())
-    width, values = np.dtype(dtype).itemsize, np.empty_like(data)
+def _unpacked(packs: pa.Table, name: str) -> np.ndarray:
+    data, offsets = flat_bytes(packs[name].combine_chunks())
+    dtype = np.dtype(_PACKED_TYPES.get(name, np.int32))
+    width, values = dtype.itemsize, np.empty_like(data)
     for byte, places in enumerate(_plane_places(offsets // width, width)):
         values[byte::width] = data[places]
     return values.view(dtype)
 
 
 def _count(bucket: pa.Table, details: Sequence[str], hot: Broadcast) -> pa.Table:
-    keys, owners = _unpacked(bucket["key"], np.uint32), _unpacked(bucket["owner"], np.int64)
+    keys, owners = _unpacked(bucket, "key"), _unpacked(bucket, "owner")
     if bucket["bucket"][0].as_py() < 0:
         shared, counts, leaders = slice(None), hot.value["count"][keys], hot.value["leader"][keys]
     else:
@@ -164,7 +204,7 @@ def _count(bucket: pa.Table, details: Sequence[str], hot: Broadcast) -> pa.Table
     return pa.table(
         {
             "owner": owners[shared],
-            **{name: _unpacked(bucket[name], np.int32)[shared] for name in details},
+            **{name: _unpacked(bucket, name)[shared] for name in details},
             "leader": leaders,
             "commonness": np.log2(counts).astype(np.int32),
         }

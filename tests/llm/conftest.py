@@ -31,6 +31,7 @@ def tiny_tasks(monkeypatch):
     """Lower the sizes of tasks, so that a small corpus has hot hashes, cut cells and cut shards."""
     monkeypatch.setattr(census, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(census, "MIN_HOT_IN_SAMPLE", 5)
+    monkeypatch.setattr(census, "RADIX_BITS", 2)
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 8_000)
     monkeypatch.setattr(repeats, "SAMPLE_FRACTION", 0.1)
     monkeypatch.setattr(repeats, "CHUNK_WINDOWS", 150)

@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from forecourt.llm import expected as statements
 from forecourt.llm import queries
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import read_rows
 
@@ -45,6 +46,20 @@ def result_of(spark, corpora, started, folder):
     return result
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP_SQL),
+        (queries.archive_round_trip, statements.ARCHIVE_ROUND_TRIP_SQL),
+        (queries.near_duplicates, statements.NEAR_DUPLICATES_SQL),
+        (queries.rule_verdicts, statements.RULE_VERDICTS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_query_matches_its_sql(result_of, folder, query, sql):
+    assert_matches_sql(result_of(query), sql, folder)
+
+
 def test_benchmark_overlap(result_of, folder, docs):
     items = read_rows(folder, "benchmark", "item_id", "text")
     expected = brute_force.benchmark_overlap(docs, items)

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression makes 66-column plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches generate the same code again, and more of it than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # With isolation, compiling that code asks for classes over the network. No job adds artifacts.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -12,8 +12,6 @@ from tests.builders import TABLES, deliver
 QUICK_ON_TINY_DATA = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

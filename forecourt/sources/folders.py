@@ -11,32 +11,33 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and its form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI that Spark takes `path` to mean, for tasks that open files themselves."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def size_on_disk(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and subfolders of a folder."""
-    file_system, location = _open(spark, folder)
+    file_system, location = locate(spark, folder)
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark job has written to the end."""
-    file_system, markers = _open(spark, join_path(folder, "*", "_SUCCESS"))
+    file_system, markers = locate(spark, join_path(folder, "*", "_SUCCESS"))
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
@@ -51,10 +52,10 @@ def replacing_writer(
     writer, patterns = rows.write, _SPARK_FILES
     if partition_by:
         writer, patterns = writer.partitionBy(partition_by), f"{patterns},{partition_by}=*"
-    file_system, location = _open(rows.sparkSession, path)
+    file_system, location = locate(rows.sparkSession, path)
     if not file_system.exists(location):
         return writer
-    _, written_by_spark = _open(rows.sparkSession, join_path(path, f"{{{patterns}}}"))
+    _, written_by_spark = locate(rows.sparkSession, join_path(path, f"{{{patterns}}}"))
     if len(file_system.listStatus(location)) > len(file_system.globStatus(written_by_spark)):
         raise FileExistsError(f"{path} holds something other than an earlier result")
     return writer.mode("overwrite")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources.folders import join_path
+from forecourt.sources.folders import join_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,10 +45,14 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Later steps can read just a part of wide rows. And the planner learns the true size, whereas a
     checkpoint inherits an estimate, which a loop of self-joins inflates until planning stalls.
+
+    The copy lies in a new folder of its own, which is removed when the application's JVM ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, location = locate(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.operators.lines import drop_short_records, listing_records
-from forecourt.sources import catalog, files, scratch
+from forecourt.sources import catalog, files, folders, scratch
 from forecourt.sources.batches import BatchLog, KeyedTable
 from tests.builders import HEADER, csv_line, frame, listing, written_lines
 from tests.comparison import assert_same_rows
@@ -138,6 +138,17 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_only_the_new_folder_of_staged_rows_is_removed_at_exit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "scratch_folder", lambda *_: str(tmp_path / "stage"))
+    file_system, location = folders.locate(spark, str(tmp_path / "stage"))
+    scratch.stage(spark.range(3))
+    assert file_system.cancelDeleteOnExit(location)
+    assert not file_system.cancelDeleteOnExit(location.getParent())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        scratch.stage(spark.range(3))
+    assert not file_system.cancelDeleteOnExit(location)
+
+
 def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key string, value int")
 

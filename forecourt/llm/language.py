@@ -95,7 +95,9 @@ def fit_language_model(
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select(F.col("lang").cast("string"), "text")
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    # Copies are drawn all or none, so counting them would leave their language too few examples.
+    distinct_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(distinct_texts.orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     tfidf = TfIdf(labelled, character_grams, FEATURE_BITS)

@@ -108,3 +108,11 @@ def test_quality_with_hardly_any_labels(spark, labels, score):
     docs = as_documents(spark, [(1, "same text"), (2, "same text"), (3, None), (None, " ")])
     scores = score_quality(docs, fit_quality_model(docs, spark.createDataFrame(labels, LABELS)))
     assert_same_rows(scores.drop("text"), [(1, score), (2, score), (3, 0.0), (None, 0.0)])
+
+
+def test_a_language_whose_rows_are_mostly_copies_is_still_learned(spark):
+    rows = [(prose(n, 40, lang), lang) for lang in ("en", "de") for n in range(20)]
+    copies = [(prose("copied", 40, "de"), "de")] * 5_000
+    model = fit_language_model(labelled(spark, rows + copies), examples_per_language=30)
+    unseen = pa.array([prose(n, 40, lang) for lang in ("en", "de") for n in range(50, 55)])
+    assert model.likeliest(unseen)["lang_pred"].to_pylist() == ["en"] * 5 + ["de"] * 5

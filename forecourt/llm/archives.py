@@ -11,6 +11,7 @@ Tasks reach the files through Arrow's file systems: local, HDFS, S3, GCS or Azur
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 import zipfile
 import zlib
@@ -132,8 +133,13 @@ def _record_id(page_id: Column) -> Column:
     return F.regexp_replace(digits, layout, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a URI of Spark's, which has other names for S3."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def _write_task(folder: str, date: datetime, limit: int, batches) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _resolve(folder)
     pages = (page for batch in batches for page in batch.to_pylist())
     for first in pages:
         name = f"{uuid.uuid4().hex}.wacz"
@@ -172,7 +178,7 @@ def _resource(path: str, size: int, digest) -> dict:
 
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
-    file_system, path = FileSystem.from_uri(package)
+    file_system, path = _resolve(package)
     with file_system.open_input_file(path) as file:
         try:
             yield file

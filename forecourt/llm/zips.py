@@ -28,7 +28,7 @@ class _Record(NamedTuple):
 _END = _Record(b"PK\x05\x06", "<4s6xHIIH")
 _LOCATOR = _Record(b"PK\x06\x07", "<4s4xQ4x")
 _END64 = _Record(b"PK\x06\x06", "<4s28xQQQ")
-_ENTRY = _Record(b"PK\x01\x02", "<4s4xHH8xIIHHH8xI")
+_ENTRY = _Record(b"PK\x01\x02", "<4s4xHH4xIIIHHH8xI")
 _LOCAL = _Record(b"PK\x03\x04", "<4s22xHH")
 
 _ZIP64_FIELD = 1
@@ -39,12 +39,16 @@ _CHUNK_BYTES = 1 << 20
 
 
 class Member(NamedTuple):
-    """A file in a ZIP: its compression `method`, and where its `size` packed bytes `start`."""
+    """A file in a ZIP: its compression `method`, and where its `size` packed bytes `start`.
+
+    `checksum` is the CRC-32 of the unpacked bytes.
+    """
 
     name: str
     method: int
     start: int
     size: int
+    checksum: int
 
 
 def read_range(file: pa.NativeFile, start: int, size: int) -> bytes:
@@ -59,8 +63,8 @@ def list_members(file: pa.NativeFile) -> list[Member]:
     count, size, start = _find_directory(file)
     directory, position, members = read_range(file, start, size), 0, []
     for _ in range(count):
-        fields = _ENTRY.unpack(directory, position)
-        flags, method, packed, unpacked, name_size, extra_size, comment_size, header = fields
+        flags, method, checksum, *sizes, header = _ENTRY.unpack(directory, position)
+        packed, unpacked, name_size, extra_size, comment_size = sizes
         name_end = position + _ENTRY.size + name_size
         name = directory[name_end - name_size : name_end]
         name = name.decode("utf-8" if flags & _UTF8_NAME else "cp437")
@@ -70,13 +74,16 @@ def list_members(file: pa.NativeFile) -> list[Member]:
         _, packed, header = _widened((unpacked, packed, header), extra)
         # The local header has a name and extra fields of its own, and the data follows those.
         local = _LOCAL.unpack(read_range(file, header, _LOCAL.size))
-        members.append(Member(name, method, header + _LOCAL.size + sum(local), packed))
+        members.append(Member(name, method, header + _LOCAL.size + sum(local), packed, checksum))
         position = name_end + extra_size + comment_size
     return members
 
 
 def read_lines(file: pa.NativeFile, member: Member) -> Iterator[list[bytes]]:
-    """The lines of a member, a megabyte's worth at a time. A `.gz` member is unpacked too."""
+    """The lines of a member, a megabyte's worth at a time. A `.gz` member is unpacked too.
+
+    A member that is cut short or does not match its checksum is an error, raised at its end.
+    """
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"the member {member.name} has the compression method {member.method}")
     end = member.start + member.size
@@ -84,6 +91,7 @@ def read_lines(file: pa.NativeFile, member: Member) -> Iterator[list[bytes]]:
     chunks = (read_range(file, start, min(_CHUNK_BYTES, end - start)) for start in starts)
     if member.method == DEFLATED:
         chunks = _inflated(chunks, -zlib.MAX_WBITS)
+    chunks = _verified(chunks, member)
     if member.name.endswith(".gz"):
         chunks = _inflated(chunks, 16 + zlib.MAX_WBITS)
     rest = b""
@@ -123,12 +131,27 @@ def _widened(values: tuple[int, ...], extra: bytes) -> tuple[int, ...]:
     return values
 
 
+def _verified(chunks: Iterable[bytes], member: Member) -> Iterator[bytes]:
+    checksum = 0
+    for chunk in chunks:
+        checksum = zlib.crc32(chunk, checksum)
+        yield chunk
+    if checksum != member.checksum:
+        raise ValueError(f"the member {member.name} does not match its checksum")
+
+
 def _inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
-    """Unpack one or several streams that follow each other."""
-    stream = zlib.decompressobj(window_bits)
+    """Unpack one or several streams that follow each other, into chunks of bounded size."""
+    stream = None
     for chunk in chunks:
-        while chunk:
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
+        has_more = False
+        while chunk or has_more:
+            stream = stream or zlib.decompressobj(window_bits)
+            unpacked = stream.decompress(chunk, _CHUNK_BYTES)
+            yield unpacked
             if stream.eof:
-                stream = zlib.decompressobj(window_bits)
+                chunk, has_more, stream = stream.unused_data, False, None
+            else:
+                chunk, has_more = stream.unconsumed_tail, len(unpacked) == _CHUNK_BYTES
+    if stream:
+        raise ValueError("a compressed member is cut short")

@@ -4,6 +4,7 @@ import gzip
 import io
 import json
 import zipfile
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -121,3 +122,28 @@ def test_small_payloads_and_tied_ids_are_responses(spark, tmp_path):
     archives.write_packages(pages, str(tmp_path), min_revisit_bytes=3)
     records = read_back(spark, tmp_path).select(F.col("page_id").cast("int"), "record_type")
     assert_same_rows(records, [(n, kind) for n, _, kind in types])
+
+
+def lines_of_only_member(data):
+    file = pa.BufferReader(data)
+    return list(zips.read_lines(file, *zips.list_members(file)))
+
+
+def test_a_damaged_index_is_an_error_and_not_a_shorter_index():
+    # Both indexes are made up, and damaged on purpose.
+    index = b"".join(b"line %d\n" % n for n in range(5_000))
+    with pytest.raises(ValueError, match="cut short"):
+        lines_of_only_member(zipped({"i.cdx.gz": (gzip.compress(index)[:-900], zips.STORED)}))
+    with pytest.raises(ValueError, match="checksum"):
+        lines_of_only_member(zipped({"i.cdx": (index, zips.STORED)}).replace(b"line 7", b"!ine 7"))
+
+
+def test_a_tightly_packed_index_is_unpacked_in_bounded_steps():
+    parts = lines_of_only_member(zipped({"i.cdx": ((b"x" * 1023 + b"\n") * 8192, zips.DEFLATED)}))
+    assert sum(map(len, parts)) == 8192 and max(map(len, parts)) <= 1024
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_hadoop_names_for_s3_reach_arrow_under_its_own(monkeypatch, scheme):
+    monkeypatch.setattr(archives, "FileSystem", SimpleNamespace(from_uri=str))
+    assert archives._resolve(f"{scheme}://made-up/s3a:x") == "s3://made-up/s3a:x"

@@ -9,10 +9,10 @@ from forecourt.functions.listings import has_place, has_values
 from forecourt.functions.numbers import split_amount
 from forecourt.market.prices import comparable
 from forecourt.operators.components import with_components
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import LookupTable, lookup
 from forecourt.operators.proximity import neighbours_within, tight_cell
 from forecourt.schema import COHORT
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, stage
 
 PLACE = ("latitude", "longitude")
 ZIP_LENGTH = 5
@@ -31,33 +31,32 @@ def nearby_comparables(listings: DataFrame, radius_km: float = 50) -> DataFrame:
     listing = [*COHORT, "listing_id"]
     rows = comparable(listings).where(has_place()).select(*listing, *PLACE, "price")
     size_class = F.floor(F.log2("price") / _CLASS_BITS)
-    sums = [
-        F.sum(F.when(size_class == each, part).otherwise(0.0))
+    parts = [
+        F.when(size_class == each, part).otherwise(0.0)
         for each in sorted(rows.agg(F.collect_set(size_class)).first()[0])
         for part in split_amount(F.col("price"))
     ]
-    totals = {"offers": F.count("*")} | {f"sum_{n}": value for n, value in enumerate(sums)}
-    named = (value.alias(name) for name, value in totals.items())
-    sightings = materialize(rows.groupBy(*listing, *PLACE).agg(*named))
-    places = sightings.groupBy(*COHORT, *PLACE).agg(*(F.sum(n).alias(n) for n in totals))
-    everyone = _totals_around(materialize(places), COHORT, totals, radius_km, "everyone")
-
-    # Nearly every listing is in one place, where its own offers are simply those of that place.
-    roaming = sightings.groupBy(*listing).count().where(F.col("count") > 1)
-    roaming_sightings = materialize(lookup(sightings, roaming, listing, "left_semi"))
-    own = _totals_around(roaming_sightings, listing, totals, radius_km, "own")
-
-    around = lookup(lookup(sightings, everyone, [*COHORT, *PLACE]), own, [*listing, *PLACE], "left")
+    amounts = {"offers": F.lit(1)} | {f"sum_{n}": part for n, part in enumerate(parts)}
+
+    def around(offers: DataFrame, keys: Sequence[str], name: str) -> LookupTable:
+        sums = (F.sum(amount).alias(total) for total, amount in amounts.items())
+        places = stage(offers.groupBy(*keys, *PLACE).agg(*sums))
+        return LookupTable(_totals_around(places, keys, amounts, radius_km, name), [*keys, *PLACE])
+
+    # Nearly every listing has one row, which is then all of its own offers.
+    repeated = rows.groupBy("listing_id").count().where(F.col("count") > 1).drop("count")
+    own = around(lookup(rows, repeated, ["listing_id"], "left_semi"), listing, "own")
+    totals = own.join_to(around(rows, COHORT, "everyone").join_to(rows), "left", keys_like=rows)
     count, *price_parts = (
-        F.col("everyone")[name] - F.coalesce(F.col("own")[name], name) for name in totals
+        F.col("everyone")[name] - F.coalesce(F.col("own")[name], amount)
+        for name, amount in amounts.items()
     )
-    others = around.select(
-        *listing,
-        *PLACE,
+    return totals.select(
+        "listing_id",
+        "price",
         count.alias("num_comparables"),
         F.try_divide(sum(price_parts, F.lit(0.0)), count).alias("avg_comparable_price"),
     )
-    return lookup(rows, others, [*listing, *PLACE]).drop(*COHORT, *PLACE)
 
 
 def _totals_around(

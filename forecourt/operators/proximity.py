@@ -7,9 +7,11 @@ as wide as the radius, so a place's neighbours lie in its own cube and the 26 ar
 Pairs of cubes are judged by their bounding boxes. A pair that is wholly in reach counts as a whole,
 and one that is wholly out of reach is skipped. Only a pair that is neither, and is crowded, goes on
 with its cubes' eighths. Places are compared one by one in the sparse pairs that are left.
+
+Every join names its strategy. The planner's size estimates here stem from compressed input, and
+would have it broadcast tables that grow with the places.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -26,6 +28,9 @@ MAX_PLACES_PER_CUBE = 128
 # After this many halvings a cube is narrower than a millimetre, and is searched as it is.
 _MAX_DEPTH = 30
 
+# Adjacent cubes meet in blocks of 2 ** _BLOCK_BITS cubes a side.
+_BLOCK_BITS = 3
+
 _AXES = ("x", "y", "z")
 
 Box = Sequence[tuple[Column, Column]]
@@ -97,14 +102,20 @@ def _cube_pairs(boxes: DataFrame, keys: Sequence[str], unsettled: DataFrame | No
     """The pairs of adjacent cubes or, deeper down, of the eighths of the `unsettled` pairs."""
     near = boxes.withColumnsRenamed({"cube": "near_cube", "box": "near_box"})
     if unsettled is None:
-        steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=len(_AXES))])
-        beside = F.array(*(F.col("cube")[n] + F.col("step")[n] for n in range(len(_AXES))))
-        stepped = boxes.withColumn("step", F.explode(steps)).withColumn("near_cube", beside)
-        return stepped.drop("step").join(near, [*keys, "near_cube"])
+        # Only a cube at the rim of its block is copied, to the blocks that it borders on.
+        blocks = [f"block_{axis}" for axis in _AXES]
+        for n, block in enumerate(blocks):
+            beside = (F.shiftright(F.col("near_cube")[n] + step, _BLOCK_BITS) for step in (-1, 1))
+            near = near.withColumn(block, F.explode(F.sequence(*beside)))
+            boxes = boxes.withColumn(block, F.shiftright(F.col("cube")[n], _BLOCK_BITS))
+        steps = (F.abs(F.col("cube")[n] - F.col("near_cube")[n]) for n in range(len(_AXES)))
+        met = boxes.join(near.hint("merge"), [*keys, *blocks])
+        return met.where(F.greatest(*steps) <= 1).drop(*blocks)
     pairs = unsettled.select(*keys, "cube", "near_cube").toDF(*keys, "in_cube", "in_near_cube")
     for name, eighths in (("cube", boxes), ("near_cube", near)):
         parent = F.array(*(F.shiftright(F.col(name)[n], 1) for n in range(len(_AXES))))
-        pairs = pairs.join(eighths.withColumn(f"in_{name}", parent), [*keys, f"in_{name}"])
+        inner = eighths.withColumn(f"in_{name}", parent).hint("merge")
+        pairs = pairs.join(inner, [*keys, f"in_{name}"])
     return pairs.drop("in_cube", "in_near_cube")
 
 
@@ -114,8 +125,6 @@ def _settle(
     """Each place with its partner cubes: as a whole if it covers one, else place by place."""
     partners = F.collect_list(F.struct("near_cube", "near_box")).alias("partners")
     probes = lookup(located, pairs.groupBy(*keys, "cube").agg(partners), [*keys, "cube"])
-    # Few bytes, but from here on many comparisons for each of them.
-    probes = probes.repartition(located.sparkSession.sparkContext.defaultParallelism)
     probes = probes.select(*located.columns, F.inline("partners"))
 
     place, box = [(F.col(axis),) * 2 for axis in _AXES], _sides("near_box")
@@ -124,7 +133,7 @@ def _settle(
     theirs = (F.col(name).alias(f"near_{name}") for name in ("cube", *_AXES, *measures))
     singly = (
         probes.where(_touches(place, box) & ~_covers(place, box))
-        .join(located.select(*keys, *theirs), [*keys, "near_cube"])
+        .join(located.select(*keys, *theirs).hint("merge"), [*keys, "near_cube"])
         .where(_is_within([F.col(axis) - F.col(f"near_{axis}") for axis in _AXES]))
     )
     return whole.select(*located.columns, *near).union(singly.select(*located.columns, *near))

@@ -1,26 +1,39 @@
 """The exact nearest neighbours of every point among the points of another kind, without all pairs.
 
-Each group's points are sorted along a Z-order curve, and runs of them form a tree of bounding
-boxes. A point's first bound on the distance comes from the points beside it on the curve. It then
-walks down the tree, one join per level, and leaves out every box that lies beyond its bound. A box
-that is sure to hold enough candidates tightens the bound on the way.
+Each group's space is cut into cells of some thousand points. A point first searches its own cell,
+which bounds the distance of its last neighbour. Only if another cell lies within that bound is the
+point sent there too, so most points are settled at home and none is shuffled with its candidates.
+
+The cuts are placed by a sample of bounded size. They only deal out the work; no result depends on
+them.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators import cells
 from forecourt.operators.joins import lookup
-from forecourt.operators.ordered import walk_groups
 from forecourt.operators.ranking import top_per_group
 from forecourt.sources.scratch import materialize_measured, stage
 
-# A box has 2 ** _FANOUT_BITS boxes or points in it.
-_FANOUT_BITS = 4
+MAX_CELL_POINTS = 16_384
+
+# With more points than the largest sample can cut finely enough, 250 million, the cells grow.
+_SAMPLE_PER_CELL = 32
+_MAX_SAMPLE = 500_000
+_POINTS_PER_TASK = 250_000
+
+_SPOT = ("part", "kind", "at")
+_CELL = ("part", "cell")
 
-# The first bound comes from runs of 2 ** _RUN_BITS points.
-_RUN_BITS = 7
+# The helpers travel with the job, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(cells)
 
 
 def nearest_of_other_kinds(
@@ -31,98 +44,113 @@ def nearest_of_other_kinds(
     The column `name` tells points apart. No column is null, and `axes` should be standardized. The
     result has `name`, `rank` from 1, the `neighbour` and its Euclidean `distance`.
     """
-    spot = [group, kind, *axes]
-    # Equal points search together, and no search needs more than `k` of them.
-    spots = top_per_group(points, spot, [name], k).groupBy(*spot)
-    spots = stage(spots.agg(F.collect_list(name).alias("names")).withColumn("z", _z_order(axes)))
-    spots = walk_groups(spots, [group], ["z", *axes, kind], running={"n": F.lit(1)})
-    spots = spots.select(*spot, "names", (F.col("n") - 1).alias("n"))
-    spots, extent = materialize_measured(spots, stage, last=F.max("n"))
-    search = _Search(spots, group, kind, axes, k)
-
-    probes = search.first_bounds().withColumn("box", F.lit(0).cast("bigint"))
-    for bits in reversed(range(_FANOUT_BITS, (extent["last"] or 0).bit_length(), _FANOUT_BITS)):
-        probes = stage(search.descend(probes, bits))
-    found = search.candidates(probes, _FANOUT_BITS).where(F.col("squared") <= F.col("bound"))
-    best = top_per_group(found, spot, ["squared", "neighbour"], k)
-    listed = F.collect_list(F.struct("rank", "neighbour", F.sqrt("squared").alias("distance")))
-    answers = best.groupBy(*spot).agg(listed.alias("nearest"))
-    return lookup(points, answers, spot).select(name, F.inline("nearest"))
-
-
-class _Search:
-    """The steps of a search over `spots`: distinct points with their `names` and number `n`."""
-
-    def __init__(self, spots: DataFrame, group: str, kind: str, axes: Sequence[str], k: int):
-        self.spots, self.group, self.kind, self.axes, self.k = spots, group, kind, list(axes), k
-
-    def candidates(self, probes: DataFrame, bits: int) -> DataFrame:
-        """Each probe with every `neighbour` of another kind in its `box` of 2 ** `bits` spots."""
-        theirs = (F.col(name).alias(f"near_{name}") for name in (self.kind, *self.axes, "names"))
-        held = F.collect_list(F.struct(*theirs)).alias("held")
-        paired = self._unpacked(probes, self._boxed(bits).groupBy(self.group, "box").agg(held))
-        others = paired.where(F.col(self.kind) != F.col(f"near_{self.kind}"))
-        squared = _squared(F.col(axis) - F.col(f"near_{axis}") for axis in self.axes)
-        neighbour = F.explode("near_names").alias("neighbour")
-        return others.withColumn("squared", squared).select(*probes.columns, "squared", neighbour)
-
-    def first_bounds(self) -> DataFrame:
-        """Each spot with a `bound` on the squared distance of its last neighbour, or infinity."""
-        key = [self.group, "n"]
-        beside = self.candidates(self._boxed(_RUN_BITS).drop("names"), _RUN_BITS)
-        last = top_per_group(beside, key, ["squared"], self.k).where(F.col("rank") == self.k)
-        bounded = self.spots.join(last.select(*key, F.col("squared").alias("bound")), key, "left")
-        return stage(bounded.drop("names").fillna(float("inf"), "bound"))
-
-    def descend(self, probes: DataFrame, bits: int) -> DataFrame:
-        """Go on from each probe's box to those in it, of 2 ** `bits` spots, that are in reach."""
-        sides = [(F.col(a), F.col(f"low_{a}"), F.col(f"high_{a}")) for a in self.axes]
-        nearest = _squared(F.greatest(low - p, p - high, F.lit(0.0)) for p, low, high in sides)
-        farthest = _squared(F.greatest(p - low, high - p) for p, low, high in sides)
-        is_main = F.col(self.kind) == F.col("main_kind")
-        others = F.when(is_main, F.col("rest")).otherwise(F.greatest("main", "rest"))
-        sure = F.min(F.when(others >= self.k, farthest)).over(Window.partitionBy(self.group, "n"))
-
-        opened = self._unpacked(probes, self._inner_boxes(bits)).where(nearest <= F.col("bound"))
-        tightened = opened.withColumns({"bound": F.least("bound", sure), "box": F.col("inner")})
-        return tightened.where(nearest <= F.col("bound")).select(*probes.columns)
-
-    def _inner_boxes(self, bits: int) -> DataFrame:
-        """Per box, its inner ones: their corners, and the names of their main kind and the rest."""
-        corners = {"low": F.min, "high": F.max}
-        kinds = self._boxed(bits).groupBy(self.group, F.col("box").alias("inner"), self.kind)
-        kinds = kinds.agg(
-            F.sum(F.size("names")).alias("size"),
-            *(merge(a).alias(f"{side}_{a}") for side, merge in corners.items() for a in self.axes),
-        )
-        merged = {f"{side}_{axis}": merge for side, merge in corners.items() for axis in self.axes}
-        inner = kinds.groupBy(self.group, "inner").agg(
-            F.max_by(self.kind, "size").alias("main_kind"),
-            F.max("size").alias("main"),
-            (F.sum("size") - F.max("size")).alias("rest"),
-            *(merge(name).alias(name) for name, merge in merged.items()),
-        )
-        boxes = inner.groupBy(self.group, F.shiftright("inner", _FANOUT_BITS).alias("box"))
-        return boxes.agg(F.collect_list(F.struct(*inner.columns[1:])).alias("held"))
-
-    def _boxed(self, bits: int) -> DataFrame:
-        return self.spots.withColumn("box", F.shiftright("n", bits))
-
-    def _unpacked(self, probes: DataFrame, boxes: DataFrame) -> DataFrame:
-        # Few bytes, but many comparisons for each of them.
-        cores = probes.sparkSession.sparkContext.defaultParallelism
-        found = lookup(probes.repartition(cores, self.group, "n"), boxes, [self.group, "box"])
-        return found.select(*probes.columns, F.inline("held"))
-
-
-def _squared(gaps: Iterable[Column]) -> Column:
-    return sum(gap * gap for gap in gaps)
-
-
-def _z_order(axes: Sequence[str]) -> Column:
-    """The interleaved bits of the coordinates, each squeezed into a fixed range first."""
-    bits = 48 // len(axes)
-    cells = (f"floor((tanh({axis} / 3) + 1) / 2 * {2**bits - 1})" for axis in axes)
-    # Reading a cell's binary digits in a larger base spreads them out.
-    spread = (f"bigint(conv(bin({cell}), {2 ** len(axes)}, 10))" for cell in cells)
-    return F.expr(" + ".join(f"shiftleft({value}, {n})" for n, value in enumerate(spread)))
+    at = F.struct(*(F.col(axis).cast("double").alias(axis) for axis in axes))
+    points = points.select(name, group, kind, at).toDF("name", *_SPOT)
+    # No search needs more than `k` equal points. One more searches for all the rest of them.
+    is_leader = F.col("copy") > k
+    kept, counts = materialize_measured(
+        top_per_group(points, _SPOT, ["name"], k + 1, "copy"),
+        stage,
+        points=F.count("*"),
+        leaders=F.count_if(is_leader),
+    )
+    located = kept.withColumn("cell", _cell(kept, counts["points"]))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(counts["points"] / (cores * _POINTS_PER_TASK)))
+    found = _search(located, tasks, k)
+
+    answer = ["rank", "neighbour", F.sqrt("squared").alias("distance")]
+    nearest = found.select("name", *answer)
+    if counts["leaders"]:
+        leaders = kept.where(is_leader).select(*_SPOT, F.col("name").alias("leader"))
+        led = lookup(points, leaders, _SPOT).where("name > leader").select("name", "leader")
+        answers = found.where(is_leader).groupBy(F.col("name").alias("leader"))
+        answers = answers.agg(F.collect_list(F.struct(*answer)).alias("answer"))
+        nearest = nearest.union(lookup(led, answers, ["leader"]).select("name", F.inline("answer")))
+    return nearest.withColumnRenamed("name", name)
+
+
+def _cell(points: DataFrame, count: int) -> Column:
+    """The number of a point's cell. A group that needs no cut is the single cell 0."""
+    share = min(1.0, _SAMPLE_PER_CELL / MAX_CELL_POINTS, _MAX_SAMPLE / max(count, 1))
+    sample = points.select(F.xxhash64("part").alias("part"), "at").sample(share, seed=0).toArrow()
+    size = min(_SAMPLE_PER_CELL, MAX_CELL_POINTS)
+    cuts = cells.Cuts(sample["part"].to_numpy(), cells.coordinates(sample["at"]), size)
+
+    @F.arrow_udf("bigint")
+    def cell(part: pa.Array, at: pa.Array) -> pa.Array:
+        return pa.array(cuts.cell_of(part.to_numpy(), cells.coordinates(at)))
+
+    return cell(F.xxhash64("part"), "at")
+
+
+def _outlines(located: DataFrame) -> pa.Table:
+    """Per cell of a cut group: its corners, and how many points are of its main kind or not."""
+
+    def corners(low: str, high: str) -> list[Column]:
+        axes = located.schema["at"].dataType.names
+        return [
+            F.struct(*(merge(F.col(source)[axis]).alias(axis) for axis in axes)).alias(side)
+            for side, merge, source in (("low", F.min, low), ("high", F.max, high))
+        ]
+
+    kinds = located.groupBy(*_CELL, "kind").agg(F.count("*").alias("size"), *corners("at", "at"))
+    outlines = kinds.groupBy(*_CELL).agg(
+        F.max_by("kind", "size").alias("main_kind"),
+        F.max("size").alias("main"),
+        (F.sum("size") - F.max("size")).alias("rest"),
+        *corners("low", "high"),
+    )
+    return outlines.where("cell > 0").toArrow()
+
+
+def _search(located: DataFrame, tasks: int, k: int) -> DataFrame:
+    """Each point's `name` and `copy` with every `neighbour`, its `rank` and `squared` distance."""
+    searched = stage(_search_at_home(located, tasks, k))
+    pairs = F.posexplode(F.arrays_zip("neighbour", "squared"))
+    near = searched.select("name", "copy", (F.size("visits") > 0).alias("travels"), pairs)
+    near = near.select("name", "copy", "travels", "col.*", (F.col("pos") + 1).alias("rank"))
+    contenders = near.where("travels").drop("travels", "rank")
+    contenders = contenders.unionByName(stage(_search_abroad(searched, tasks, k)))
+    best = top_per_group(contenders, ["name", "copy"], ["squared", "neighbour"], k)
+    return near.where("NOT travels").drop("travels").unionByName(best)
+
+
+def _search_at_home(located: DataFrame, tasks: int, k: int) -> DataFrame:
+    """Add the nearest in the own cell as arrays, their `bound`, and the `visits` still to make."""
+    shared = located.sparkSession.sparkContext.broadcast(_outlines(located))
+
+    def search(points: pa.Table) -> pa.Table:
+        counts, neighbours, squared, bounds = cells.nearest(points, points, np.inf, k)
+        visits, bounds = cells.in_reach(points, bounds, shared.value, k)
+        added = [cells.lists(counts, neighbours), cells.lists(counts, squared), bounds, visits]
+        names = [*points.column_names, "neighbour", "squared", "bound", "visits"]
+        return pa.table([*points.columns, *added], names)
+
+    layout = located.withColumns(
+        {
+            "neighbour": F.array("name"),
+            "squared": F.lit(None).cast("array<double>"),
+            "bound": F.lit(None).cast("double"),
+            "visits": F.lit(None).cast("array<bigint>"),
+        }
+    )
+    return located.repartition(tasks, *_CELL).groupBy(*_CELL).applyInArrow(search, layout.schema)
+
+
+def _search_abroad(searched: DataFrame, tasks: int, k: int) -> DataFrame:
+    """What the points find within their bounds in the cells that they visit."""
+
+    def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        bounds = visitors["bound"].to_numpy()
+        counts, neighbours, squared, _ = cells.nearest(visitors, hosts, bounds, k)
+        finders = visitors.select(["name", "copy"]).take(np.repeat(np.arange(len(counts)), counts))
+        return finders.append_column("neighbour", neighbours).append_column("squared", squared)
+
+    visit = F.explode("visits").alias("cell")
+    visitors = searched.select("name", "copy", *_SPOT, "bound", visit)
+    # Spark tells the sides of a cogroup apart only if one of them has columns of its own.
+    hosts = searched.select(*(F.col(column).alias(column) for column in ("name", *_SPOT, "cell")))
+    visitors, hosts = (s.repartition(tasks, *_CELL).groupBy(*_CELL) for s in (visitors, hosts))
+    layout = searched.selectExpr("name", "copy", "name AS neighbour", "bound AS squared")
+    return visitors.cogroup(hosts).applyInArrow(search, layout.schema)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.operators import joins, proximity, scaling, skew
+from forecourt.operators import joins, nearest, proximity, scaling, skew
 from forecourt.session import build_session
 from tests import awkward
 from tests.builders import TABLES, deliver
@@ -61,6 +61,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(proximity, "MAX_PLACES_PER_CUBE", 4)
+    monkeypatch.setattr(nearest, "MAX_CELL_POINTS", 16)
     monkeypatch.setattr(scaling, "COPIES_PER_CHUNK", 3)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from forecourt.feed.stock import CRAWL, Stock
 from forecourt.functions.listings import has_price, has_values, price_band
 from forecourt.functions.logic import any_of
-from forecourt.operators.skew import gather_groups
+from forecourt.operators.skew import aggregate_gathered
 from forecourt.operators.terms import TALLY_MEASURES, summarize_tallies, tally_listings
 from forecourt.plans.city_report import CITY_BAND, CITY_YEAR, INPUT_COLUMNS
-from forecourt.sources.batches import KeyedTable
+from forecourt.sources.batches import KeyedTable, SummedTable
 from forecourt.sources.folders import join_path
 
 
@@ -26,7 +26,9 @@ def band_rows(tallies: DataFrame) -> DataFrame:
 
 def _tally(weighted: DataFrame) -> DataFrame:
     rows = reportable(weighted).select(*CITY_BAND, "daysonmarket", "description", "weight")
-    return tally_listings(gather_groups(rows, CITY_BAND), CITY_BAND, weight=F.col("weight"))
+    return aggregate_gathered(
+        rows, CITY_BAND, lambda part: tally_listings(part, CITY_BAND, weight=F.col("weight"))
+    )
 
 
 class StoredCityReport:
@@ -40,8 +42,12 @@ class StoredCityReport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.stock = Stock(spark, join_path(folder, "stock"), INPUT_COLUMNS)
-        self.tallies = KeyedTable(
-            spark, join_path(folder, "tallies"), [*CITY_BAND, "term"], bucket_by=CITY_BAND
+        self.tallies = SummedTable(
+            spark,
+            join_path(folder, "tallies"),
+            [*CITY_BAND, "term"],
+            count="occurrences",
+            bucket_by=CITY_BAND,
         )
         self.report = KeyedTable(spark, join_path(folder, "report"), CITY_BAND)
 
@@ -74,18 +80,14 @@ class StoredCityReport:
             self.tallies.replace(_tally(self.stock.current().withColumn("weight", F.lit(1))), batch)
             return
         difference = _tally(self.stock.movements(batch))
-        self.tallies.accumulate(
-            difference.where(any_of(F.col(name) != 0 for name in TALLY_MEASURES)),
-            batch,
-            merge=[F.sum(name).alias(name) for name in TALLY_MEASURES],
-            delete_where=F.col("occurrences") == 0,
-        )
+        has_moved = any_of(F.col(name) != 0 for name in TALLY_MEASURES)
+        self.tallies.add(difference.where(has_moved), batch)
 
     def _update_report(self, batch: str) -> None:
         if batch == CRAWL:
             self.report.replace(band_rows(self.tallies.read()), batch)
             return
         touched = self.tallies.changes(batch).select(*CITY_BAND).distinct()
-        remaining = band_rows(self.tallies.rows_for(touched, on=CITY_BAND))
-        groups = touched.join(remaining, list(CITY_BAND), "left")
+        remaining = band_rows(self.tallies.groups_changed_by(batch))
+        groups = touched.join(remaining.hint("merge"), list(CITY_BAND), "left")
         self.report.upsert(groups, batch, delete_where=F.col("num_auto").isNull())

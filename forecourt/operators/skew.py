@@ -6,7 +6,7 @@ job; no result depends on them.
 
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -97,3 +97,22 @@ def gather_groups(
     task = (F.pmod(F.xxhash64(*keys), F.lit(tasks)) + piece_of(rows, F.col(count))) % tasks
     counted = with_piece_count(rows, keys, pieces, count)
     return counted.repartitionById(tasks, task.cast("int")).drop(count)
+
+
+def aggregate_gathered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    text: str | None = "description",
+) -> DataFrame:
+    """Apply an `aggregate` that groups by `keys` and more, and gives many rows for each group.
+
+    An ordinary group is brought into one task, where its result needs no further shuffle. Hot
+    groups go apart and are spread by the aggregation's own keys, so only they pay for that.
+    """
+    tasks, pieces = estimate_key_sizes(rows, keys, text)
+    if not pieces:
+        return aggregate(rows.repartition(tasks, *keys))
+    is_hot = F.xxhash64(*keys).isin(list(pieces))
+    ordinary = aggregate(rows.where(~is_hot).repartition(tasks, *keys))
+    return ordinary.unionByName(aggregate(rows.where(is_hot)))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.joins import LookupTable, lookup
 from forecourt.operators.ranking import first_per_group
+from forecourt.operators.skew import aggregate_gathered
 from forecourt.sources.folders import finished_subfolders, join_path, names_in, replacing_writer
 
 # Up to so many wanted keys are named to the Parquet reader, which then skips the pages of others.
@@ -169,11 +170,14 @@ class KeyedTable:
     def _write_buckets(self, rows: DataFrame, entry: str) -> None:
         marker = rows.sparkSession.sql(f"SELECT true AS {_DELETED}, {_SCHEMA_BUCKET} AS {_BUCKET}")
         bucketed = rows.withColumn(_BUCKET, F.pmod(_HASH, F.lit(self.buckets)))
-        # Unlike a repartition, a rebalance writes a hot bucket with several tasks.
-        dealt = bucketed.unionByName(marker, allowMissingColumns=True).hint("rebalance", _BUCKET)
+        dealt = self._dealt(bucketed.unionByName(marker, allowMissingColumns=True))
         self._log.append(dealt.sortWithinPartitions(_BUCKET, _HASH), entry, _BUCKET)
         self._schema = rows.schema
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        # Unlike a repartition, a rebalance writes a hot bucket with several tasks.
+        return rows.hint("rebalance", _BUCKET)
+
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(F.pmod(_HASH, F.lit(self.buckets)))).first()[0]
 
@@ -181,13 +185,15 @@ class KeyedTable:
         entries = self._entries(before)
         as_stored = (F.col(key).try_cast(self._schema[key].dataType) for key in self.bucket_by)
         hashes = wanted.table.select(F.xxhash64(*as_stored).alias(_HASH))
+        rows = self._merged(entries, *self._whereabouts(hashes))
+        return wanted.join_to(_present(rows), "left_semi")
+
+    def _whereabouts(self, hashes: DataFrame) -> tuple[Iterable[int], Column | str]:
+        """The buckets that hold the hashes, and a filter that their rows pass."""
         listed = [row[0] for row in hashes.take(MAX_LISTED_KEYS + 1)]
         if len(listed) > MAX_LISTED_KEYS:
-            rows = self._merged(entries, self._buckets_of(hashes))
-        else:
-            buckets = {value % self.buckets for value in listed}
-            rows = self._merged(entries, buckets, F.col(_HASH).isin(listed))
-        return wanted.join_to(_present(rows), "left_semi")
+            return self._buckets_of(hashes), "true"
+        return {value % self.buckets for value in listed}, F.col(_HASH).isin(listed)
 
     def _merged(
         self, entries: list[str], buckets: Iterable[int], only: Column | str = "true"
@@ -222,6 +228,60 @@ class KeyedTable:
         return self._log.spark.read.schema(self._schema).parquet(*folders)
 
 
+class SummedTable(KeyedTable):
+    """A table of totals, whose batches of changes hold differences that reading adds up.
+
+    An update therefore looks up no stored row. All columns but the keys are totals, and a key is
+    gone once its total `count` is 0. The rows that agree in `bucket_by` are a group. Rows are
+    written by the tasks that hold them, so they should come with their groups gathered.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], count: str, **layout):
+        super().__init__(spark, path, keys, **layout)
+        self.count = count
+        if self._log.batches and not self._log.batches[0].endswith(self._whole):
+            raise ValueError(f"{path} holds no table of differences; build it in a new folder")
+
+    def add(self, differences: DataFrame, batch: str) -> None:
+        """Add `differences`, one row per key, to the totals. A known batch is skipped."""
+        self.upsert(differences, batch)
+
+    def groups_changed_by(self, batch: str) -> DataFrame:
+        """The rows of `read` in the groups that a batch changed, and in any with the same hash."""
+        hashes = self._read([self._log.folder(f"{batch}.changes")]).select(_HASH).distinct()
+        changed = LookupTable(hashes, [_HASH])
+        parts = self._parts(self._log.batches, *self._whereabouts(changed.table))
+        return _present(self._summed(changed.join_to(parts, "left_semi")))
+
+    @property
+    def _whole(self) -> str:
+        return f"sums-{self.buckets}"
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merged(
+        self, entries: list[str], buckets: Iterable[int], only: Column | str = "true"
+    ) -> DataFrame:
+        parts = self._parts(entries, buckets, only)
+        return self._summed(parts) if _pending_changes(entries) else parts
+
+    def _parts(self, entries: list[str], buckets: Iterable[int], only: Column | str) -> DataFrame:
+        parts = self._read(self._bucket_folders(entries, buckets))
+        if pending := _pending_changes(entries):
+            parts = parts.unionByName(self._read(map(self._log.folder, pending)))
+        return parts.where(only).where(~F.col(_DELETED))
+
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        parts = parts.drop(_DELETED, _HASH)
+        sums = [F.sum(name).alias(name) for name in parts.columns if name not in self.keys]
+        totals = aggregate_gathered(
+            parts, self.bucket_by, lambda rows: rows.groupBy(*self.keys).agg(*sums), text=None
+        )
+        as_stored = (F.col(field.name).cast(field.dataType) for field in parts.schema)
+        return self._marked(totals.select(*as_stored), F.col(self.count) == 0)
+
+
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED)).drop(_DELETED, _HASH)
 

@@ -13,6 +13,9 @@ from forecourt.sources.scratch import materialize_measured
 MAX_BROADCAST_BYTES = 8 << 20
 STREAM_SALTS = 16
 
+# The columns that a salt is made from pass the shuffle even if nothing else uses them.
+_SALT_COLUMNS = 3
+
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
@@ -72,7 +75,8 @@ class LookupTable:
         else:
             return join_null_safe(rows, self.table.hint("merge"), self.keys, how)
         left, right = sides
-        salted = left.withColumn(salt, piece_of(rows, F.col(count))).drop(count)
+        piece = piece_of(rows.drop(*self.keys), F.col(count), _SALT_COLUMNS)
+        salted = left.withColumn(salt, piece).drop(count)
         copies = right.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
         joined = join_null_safe(salted, copies.drop(count).hint("merge"), [*self.keys, salt], how)
         return joined.drop(salt)

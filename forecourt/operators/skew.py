@@ -72,9 +72,15 @@ def with_piece_count(
     return counted.withColumn(name, F.coalesce(name, F.lit(1)))
 
 
-def piece_of(rows: DataFrame, count: Column) -> Column:
-    """Deal `rows` over `count` pieces, numbered from 0."""
-    flat = (field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE))
+def piece_of(rows: DataFrame, count: Column, max_columns: int | None = None) -> Column:
+    """Deal `rows` over `count` pieces, numbered from 0, by the values of up to `max_columns`.
+
+    Long integers are the first choice, being narrow and often ids, and texts are the last.
+    """
+    choice = {"long": 0, "string": 2, "binary": 2}
+    fields = [field for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    chosen = sorted(fields, key=lambda f: choice.get(f.dataType.typeName(), 1))[:max_columns]
+    flat = (field.name for field in fields if field in chosen)
     values = (F.col(f"`{name.replace('`', '``')}`") for name in flat)
     # The partition tells exact copies apart and, unlike a random number, is the same on a retry.
     salt = F.pmod(F.xxhash64(*values, F.spark_partition_id()), count)

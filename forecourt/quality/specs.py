@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import parse_iso_date
 from forecourt.functions.listings import has_values
+from forecourt.functions.logic import all_of
 from forecourt.functions.numbers import is_finite_positive
 from forecourt.operators.joins import LookupTable
 from forecourt.operators.quantiles import lower_medians
@@ -55,10 +56,14 @@ def fill_engine_specs(listings: DataFrame) -> DataFrame:
     new columns give each value's source: `own`, `model_year`, `model` or `none`.
     """
     usual = LookupTable(_usual_specs(listings), [*MODEL, "_years"])
-    rows = listings
+    # Only the rows that lack a value are joined, so the others are never shuffled.
+    is_complete = all_of(is_finite_positive(F.col(spec)) for spec in _ENGINE_SPECS).eqNullSafe(True)
+    rows = lacking = listings.where(~is_complete)
     for source, years in {"model_year": _own_year(), "model": F.lit(_ALL_YEARS)}.items():
-        joined = usual.join_to(rows.withColumn("_years", years), "left")
+        keys_like = lacking.withColumn("_years", years)
+        joined = usual.join_to(rows.withColumn("_years", years), "left", keys_like)
         rows = joined.withColumnRenamed("usual", f"_{source}")
+    rows = rows.unionByName(listings.where(is_complete), allowMissingColumns=True)
 
     filled = {}
     for spec, source_column in _ENGINE_SPECS.items():

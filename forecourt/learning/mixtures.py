@@ -3,14 +3,21 @@
 This is probabilistic latent semantic analysis with the Dirichlet priors of LDA. Spark's own LDA
 learns from random draws, and from its random start it often folds two clear themes into one topic.
 Here every pass sees every document, and the topics start from the centers of k-means.
+
+Documents of about the same length are packed into dense blocks, once for all passes. A block stays
+in the processor's cache while the shares of its documents settle.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.sources.scratch import materialize
+
 # What is added to the words that a document gives a topic, and to those of a topic's feature.
 DOCUMENT_PRIOR = 0.1
 FEATURE_PRIOR = 0.01
@@ -18,33 +25,75 @@ FEATURE_PRIOR = 0.01
 _CLUSTERS_PER_TOPIC = 4
 _STEPS_PER_DOCUMENT = 15
 
+# A block holds about so many counts, of documents whose lengths differ by at most this factor.
+_BLOCK_COUNTS = 8192
+_BLOCK_SPREAD = 1.25
+
 
 def fit_topics(documents: DataFrame, topics: int, passes: int, seed: int) -> np.ndarray:
     """Each feature's chance in each topic, from the non-empty sparse count vectors `features`."""
-    chances = _starting_topics(documents, topics, seed)
+    blocks = materialize(_blocks(documents))
+    clusters = _clusters(documents, blocks, _CLUSTERS_PER_TOPIC * topics, seed)
+    chances = _starting_topics(*clusters, topics)
     for _ in range(passes):
-        chances = _expected_counts(documents, chances / chances.sum(axis=0)) + FEATURE_PRIOR
+        chances = _expected_counts(blocks, chances / chances.sum(axis=0)) + FEATURE_PRIOR
     return chances / chances.sum(axis=0)
 
 
 def with_shares(documents: DataFrame, chances: np.ndarray) -> DataFrame:
     """Add `shares`: how much of each document belongs to each topic."""
-    assign = _assignment(chances)
+    pack, assign = _packing(), _assignment(chances)
+    topics = chances.shape[1]
 
     @F.arrow_udf("array<double>")
     def shares(features: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array(list(assign(features, counts)[0]), pa.list_(pa.float64()))
+        found = np.full((len(features), topics), 1 / topics)
+        for rows, *block in pack(features, counts):
+            weights = assign(*block).sum(axis=1) + DOCUMENT_PRIOR
+            found[rows] = (weights / weights.sum(axis=0)).T
+        offsets = np.arange(0, found.size + 1, topics, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, found.ravel())
 
     vector = F.unwrap_udt("features")
     return documents.withColumn("shares", shares(vector["indices"], vector["values"]))
 
 
-def _starting_topics(documents: DataFrame, topics: int, seed: int) -> np.ndarray:
+def _clusters(documents: DataFrame, blocks: DataFrame, k: int, seed: int) -> tuple:
+    """The centers and sizes that Spark's k-means gives, with its passes made over the blocks."""
+    learner = KMeans(k=k, seed=seed, distanceMeasure="cosine")
+    centers = np.array(learner.fit(documents, {learner.maxIter: 0}).clusterCenters())
+    for _ in range(learner.getMaxIter()):
+        sums, sizes = _cluster_sums(blocks, centers)
+        before, after = _unit(centers[sizes > 0]), _unit(sums[sizes > 0])
+        centers[sizes > 0] = after
+        if (1 - (before * after).sum(axis=1) <= learner.getTol()).all():
+            break
+    return centers, _cluster_sums(blocks, centers)[1]
+
+
+def _cluster_sums(blocks: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per center, the sum of the unit vectors of the documents nearest to it, and their number."""
+    clusters, size = centers.shape
+    directions = np.ascontiguousarray(_unit(centers).T)
+
+    def add(totals: np.ndarray, features: np.ndarray, counts: np.ndarray) -> None:
+        counts = counts.astype(float)
+        likeness = counts.T.copy()[:, None] @ directions.take(features.T, axis=0)
+        nearest = likeness[:, 0].argmax(axis=1)
+        unit = counts / np.linalg.norm(counts, axis=0)
+        np.add.at(totals.ravel(), (nearest * (size + 1) + features).T.ravel(), unit.T.ravel())
+        totals[:, size] += np.bincount(nearest, minlength=clusters)
+
+    totals = _sum_over(blocks, add, (clusters, size + 1))
+    return totals[:, :size], totals[:, size]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _starting_topics(centers: np.ndarray, sizes: np.ndarray, topics: int) -> np.ndarray:
     """Of more clusters than topics, those that are large and unlike the ones chosen before."""
-    learner = KMeans(k=_CLUSTERS_PER_TOPIC * topics, seed=seed, distanceMeasure="cosine")
-    clusters = learner.fit(documents)
-    centers = np.array(clusters.clusterCenters())
-    sizes = np.array(clusters.summary.clusterSizes[: len(centers)])
     chosen = [sizes.argmax()]
     while len(chosen) < topics:
         unlike = 1 - (centers @ centers[chosen].T).max(axis=1)
@@ -52,34 +101,88 @@ def _starting_topics(documents: DataFrame, topics: int, seed: int) -> np.ndarray
     return (centers[chosen] + centers.mean(axis=0)).T
 
 
-def _expected_counts(documents: DataFrame, chances: np.ndarray) -> np.ndarray:
+def _blocks(documents: DataFrame) -> DataFrame:
+    """All documents in blocks: their padded `length`, and the bytes of `features` and `counts`."""
+    pack = _packing()
+
+    def packed(batches):
+        for batch in batches:
+            blocks = [
+                {"length": len(counts), "features": features.tobytes(), "counts": counts.tobytes()}
+                for _, features, counts in pack(*batch.columns)
+            ]
+            if blocks:
+                yield pa.RecordBatch.from_pylist(blocks)
+
+    vectors = documents.select(F.unwrap_udt("features").alias("v")).select("v.indices", "v.values")
+    return vectors.mapInArrow(packed, "length long, features binary, counts binary")
+
+
+def _expected_counts(blocks: DataFrame, chances: np.ndarray) -> np.ndarray:
     """How many occurrences of each feature each topic accounts for."""
     assign = _assignment(chances)
 
-    def count(batches):
-        totals = np.zeros(chances.shape)
+    def add(totals: np.ndarray, features: np.ndarray, counts: np.ndarray) -> None:
+        # Added document by document, words that always come together get exactly equal totals.
+        in_turn = features.T.ravel().astype(np.intp)
+        for total, parts in zip(totals, assign(features, counts), strict=True):
+            total += np.bincount(in_turn, parts.T.ravel(), len(total))
+
+    return _sum_over(blocks, add, chances.T.shape).T
+
+
+def _sum_over(blocks: DataFrame, add: Callable, shape: tuple[int, int]) -> np.ndarray:
+    """A matrix of totals, to which `add` has added every block's features and counts."""
+
+    def per_task(batches):
+        totals = np.zeros(shape)
         for batch in batches:
-            np.add.at(totals, batch["indices"].flatten().to_numpy(), assign(*batch.columns)[1])
+            for length, *arrays in zip(*batch.columns, strict=True):
+                flat = (np.frombuffer(array.as_py(), np.int32) for array in arrays)
+                add(totals, *(values.reshape(length.as_py(), -1) for values in flat))
         cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals.flat[cells]})
+        yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
 
-    vectors = documents.select(F.unwrap_udt("features").alias("v")).select("v.indices", "v.values")
-    sums = vectors.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count")
-    return np.bincount(*sums.toArrow().columns, chances.size).reshape(chances.shape)
+    sums = blocks.mapInArrow(per_task, "cell long, total double").groupBy("cell").sum("total")
+    return np.bincount(*sums.toArrow().columns, np.prod(shape)).reshape(shape)
 
 
-def _assignment(chances: np.ndarray):
-    """A function from a batch of vectors to their shares, and to each count's parts per topic."""
+def _packing():
+    """A function from a batch of vectors to blocks of row numbers, features and counts.
+
+    Features and counts have a column per document, which is padded with counts of zero.
+    """
 
     # Nested, so that it travels with the job and executors need not have this package.
-    def assign(features: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lengths, counts = features.value_lengths().to_numpy(), counts.flatten().to_numpy()
-        starts, likely = (np.cumsum(lengths) - lengths)[lengths > 0], chances[features.flatten()]
-        shares = np.ones((len(lengths), chances.shape[1]))
-        for _ in range(_STEPS_PER_DOCUMENT):
-            parts = np.repeat(shares, lengths, axis=0) * likely
-            parts *= (counts / parts.sum(axis=1))[:, None]
-            shares[lengths > 0] = np.add.reduceat(parts, starts) + DOCUMENT_PRIOR
-        return shares / shares.sum(axis=1, keepdims=True), parts
+    def pack(features: pa.Array, counts: pa.Array):
+        lengths = features.value_lengths().to_numpy()
+        starts, filled = np.cumsum(lengths) - lengths, np.flatnonzero(lengths)
+        features, counts = (a.flatten().to_numpy().astype(np.int32) for a in (features, counts))
+        classes = np.floor(np.log(lengths[filled]) / np.log(_BLOCK_SPREAD))
+        for each in np.unique(classes):
+            alike = filled[classes == each]
+            steps = np.arange(lengths[alike].max())[:, None]
+            blocks = min(len(alike), 1 + len(alike) * len(steps) // _BLOCK_COUNTS)
+            for rows in np.array_split(alike, blocks):
+                taken = starts[rows] + np.minimum(steps, lengths[rows] - 1)
+                yield rows, features[taken], counts[taken] * (steps < lengths[rows])
+
+    return pack
+
+
+def _assignment(chances: np.ndarray):
+    """A function from a block's features and counts to each topic's part of each count."""
+    by_topic = np.ascontiguousarray(chances.T)
+
+    def assign(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        likely, counts = by_topic.take(features, axis=1), counts.astype(float)
+        shares = np.ones((len(by_topic), features.shape[1]))
+        scale = counts / likely.sum(axis=0)
+        for _ in range(_STEPS_PER_DOCUMENT - 1):
+            shares = shares * np.einsum("twd,wd->td", likely, scale) + DOCUMENT_PRIOR
+            scale = counts / np.einsum("twd,td->wd", likely, shares)
+        likely *= shares[:, None]
+        likely *= scale
+        return likely
 
     return assign

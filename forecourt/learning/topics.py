@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.listings import price_band
-from forecourt.functions.text import null_to_empty, words
+from forecourt.functions.text import WORD, null_to_empty
 from forecourt.learning.mixtures import fit_topics, with_shares
 from forecourt.operators.terms import explode_terms
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.sources.scratch import materialize, materialize_counted, materialize_measured
 
 TOP_TERMS = 10
 
@@ -26,14 +26,17 @@ def description_topics(
     topic's mean share of the group's `num_auto` descriptions; a group's weights add up to 1. Its
     other `num_unweighed` listings have no word that could carry a theme.
     """
-    used = explode_terms(listings, [], F.array_distinct(_words()))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    words = F.filter(_words(), lambda word: ~word.isin(stop_words)).alias("words")
+    texts, count = materialize_counted(listings.select("city", price_band().alias("band"), words))
+    used = explode_terms(texts, [], F.array_distinct("words"))
     usage = materialize(used.groupBy("term").count())
     # There are fewer such words than twice the mean length of a description.
-    filler = [row["term"] for row in usage.where(2 * F.col("count") > listings.count()).collect()]
-    topical = F.filter(_words(), lambda word: ~word.isin(filler)).alias("words")
+    filler = [row["term"] for row in usage.where(2 * F.col("count") > count).collect()]
+    topical = F.filter("words", lambda word: ~word.isin(filler)).alias("words")
 
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
-    vectors = hasher.transform(listings.select("city", price_band().alias("band"), topical))
+    vectors = hasher.transform(texts.select("city", "band", topical))
     has_words = F.size(_used_features()) > 0
     documents, found = materialize_measured(vectors.drop("words"), any=F.bool_or(has_words))
 
@@ -48,20 +51,20 @@ def description_topics(
         "city", "band", has_words.alias("weighed"), F.posexplode(shares).alias("topic", "share")
     )
     top_terms = F.get(F.lit(labels), F.col("topic")).alias("top_terms")
-    return weighed.groupBy("city", "band", "topic", top_terms).agg(
+    weights = weighed.groupBy("city", "band", "topic").agg(
         F.count_if("weighed").alias("num_auto"),
         F.count_if(~F.col("weighed")).alias("num_unweighed"),
         F.avg(F.when(F.col("weighed"), F.col("share"))).alias("weight"),
     )
+    return weights.select("city", "band", "topic", top_terms, "num_auto", "num_unweighed", "weight")
 
 
 def _words() -> Column:
-    """A description's words of three or more letters, without stop words, numbers and codes."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return F.filter(
-        words(null_to_empty(F.col("description"))),
-        lambda word: word.rlike(r"\A\p{L}{3,}\z") & ~word.isin(stop_words),
-    )
+    """A description's words of three or more letters, without numbers and codes."""
+    # Any other word is taken whole by the second branch, which leaves the group empty.
+    pattern = rf"(\p{{L}}{{3,}}+)(?![{WORD}])|[{WORD}]++"
+    text = F.lower(null_to_empty(F.col("description")))
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
 
 
 def _used_features() -> Column:
